@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
-from flowsight.operators import cleaning, evaluation, profiling, timeseries
+from flowsight.functions.timestamps import parse_flow_timestamp
+from flowsight.operators import cleaning, evaluation, ingest, profiling, timeseries
+from flowsight.session import scratch_path
+from flowsight.sources import landing
 from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows, read_table,
                                       table_path)
 
@@ -146,8 +149,57 @@ def best_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_metrics_json_job(spark: SparkSession, folder: str) -> DataFrame:
-    from flowsight.session import scratch_path
     records = evaluation.metrics_records(_scores(spark, folder))
     path = evaluation.write_metrics_json(records, scratch_path(spark, "metrics-json"))
     return spark.read.schema(records.schema).json(path)
 
+
+
+# Landing area and ingest ---------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str):
+    return (read_table(spark, folder, "landing_files"), read_table(spark, folder, "landing_lines"),
+            read_table(spark, folder, "target_columns"))
+
+
+def list_landing_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.latest_csv_files(read_table(spark, folder, "landing_files"))
+
+
+def clean_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals, lines, _ = _landing(spark, folder)
+    eligible = landing.eligible_arrivals(arrivals).select("file_id")
+    return landing.header_fields(lines.join(eligible, "file_id", "left_semi"))
+
+
+def conform_to_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals, lines, target = _landing(spark, folder)
+    eligible = landing.eligible_arrivals(arrivals).select("file_id")
+    return landing.column_positions(lines.join(eligible, "file_id", "left_semi"), target)
+
+
+def parse_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals, lines, _ = _landing(spark, folder)
+    texts = landing.timestamp_texts(landing.eligible_arrivals(arrivals), lines)
+    return texts.withColumn("ts", parse_flow_timestamp("raw"))
+
+
+def csv_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals, lines, target = _landing(spark, folder)
+    status = ingest.ingest_latest(spark, scratch_path(spark, "flows"), arrivals, lines, target)
+    return status.select("source_file", "file_id", "status", "n_rows")
+
+
+def ingest_file_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals, lines, target = _landing(spark, folder)
+    return ingest.file_status(arrivals, lines, target)
+
+
+def csv_ingest_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals, lines, target = _landing(spark, folder)
+    return ingest.upsert_latest(spark, scratch_path(spark, "flows-upsert"), arrivals, lines, target)
+
+
+def csv_ingest_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals, lines, target = _landing(spark, folder)
+    return ingest.ingest_incremental(spark, scratch_path(spark, "flows-incremental"), arrivals, lines, target)
