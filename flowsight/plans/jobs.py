@@ -8,13 +8,13 @@ returns a lazy DataFrame, so nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
-from flowsight.operators import cleaning, evaluation, ingest, profiling, timeseries
+from flowsight.operators import cleaning, evaluation, ingest, profiling, sampling, timeseries
 from flowsight.session import scratch_path
-from flowsight.sources import landing
+from flowsight.sources import landing, sinks
 from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows, read_table,
                                       table_path)
 
@@ -203,3 +203,66 @@ def csv_ingest_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 def csv_ingest_resume_job(spark: SparkSession, folder: str) -> DataFrame:
     arrivals, lines, target = _landing(spark, folder)
     return ingest.ingest_incremental(spark, scratch_path(spark, "flows-incremental"), arrivals, lines, target)
+
+
+# Sampling and splitting ------------------------------------------------------
+
+def stratified_fraction_job(spark: SparkSession, folder: str) -> DataFrame:
+    sample, counts = sampling.stratified_fraction(_flows(spark, folder), rows=50_000)
+    return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
+        .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
+
+
+def stratified_cap_job(spark: SparkSession, folder: str) -> DataFrame:
+    sample, counts = sampling.stratified_cap(_flows(spark, folder), rows=50_000)
+    return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
+        .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
+
+
+def read_sampled_job(spark: SparkSession, folder: str) -> DataFrame:
+    sample, _ = sampling.read_sampled(_flows(spark, folder), rows=50_000, positive=ATTACK)
+    return sampling.taken_counts(sample)
+
+
+def sample_per_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    sample, counts = sampling.sample_per_class(_flows(spark, folder), per_group=150_000)
+    taken = sample.groupBy(F.col("is_benign").alias("__b")).agg(F.count(F.lit(1)).alias("taken"))
+    return counts.join(taken, counts["is_benign"].eqNullSafe(taken["__b"]), "left").select(
+        "is_benign", "rows_in", F.coalesce("taken", F.lit(0)).cast("bigint").alias("rows_taken"))
+
+
+def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    split = sampling.random_split(_flows(spark, folder), test_share=0.3)
+    both = spark.createDataFrame([("train",), ("test",)], "split string")
+    counts = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    return both.join(counts, "split", "left").select(
+        "split", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    split = sampling.stratified_split(_flows(spark, folder), test_share=0.2, positive=MALICIOUS)
+    counts = split.groupBy("label", "split").agg(F.count(F.lit(1)).alias("rows"))
+    cells = split.select("label").distinct().select(
+        "label", F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
+    return cells.join(counts, ["label", "split"], "left").select(
+        "label", "split", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    sample, _ = sampling.read_sampled(_flows(spark, folder), rows=200_000, positive=MALICIOUS)
+    sample = sample.checkpoint()
+    export = sampling.audit_sample(sample, rows=50_000)
+    path = scratch_path(spark, "audit-sample")
+    sinks.write_csv(export, path)
+    exported = spark.read.option("header", True).csv(path).groupBy("label") \
+        .agg(F.count(F.lit(1)).alias("exported"))
+    sampled = sample.groupBy("label").agg(F.count(F.lit(1)).alias("sampled"))
+    return sampled.join(exported, "label", "left").select(
+        "label", F.col("sampled").cast("bigint"), F.coalesce("exported", F.lit(0)).cast("bigint").alias("exported"))
+
+
+def store_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    sample, _ = sampling.read_sampled(_flows(spark, folder), rows=50_000, positive=ATTACK)
+    path = scratch_path(spark, "sample-table")
+    sinks.overwrite_table(sample, path)
+    return spark.read.parquet(path).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
