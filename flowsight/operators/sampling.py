@@ -17,11 +17,11 @@ sending a class to one task:
 3. rows below that bucket are taken outright; only rows inside it (about
    1/65,536 of the class) are ranked by a window.
 
-Row identity: rows read from files are identified by file path and row
-index (``_metadata``), which no repartitioning changes.  Other frames use a
-hash of every column plus the copy number among identical rows; copies are
-numbered per (row hash, input partition) and offset by a running count, so
-even a row repeated millions of times is numbered by many tasks.
+Row identity (``__rid``): rows read from files are identified by a hash of
+file path and row index, which no repartitioning changes, and the identity
+travels with sampled rows into later splits.  Other frames use a hash of
+every column plus the copy number among identical rows (see
+``with_row_identity``).  Outputs keep ``__rid``; drop it before storing rows.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ from flowsight.functions.sqltext import normalized as normalized_sql
 
 _BITS = 16
 _MASK63 = 0x7FFFFFFFFFFFFFFF
-PRIO, TIE = "__prio", "__tie"
+PRIO = "__prio"
+ROW_ID = "__rid"
 
 # Salts that make each operator's draw independent of the others.
 SALT_FRACTION = "stratified-sample"
@@ -43,23 +44,20 @@ SALT_PER_CLASS = "per-class-sample"
 SALT_AUDIT = "audit-sample"
 
 
-def _has_file_identity(df: DataFrame) -> bool:
-    try:
-        df.select("_metadata.row_index", "_metadata.file_path").schema
-        return True
-    except Exception:
-        return False
-
-
 def with_row_identity(df: DataFrame) -> DataFrame:
-    """Add ``__tie``: a stable, unique identity of every row occurrence (a string)."""
-    if _has_file_identity(df):
-        return df.withColumn(TIE, F.concat_ws("#", F.col("_metadata.file_path"),
-                                              F.col("_metadata.row_index").cast("string")))
+    """Ensure a ``__rid`` column: a stable 64-bit identity of every row occurrence.
+
+    A frame read with ``read_flows(..., row_id=True)`` already carries it (a
+    hash of file path and row index).  Otherwise it is derived from a hash of
+    every column plus the copy number among identical rows; copies are
+    numbered per (row hash, input partition) and offset by a running count
+    per row hash, so even a row repeated millions of times is numbered by
+    many tasks.
+    """
+    if ROW_ID in df.columns:
+        return df
     cols = [F.col(f"`{c}`") for c in df.columns]
     d = df.withColumn("__h", F.xxhash64(*cols)).withColumn("__pid", F.spark_partition_id())
-    # Number copies of a row inside each input partition, then offset by the
-    # copies in earlier partitions; groups are bounded by a partition's size.
     local = d.withColumn("__i", F.row_number().over(
         Window.partitionBy("__h", "__pid").orderBy("__h")) - 1)
     per_part = d.groupBy("__h", "__pid").agg(F.count(F.lit(1)).alias("__n"))
@@ -67,15 +65,14 @@ def with_row_identity(df: DataFrame) -> DataFrame:
         Window.partitionBy("__h").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("__n")
     return (local.join(offsets, ["__h", "__pid"])
-            .withColumn(TIE, F.concat_ws("#", F.col("__h").cast("string"),
-                                         (F.col("__off") + F.col("__i")).cast("string")))
+            .withColumn(ROW_ID, F.xxhash64(F.col("__h"), F.col("__off") + F.col("__i")))
             .drop("__h", "__pid", "__i", "__off"))
 
 
 def with_priority(df: DataFrame, salt: str, seed: int = 42) -> DataFrame:
-    """Add ``__tie`` (row identity) and ``__prio`` (uniform in [0, 2^63))."""
+    """Ensure ``__rid`` and add ``__prio``, uniform in [0, 2^63)."""
     keyed = with_row_identity(df)
-    return keyed.withColumn(PRIO, F.xxhash64(F.lit(f"{salt}:{seed}"), F.col(TIE)).bitwiseAND(F.lit(_MASK63)))
+    return keyed.withColumn(PRIO, F.xxhash64(F.lit(f"{salt}:{seed}"), F.col(ROW_ID)).bitwiseAND(F.lit(_MASK63)))
 
 
 def _group_key(group_cols) -> F.Column:
@@ -109,11 +106,11 @@ def mark_by_quota(df: DataFrame, group_cols: list[str], quotas: DataFrame, salt:
     outside = marked.where(F.col("__b") != F.col("__sb")).withColumn(flag, F.col("__b") < F.col("__sb"))
     inside = marked.where(F.col("__b") == F.col("__sb"))
     inside = inside.withColumn("__rn", F.row_number().over(
-        Window.partitionBy("__g").orderBy(PRIO, TIE))).withColumn(flag, F.col("__rn") <= F.col("__need")) \
+        Window.partitionBy("__g").orderBy(PRIO, ROW_ID))).withColumn(flag, F.col("__rn") <= F.col("__need")) \
         .drop("__rn")
     unmatched = marked.where(F.col("__sb").isNull()).withColumn(flag, F.lit(False))
     out = outside.unionByName(inside).unionByName(unmatched)
-    return out.drop("__g", "__b", "__sb", "__need", PRIO, TIE)
+    return out.drop("__g", "__b", "__sb", "__need", PRIO)
 
 
 def take_by_quota(df: DataFrame, group_cols: list[str], quotas: DataFrame, salt: str,

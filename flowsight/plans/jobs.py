@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
-from flowsight.operators import cleaning, evaluation, ingest, profiling, sampling, timeseries
+from flowsight.operators import (approx, cleaning, evaluation, forecast, ingest, models, profiling,
+                                 rebalance, sampling, timeseries)
+from flowsight.operators import features as feats
+from flowsight.plans import training
 from flowsight.session import scratch_path
 from flowsight.sources import landing, sinks
 from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows, read_table,
@@ -266,3 +269,128 @@ def store_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "sample-table")
     sinks.overwrite_table(sample, path)
     return spark.read.parquet(path).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Features, rebalancing and models ----------------------------------------------
+
+def scale_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feats.fit_scale_factors(cleaning.numeric_features(_flows(spark, folder)))
+
+
+def assemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    flows = _flows(spark, folder)
+    numeric, categorical = feats.feature_names(flows, categorical=("protocol",))
+    filled = flows.select(*[feats._filled(c, flows.schema[c].dataType).alias(c) for c in numeric])
+    factors = feats.factors_dict(feats.fit_scale_factors(filled))
+    return feats.assemble(flows, factors, numeric, categorical, positive=MALICIOUS)
+
+
+def smote_job(spark: SparkSession, folder: str) -> DataFrame:
+    flows = read_flows(spark, folder, row_id=True)
+    numeric = cleaning.numeric_feature_columns(flows, exclude=("label", "timestamp", sampling.ROW_ID))
+    filled = cleaning.numeric_features(flows, exclude=("label", "timestamp", sampling.ROW_ID))
+    factors = feats.factors_dict(feats.fit_scale_factors(filled))
+    x = feats.assemble(flows, factors, numeric, [], positive=MALICIOUS, keep=(sampling.ROW_ID,))
+    out = rebalance.smote(x)
+    return out.groupBy("label", "synthetic").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def train_random_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return training.train_random_forest(spark, read_flows(spark, folder, row_id=True), training.BASIC)
+
+
+def train_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
+    return training.train_logistic(spark, read_flows(spark, folder, row_id=True), training.FULL)
+
+
+def train_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    prepared, fitted = training.train_models(spark, read_flows(spark, folder, row_id=True), training.FULL)
+    scored = training.scored_by_model(prepared, fitted).checkpoint()
+    comparison = evaluation.model_comparison(scored, positive=MALICIOUS)
+    n_train, n_test = prepared.train.count(), prepared.test.count()
+    return comparison.select("model", F.lit(n_train).alias("train_rows"), F.lit(n_test).alias("test_rows"),
+                             "roc_auc", "f1_positive")
+
+
+def _basic_forest(spark: SparkSession, folder: str):
+    prepared = training.prepare(read_flows(spark, folder, row_id=True), training.BASIC)
+    return prepared, models.fit(training.forest_for(training.BASIC), prepared.train, prepared.positive)
+
+
+def score_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    _, model = _basic_forest(spark, folder)
+    flows = _flows(spark, folder)
+    numeric = cleaning.numeric_feature_columns(flows)
+    x = feats.assemble(flows, {}, numeric, [], positive=ATTACK,
+                       keep=("timestamp", "src_ip", "dst_ip", "dst_port"))
+    return models.score(model, x, ATTACK, NEGATIVE, keep=("timestamp", "src_ip", "dst_ip", "dst_port", "label"))
+
+
+def save_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    prepared, model = _basic_forest(spark, folder)
+    path = models.save(model, scratch_path(spark, "forest-model"))
+    reloaded = models.load(path)
+    test = prepared.test.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    a = models.score(model, test, ATTACK, NEGATIVE, keep=("__row",))
+    b = models.score(reloaded, test, ATTACK, NEGATIVE, keep=("__row",)) \
+        .withColumnRenamed("predicted", "p2").withColumnRenamed("score", "s2")
+    both = a.join(b, "__row")
+    return both.agg(F.count(F.lit(1)).alias("rows_scored"),
+                    F.count_if(F.col("predicted") == F.col("p2")).alias("same_prediction"),
+                    F.max(F.abs(F.col("score") - F.col("s2"))).alias("max_score_difference")) \
+        .select(F.lit(path).alias("model_path"), "*")
+
+
+def top_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    prepared = training.prepare(read_flows(spark, folder, row_id=True), training.FULL)
+    model = models.fit(training.forest_for(training.FULL), prepared.train, prepared.positive)
+    return models.importances(spark, model, prepared.names, top=20)
+
+
+def evaluate_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    prepared, model = _basic_forest(spark, folder)
+    scored = training.held_out_scores(model, prepared).withColumn("model", F.lit("random_forest")).checkpoint()
+    report = evaluation.classification_report(scored)
+    auc = evaluation.roc_auc(scored, positive=ATTACK)
+    cm = evaluation.confusion_matrix(scored).groupBy("model").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" -> ", "actual", "predicted"), "n")))
+        .alias("confusion"))
+    return report.join(auc, "model").join(cm, "model")
+
+
+# Forecasting ---------------------------------------------------------------
+
+def _forecastable_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    series = timeseries.attacks_by_type(_flows(spark, folder))
+    keep = timeseries.forecastable_series(series).select("attack_type")
+    return series.join(keep, "attack_type", "left_semi")
+
+
+def seasonal_naive_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.seasonal_naive(_forecastable_by_type(spark, folder), ["attack_type"], steps=168,
+                                   period=24, z=forecast.Z80)
+
+
+def forecast_attacks_job(spark: SparkSession, folder: str) -> DataFrame:
+    series = timeseries.attacks_over_time(_flows(spark, folder))
+    return forecast.whole_table_sarima(series, order=(1, 1, 1), seasonal=(0, 1, 1, 24), steps=48,
+                                       z=forecast.Z95)
+
+
+def forecast_attacks_per_type_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.sarima(_forecastable_by_type(spark, folder), ["attack_type"], order=(1, 0, 1),
+                           seasonal=(1, 0, 1, 24), steps=168, z=forecast.Z80)
+
+
+# Approximate statistics ------------------------------------------------------
+
+def approx_distinct_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.distinct_sources(_flows(spark, folder))
+
+
+def approx_duration_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.duration_quantiles(_flows(spark, folder))
+
+
+def approx_top_ports_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.top_ports(_flows(spark, folder), k=15)

@@ -21,9 +21,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_flows(spark: SparkSession, folder: str, name: str = "network_flows") -> DataFrame:
-    """Scan the flow table with the default flow schema."""
-    return conform(read_table(spark, folder, name), FLOW_SCHEMA)
+ROW_ID = "__rid"
+
+
+def read_flows(spark: SparkSession, folder: str, name: str = "network_flows",
+               row_id: bool = False) -> DataFrame:
+    """Scan the flow table with the default flow schema.
+
+    With ``row_id`` the scan adds ``__rid``, a 64-bit hash of each row's file
+    path and row index: a stable identity that repartitioning never changes.
+    """
+    raw = read_table(spark, folder, name)
+    flows = conform(raw, FLOW_SCHEMA)
+    if row_id:
+        flows = flows.withColumn(ROW_ID, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    return flows
 
 
 def read_flow_table(spark: SparkSession, path: str, target_columns: DataFrame) -> DataFrame:
