@@ -20,13 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from flowsight.functions.names import clean_column_name
-from flowsight.functions.timestamps import PARSE_TIMESTAMP_SQL_EXPR, parse_flow_timestamp
+from flowsight.functions.timestamps import PARSE_TIMESTAMP_SQL_EXPR, parse_flow_timestamp_sql
 
 LANDING_DIR = "incoming"
 CSV_SUFFIX = ".csv"
 
-_INT = r"^[+-]?[0-9]+$"
-_DOUBLE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)$"
 
 
 def eligible_arrivals(arrivals: DataFrame, folder: str = LANDING_DIR,
@@ -54,17 +52,22 @@ def header_fields(lines: DataFrame) -> DataFrame:
         clean_column_name("raw_name").alias("column_name"))
 
 
-def column_positions(lines: DataFrame, target_columns: DataFrame,
-                     source_column: str = "source_file") -> DataFrame:
+def catalog_of(target_columns: DataFrame) -> list[tuple[str, int]]:
+    """The declared (column_name, ordinal) pairs: one small row per target column."""
+    return [(r["column_name"], r["ordinal"]) for r in
+            target_columns.select("column_name", "ordinal").orderBy("ordinal").collect()]
+
+
+def column_positions(lines: DataFrame, target_columns: DataFrame | None,
+                     source_column: str = "source_file", catalog=None) -> DataFrame:
     """Per file and target column: the first header position naming it, or null.
 
     ``source_column`` never maps: its value comes from the file name.
     """
     fields = header_fields(lines)
     first = fields.groupBy("file_id", "column_name").agg(F.min("position").alias("position"))
-    # The target catalog is one small row per declared column; each header
-    # line is expanded into one row per declared column.
-    declared = target_columns.select("column_name", "ordinal").orderBy("ordinal").collect()
+    # Each header line is expanded into one row per declared column.
+    declared = [{"column_name": n, "ordinal": o} for n, o in (catalog or catalog_of(target_columns))]
     catalog = F.array(*[F.struct(F.lit(r["column_name"]).alias("column_name"),
                                  F.lit(r["ordinal"]).alias("ordinal")) for r in declared])
     cells = (lines.where(F.col("line_no") == 1).select("file_id", F.explode(catalog).alias("c"))
@@ -85,33 +88,40 @@ def _mapping_arrays(positions: DataFrame, schema: T.StructType) -> DataFrame:
                     lambda s: s["position"]).alias("pos"))
 
 
-def _convert(field: F.Column, dt: T.DataType) -> tuple[F.Column, F.Column]:
-    """Typed value and failure flag of one text field; empty or missing is null."""
-    empty = field.isNull() | (field == "")
-    if isinstance(dt, (T.IntegerType, T.LongType)):
-        value = F.when(field.rlike(_INT), field.try_cast(dt))
-        bad = ~empty & value.isNull()
-    elif isinstance(dt, T.DoubleType):
-        value = F.when(field.rlike(_DOUBLE), field.try_cast(dt))
-        bad = ~empty & value.isNull()
-    elif isinstance(dt, T.TimestampNTZType):
-        value = parse_flow_timestamp(field)
-        bad = F.lit(False)
-    else:
-        value = field.cast(dt)
-        bad = F.lit(False)
-    return F.when(empty, F.lit(None).cast(dt)).otherwise(value), bad
+_INT_SQL = "^[+-]?[0-9]+$"
+_DOUBLE_SQL = "^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)$"
+
+
+def _convert_sql(t: str, dt: T.DataType) -> tuple[str, str | None]:
+    """Typed value and failure flag of one text field, as SQL text.
+
+    Empty or missing fields are null; integers and doubles must match their
+    shape exactly (doubles also accept Infinity and NaN) and fit the type;
+    timestamps that do not parse are null, not failures; text is unchanged.
+    """
+    empty = f"({t} IS NULL OR {t} = '')"
+    if isinstance(dt, (T.IntegerType, T.LongType, T.DoubleType)):
+        name = {T.IntegerType: "INT", T.LongType: "BIGINT", T.DoubleType: "DOUBLE"}[type(dt)]
+        shape = _DOUBLE_SQL if isinstance(dt, T.DoubleType) else _INT_SQL
+        typed = f"CASE WHEN {t} RLIKE '{shape}' THEN try_cast({t} AS {name}) END"
+        return (f"CASE WHEN {empty} THEN CAST(NULL AS {name}) ELSE {typed} END",
+                f"(NOT {empty} AND ({typed}) IS NULL)")
+    if isinstance(dt, T.TimestampNTZType):
+        return f"CASE WHEN {empty} THEN CAST(NULL AS TIMESTAMP_NTZ) ELSE {parse_flow_timestamp_sql(t)} END", None
+    return f"CASE WHEN {empty} THEN CAST(NULL AS STRING) ELSE CAST({t} AS STRING) END", None
 
 
 def convert_lines(arrivals: DataFrame, lines: DataFrame, target_columns: DataFrame,
-                  schema: T.StructType, source_column: str = "source_file") -> DataFrame:
+                  schema: T.StructType, source_column: str = "source_file", catalog=None) -> DataFrame:
     """Convert every data line of the given arrivals into a typed flow row.
 
     Returns the schema's columns plus ``file_id``, ``line_no`` and ``__bad``
     (a field failed to convert or the line has more fields than the header).
+    The per-column conversions are one SQL projection that Spark compiles
+    into the same code-generated stage as the line split.
     """
     positions = column_positions(lines.join(arrivals.select("file_id"), "file_id", "left_semi"),
-                                 target_columns, source_column)
+                                 target_columns, source_column, catalog)
     mapping = _mapping_arrays(positions, schema)
     width = (lines.where(F.col("line_no") == 1)
              .select("file_id", F.size(split_line()).alias("width")))
@@ -120,19 +130,18 @@ def convert_lines(arrivals: DataFrame, lines: DataFrame, target_columns: DataFra
     data = (lines.where(F.col("line_no") >= 2)
             .join(meta, "file_id")
             .select("file_id", "line_no", "__name", "pos", "width", split_line().alias("f")))
-    cols, bads = [], [F.size("f") > F.col("width")]
+    texts = data.selectExpr("file_id", "line_no", "__name", "size(f) > width AS __wide", *[
+        f"try_element_at(f, element_at(pos, {i + 1})) AS `__t{i}`" for i in range(len(schema.fields))])
+    values, bads = [], ["__wide"]
     for i, field in enumerate(schema.fields):
         if field.name == source_column:
-            cols.append(F.col("__name").cast(field.dataType).alias(field.name))
+            values.append(f"CAST(__name AS STRING) AS `{field.name}`")
             continue
-        text = F.try_element_at(F.col("f"), F.element_at(F.col("pos"), i + 1))
-        value, bad = _convert(text, field.dataType)
-        cols.append(value.alias(field.name))
-        bads.append(bad)
-    bad_any = bads[0]
-    for b in bads[1:]:
-        bad_any = bad_any | b
-    return data.select("file_id", "line_no", *cols, bad_any.alias("__bad"))
+        value, bad = _convert_sql(f"`__t{i}`", field.dataType)
+        values.append(f"{value} AS `{field.name}`")
+        if bad is not None:
+            bads.append(bad)
+    return texts.selectExpr("file_id", "line_no", *values, f"({' OR '.join(bads)}) AS __bad")
 
 
 def arrival_status(arrivals: DataFrame, lines: DataFrame, converted: DataFrame) -> DataFrame:
