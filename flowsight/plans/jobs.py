@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
 from flowsight.operators import (approx, cleaning, evaluation, forecast, ingest, models, profiling,
-                                 rebalance, sampling, timeseries)
+                                 rebalance, sampling, synthetic, timeseries)
 from flowsight.operators import features as feats
-from flowsight.plans import training
+from flowsight.plans import pipelines, training
 from flowsight.session import scratch_path
 from flowsight.sources import landing, sinks
 from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows, read_table,
@@ -394,3 +394,42 @@ def approx_duration_quantiles_job(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_top_ports_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx.top_ports(_flows(spark, folder), k=15)
+
+
+# Generated tables and end-to-end runs -----------------------------------------
+
+def generate_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate a table shaped like the given flow table: same days, volume and spike days.
+
+    The date range, the mean rows per day and the spike days (days where
+    attacks are the majority) are measured on the given table; the generated
+    table is written under the checkpoint folder and summarised per day.
+    """
+    import datetime as dt
+    flows = _flows(spark, folder)
+    daily = profiling.daily_class_balance(flows).groupBy("day").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("label") == ATTACK, F.col("n")).otherwise(0)).alias("a"))
+    extent = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.sum("n").alias("rows")).first()
+    if extent["lo"] is None:
+        return spark.createDataFrame([], "day date, rows bigint, attacks bigint, spike boolean")
+    spikes = [r["day"] for r in daily.where(F.col("a") * 2 > F.col("n")).select("day").collect()]
+    n_days = (extent["hi"] - extent["lo"]).days + 1
+    per_day = max(1, int(extent["rows"] / n_days))
+    generated = synthetic.generate_flows(spark, extent["lo"], extent["hi"], per_day, spike_days=spikes,
+                                         seed=42, source_file="generated_flows.csv")
+    path = scratch_path(spark, "generated-flows")
+    generated.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    spike_days = [F.lit(d.isoformat()) for d in spikes] if spikes else [F.lit(dt.date.min.isoformat())]
+    return (stored.groupBy(F.to_date("timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(~F.col("label").isin("Benign")).alias("attacks"))
+            .withColumn("spike", F.col("day").cast("string").isin(*spike_days)))
+
+
+def basic_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    return pipelines.basic_run(spark, read_flows(spark, folder, row_id=True), scratch_path(spark, "basic-run"))
+
+
+def full_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    return pipelines.full_run(spark, read_flows(spark, folder, row_id=True), scratch_path(spark, "full-run"))

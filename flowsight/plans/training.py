@@ -52,10 +52,16 @@ class Prepared:
     positive: str
 
 
-def prepare(flows: DataFrame, preset: Preset, seed: int = 42) -> Prepared:
-    """Sample, split and assemble features for a preset; SMOTE the training rows."""
-    sample, _ = sampling.read_sampled(flows, rows=preset.rows, positive=preset.positive, seed=seed)
-    sample = sample.checkpoint()
+def prepare(flows: DataFrame, preset: Preset, seed: int = 42, sampled: bool = False) -> Prepared:
+    """Sample, split and assemble features for a preset; SMOTE the training rows.
+
+    ``sampled`` says that ``flows`` already is the preset's working sample.
+    """
+    if sampled:
+        sample = flows
+    else:
+        sample, _ = sampling.read_sampled(flows, rows=preset.rows, positive=preset.positive, seed=seed)
+        sample = sample.checkpoint()
     if preset.stratified:
         split = sampling.stratified_split(sample, preset.test_share, positive=preset.positive, seed=seed)
     else:
@@ -107,12 +113,12 @@ def train_logistic(spark: SparkSession, flows: DataFrame, preset: Preset = FULL)
     return held_out_scores(model, prepared)
 
 
-def train_models(spark: SparkSession, flows: DataFrame, preset: Preset = FULL):
+def train_models(spark: SparkSession, flows: DataFrame, preset: Preset = FULL, sampled: bool = False):
     """Fit the forest and the logistic regression on one prepared training set.
 
     Returns (prepared set, {name: model}).
     """
-    prepared = prepare(flows, preset)
+    prepared = prepare(flows, preset, sampled=sampled)
     n = prepared.train.count()
     fitted = {
         "random_forest": models.fit(forest_for(preset), prepared.train, prepared.positive),
