@@ -17,7 +17,7 @@ ATTACK = "ATTACK"
 MALICIOUS = "MALICIOUS"
 
 # Spaces, tabs, carriage returns, newlines, vertical tabs and form feeds.
-_EDGE_SPACE = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$"
+_SPACE_CHARS = " \t\r\n\x0b\f"
 
 
 def _col(c) -> Column:
@@ -25,8 +25,8 @@ def _col(c) -> Column:
 
 
 def strip_space(c) -> Column:
-    """Remove surrounding white space, not only spaces as ``trim`` does."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding white space (all of ``_SPACE_CHARS``, not only spaces)."""
+    return F.trim(_col(c), F.lit(_SPACE_CHARS))
 
 
 def canonical_label(c) -> Column:

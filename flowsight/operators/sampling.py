@@ -81,40 +81,63 @@ def _group_key(group_cols) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
 
 
-def mark_by_quota(df: DataFrame, group_cols: list[str], quotas: DataFrame, salt: str,
-                  flag: str = "__take", seed: int = 42) -> DataFrame:
-    """Flag, in each group, the ``quota`` rows with the smallest priorities.
+def priority_histogram(df: DataFrame, group_cols: list[str], salt: str, seed: int = 42):
+    """(keyed frame, histogram): rows per (group, top 16 bits of priority), checkpointed.
 
-    ``quotas`` has the group columns and an integer ``quota`` (tiny: one row
-    per group).  Returns ``df`` with a boolean ``flag`` column.
+    The histogram has at most 65,536 rows per group; summed per group it is
+    also the group sizes, so callers derive quotas without another scan.
     """
     d = with_priority(df, salt, seed).withColumn("__g", _group_key(group_cols)) \
         .withColumn("__b", F.shiftright(PRIO, 63 - _BITS))
-    q = quotas.select(_group_key(group_cols).alias("__g"), F.col("quota").cast("long").alias("__q"))
-    hist = d.groupBy("__g", "__b").agg(F.count(F.lit(1)).alias("__c"))
+    hist = d.groupBy(*group_cols, "__g", "__b").agg(F.count(F.lit(1)).alias("__c")).checkpoint()
+    return d, hist
+
+
+def group_sizes(hist: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Rows per group, from a priority histogram."""
+    return hist.groupBy(*group_cols, "__g").agg(F.sum("__c").alias("n"))
+
+
+def mark_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str,
+                  flag: str = "__take", seed: int = 42) -> DataFrame:
+    """Flag, in each group, the ``quota`` rows with the smallest (priority, row id).
+
+    ``quotas`` is either a DataFrame with the group columns and ``quota``, or a
+    function from the group sizes (group columns, ``n``) to such a
+    DataFrame.  Passes over ``df``: one narrow pass for the histogram, one
+    narrow pass that ranks only the rows of each group's straddling bucket,
+    and the final pass, which compares each row with its group's cutoff (a
+    broadcast table of one row per group).
+    """
+    d, hist = priority_histogram(df, group_cols, salt, seed)
+    q = quotas(group_sizes(hist, group_cols)) if callable(quotas) else quotas
+    q = q.select(_group_key(group_cols).alias("__g"), F.col("quota").cast("long").alias("__q"))
     w = Window.partitionBy("__g").orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.join(q, "__g").withColumn("__cum", F.sum("__c").over(w))
-    # The straddling bucket: first bucket whose running count reaches the quota.
-    straddle = (hist.where(F.col("__cum") >= F.col("__q"))
+    cum = hist.select("__g", "__b", "__c").join(q, "__g").withColumn("__cum", F.sum("__c").over(w))
+    straddle = (cum.where((F.col("__cum") >= F.col("__q")) & (F.col("__q") > 0))
                 .groupBy("__g").agg(F.min(F.struct("__b", "__cum", "__c", "__q")).alias("s"))
                 .select("__g", F.col("s.__b").alias("__sb"),
                         (F.col("s.__q") - (F.col("s.__cum") - F.col("s.__c"))).alias("__need")))
-    # Groups whose quota exceeds their size take everything (no straddle row).
-    thresholds = q.join(straddle, "__g", "left").select(
-        "__g", F.coalesce("__sb", F.lit(1 << _BITS)).alias("__sb"), F.coalesce("__need", F.lit(0)).alias("__need"))
-    marked = d.join(F.broadcast(thresholds), "__g", "left")
-    outside = marked.where(F.col("__b") != F.col("__sb")).withColumn(flag, F.col("__b") < F.col("__sb"))
-    inside = marked.where(F.col("__b") == F.col("__sb"))
-    inside = inside.withColumn("__rn", F.row_number().over(
-        Window.partitionBy("__g").orderBy(PRIO, ROW_ID))).withColumn(flag, F.col("__rn") <= F.col("__need")) \
-        .drop("__rn")
-    unmatched = marked.where(F.col("__sb").isNull()).withColumn(flag, F.lit(False))
-    out = outside.unionByName(inside).unionByName(unmatched)
-    return out.drop("__g", "__b", "__sb", "__need", PRIO)
-
-
-def take_by_quota(df: DataFrame, group_cols: list[str], quotas: DataFrame, salt: str,
-                  seed: int = 42) -> DataFrame:
+    # Rank only the straddling bucket's rows, on narrow columns, to find the cutoff.
+    inside = (d.select("__g", "__b", PRIO, ROW_ID).join(F.broadcast(straddle), "__g")
+              .where(F.col("__b") == F.col("__sb"))
+              .withColumn("__rn", F.row_number().over(Window.partitionBy("__g").orderBy(PRIO, ROW_ID)))
+              .where(F.col("__rn") == F.col("__need"))
+              .select("__g", F.col(PRIO).alias("__pcut"), F.col(ROW_ID).alias("__rcut")))
+    # Groups with a zero quota take nothing; groups whose quota covers them take all.
+    cut = (q.join(inside, "__g", "left").select(
+        "__g",
+        F.when(F.col("__q") <= 0, F.lit(-1)).when(F.col("__pcut").isNull(), F.lit(_MASK63))
+        .otherwise(F.col("__pcut")).alias("__pcut"),
+        F.when(F.col("__pcut").isNull(), F.lit(_MASK63)).otherwise(F.col("__rcut")).alias("__rcut"))
+        .checkpoint())
+    marked = d.join(F.broadcast(cut), "__g", "left")
+    taken = (F.col(PRIO) < F.col("__pcut")) | ((F.col(PRIO) == F.col("__pcut")) & (F.col(ROW_ID) <= F.col("__rcut")))
+    return marked.withColumn(flag, F.coalesce(taken, F.lit(False))) \
+        .drop("__g", "__b", "__pcut", "__rcut", PRIO)
+
+
+def take_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str, seed: int = 42) -> DataFrame:
     """Keep, in each group, the ``quota`` rows with the smallest priorities."""
     return mark_by_quota(df, group_cols, quotas, salt, "__take", seed).where("__take").drop("__take")
 

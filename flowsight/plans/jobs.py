@@ -211,31 +211,31 @@ def csv_ingest_resume_job(spark: SparkSession, folder: str) -> DataFrame:
 # Sampling and splitting ------------------------------------------------------
 
 def stratified_fraction_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.stratified_fraction(_flows(spark, folder), rows=50_000)
+    sample, counts = sampling.stratified_fraction(read_flows(spark, folder, row_id=True), rows=50_000)
     return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
         .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def stratified_cap_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.stratified_cap(_flows(spark, folder), rows=50_000)
+    sample, counts = sampling.stratified_cap(read_flows(spark, folder, row_id=True), rows=50_000)
     return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
         .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def read_sampled_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(_flows(spark, folder), rows=50_000, positive=ATTACK)
+    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=50_000, positive=ATTACK)
     return sampling.taken_counts(sample)
 
 
 def sample_per_class_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.sample_per_class(_flows(spark, folder), per_group=150_000)
+    sample, counts = sampling.sample_per_class(read_flows(spark, folder, row_id=True), per_group=150_000)
     taken = sample.groupBy(F.col("is_benign").alias("__b")).agg(F.count(F.lit(1)).alias("taken"))
     return counts.join(taken, counts["is_benign"].eqNullSafe(taken["__b"]), "left").select(
         "is_benign", "rows_in", F.coalesce("taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    split = sampling.random_split(_flows(spark, folder), test_share=0.3)
+    split = sampling.random_split(read_flows(spark, folder, row_id=True), test_share=0.3)
     both = spark.createDataFrame([("train",), ("test",)], "split string")
     counts = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     return both.join(counts, "split", "left").select(
@@ -243,7 +243,7 @@ def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    split = sampling.stratified_split(_flows(spark, folder), test_share=0.2, positive=MALICIOUS)
+    split = sampling.stratified_split(read_flows(spark, folder, row_id=True), test_share=0.2, positive=MALICIOUS)
     counts = split.groupBy("label", "split").agg(F.count(F.lit(1)).alias("rows"))
     cells = split.select("label").distinct().select(
         "label", F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
@@ -252,9 +252,9 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(_flows(spark, folder), rows=200_000, positive=MALICIOUS)
+    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=200_000, positive=MALICIOUS)
     sample = sample.checkpoint()
-    export = sampling.audit_sample(sample, rows=50_000)
+    export = sampling.audit_sample(sample, rows=50_000).drop(sampling.ROW_ID)
     path = scratch_path(spark, "audit-sample")
     sinks.write_csv(export, path)
     exported = spark.read.option("header", True).csv(path).groupBy("label") \
@@ -265,9 +265,9 @@ def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_sample_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(_flows(spark, folder), rows=50_000, positive=ATTACK)
+    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=50_000, positive=ATTACK)
     path = scratch_path(spark, "sample-table")
-    sinks.overwrite_table(sample, path)
+    sinks.overwrite_table(sample.drop(sampling.ROW_ID), path)
     return spark.read.parquet(path).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
 
 
