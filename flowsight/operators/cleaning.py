@@ -44,16 +44,37 @@ def dedup_flows(flows: DataFrame) -> DataFrame:
     return flows.dropDuplicates()
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two 64-bit hashes that identify a row's values (128 bits together).
+
+    Equal rows (null equal to null, NaN equal to NaN, -0.0 equal to 0.0) get
+    equal fingerprints.  Null positions enter through bitmasks, because the
+    hash skips null values.  Counting distinct rows by fingerprint shuffles
+    16 bytes per row instead of the row; two different rows collide with
+    probability about n^2 / 2^129.
+    """
+    values, masks = [], []
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        values.append(c)
+        masks.append(F.when(F.col(f"`{f.name}`").isNull(), F.lit(1 << (i % 62))).otherwise(F.lit(0)))
+    parts = [sum(masks[j:j + 62], F.lit(0)) for j in range(0, len(masks), 62)]
+    return [F.xxhash64(F.lit("fingerprint-a"), *parts, *values).alias("__fa"),
+            F.xxhash64(F.lit("fingerprint-b"), *parts, *values).alias("__fb")]
+
+
 def dedup_summary(flows: DataFrame) -> DataFrame:
     """Per source file: input rows and distinct rows.
 
-    One aggregation over all columns yields each distinct row with its
-    multiplicity; since repeats share their file, a second, small aggregation
-    per file gives both counts.  Partial aggregation on the map side already
-    collapses repeats that sit in the same task.
+    Rows are reduced to (source_file, 128-bit fingerprint) and counted per
+    fingerprint (map-side partial aggregation collapses local repeats), then
+    per file; since repeats share their file, both counts follow.  Only the
+    file name and fingerprint are shuffled, never the full row.
     """
-    distinct_rows = flows.groupBy(*[F.col(f"`{c}`") for c in flows.columns]) \
-        .agg(F.count(F.lit(1)).alias("__k"))
+    keyed = flows.select("source_file", *row_fingerprint(flows))
+    distinct_rows = keyed.groupBy("source_file", "__fa", "__fb").agg(F.count(F.lit(1)).alias("__k"))
     return distinct_rows.groupBy("source_file").agg(
         F.sum("__k").cast("bigint").alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 from flowsight.functions.labels import (ATTACK, MALICIOUS, NEGATIVE, attack_flag,
                                         normalized_label)
 from flowsight.functions.sqltext import IS_ATTACK, normalized
+from flowsight.operators.cleaning import row_fingerprint
 
 # Port and protocol columns looked up by exact name, as different sensors name them.
 PORT_COLUMNS = ("dst_port", "src_port", "destination_port", "source_port",
@@ -90,19 +91,22 @@ def missing_value_profile(flows: DataFrame) -> DataFrame:
 def source_file_summary(flows: DataFrame, ts: str = "timestamp", label: str = "label") -> DataFrame:
     """Per capture file: rows, distinct rows, attacks and time range.
 
-    Identical rows are collapsed first (one aggregation over every column,
-    which Spark compares with null equal to null and NaN equal to NaN), then
-    counted per file: a row and its repeats share a file, so the second
-    aggregation sees each distinct row once with its multiplicity.
+    Rows are first reduced to (file, 128-bit row fingerprint) with their
+    attack flag and time, and aggregated per fingerprint; a row and its
+    repeats share a file, so a second, small aggregation per file gives all
+    counts.  Only a few fixed-width columns are shuffled, never the row.
     """
-    distinct_rows = flows.groupBy(*[F.col(f"`{c}`") for c in flows.columns]) \
-        .agg(F.count(F.lit(1)).alias("__k"))
+    keyed = flows.select("source_file", attack_flag(label).alias("__a"), F.col(ts).alias("__t"),
+                         *row_fingerprint(flows))
+    distinct_rows = keyed.groupBy("source_file", "__fa", "__fb").agg(
+        F.count(F.lit(1)).alias("__k"), F.sum("__a").alias("__a"),
+        F.min("__t").alias("__lo"), F.max("__t").alias("__hi"))
     return distinct_rows.groupBy("source_file").agg(
         F.sum("__k").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(F.col("__k") * attack_flag(label)).alias("n_attacks"),
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
+        F.sum("__a").alias("n_attacks"),
+        F.min("__lo").alias("first_ts"),
+        F.max("__hi").alias("last_ts"),
     ).select("source_file", F.col("n_rows").cast("bigint"), F.col("n_distinct").cast("bigint"),
              F.col("n_attacks").cast("bigint"), "first_ts", "last_ts")
 

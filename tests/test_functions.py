@@ -71,3 +71,17 @@ def test_derived_measures_with_zero_duration(spark):
     assert r["pkt_len_var"] == 9.0
     two = derive_flow_metrics(row.withColumn("flow_duration", F.lit(2_000_000).cast("long"))).first()
     assert two["fwd_pkts_s"] == 5.0 and two["flow_pkts_s"] == 7.5 and two["flow_byts_s"] == 75.0
+
+
+def test_fingerprint_counts_distinct_rows_exactly(spark):
+    from flowsight.operators.cleaning import dedup_summary
+    # Made-up rows: repeats, NaN, -0.0 and nulls in different positions.
+    rows = [("f", 1.0, None, "x"), ("f", 1.0, None, "x"), ("f", None, 1.0, "x"), ("f", float("nan"), 2.0, None),
+            ("f", float("nan"), 2.0, None), ("f", -0.0, 3.0, "y"), ("f", 0.0, 3.0, "y"), (None, 1.0, 1.0, "z")]
+    df = spark.createDataFrame(rows, "source_file string, a double, b double, c string")
+    got = {r["source_file"]: (r["rows_in"], r["rows_out"]) for r in dedup_summary(df).collect()}
+    want = {r["source_file"]: (r["n"], r["d"]) for r in df.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n")).join(
+        df.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("d")), "source_file", "left").collect()}
+    assert got == {"f": (7, 4), None: (1, 1)}
+    assert want["f"] == (7, 4)
