@@ -152,6 +152,24 @@ def port_attack_profile(flows: DataFrame, label: str = "label") -> DataFrame:
             .withColumn("attack_share", F.col("n_attacks") / F.col("n_flows")))
 
 
+def scan_sources(flows: DataFrame, min_ports: int = 5, every: str = "1 hour",
+                 ts: str = "timestamp") -> DataFrame:
+    """Sources that contact at least ``min_ports`` distinct destination ports in one bucket.
+
+    A port scan shows as one source touching many ports in a short time.  Per
+    (src_ip, bucket): flows, distinct destination ports and distinct targets.
+    Rows without source or time are left out.  Grouping by bucket keeps a hot
+    source's flows spread over many groups, and the distinct counts are
+    pre-aggregated on the map side.
+    """
+    timed = flows.where(F.col("src_ip").isNotNull() & F.col(ts).isNotNull())
+    return (timed.groupBy("src_ip", F.window(ts, every).start.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n_flows"),
+                 F.countDistinct("dst_port").alias("n_ports"),
+                 F.countDistinct("dst_ip").alias("n_targets"))
+            .where(F.col("n_ports") >= min_ports))
+
+
 def top_values(flows: DataFrame, candidates, k: int = 15, keep_null: bool = False) -> DataFrame:
     """The ``k`` most frequent values of each candidate column present.
 
@@ -267,6 +285,13 @@ SELECT protocol, dst_port, CAST(count(*) AS BIGINT) AS n_flows,
 FROM network_flows GROUP BY protocol, dst_port HAVING sum({IS_ATTACK}) > 0
 """
 
+PORT_SCAN_SOURCES_SQL = """
+SELECT src_ip, CAST(date_trunc('hour', "timestamp") AS TIMESTAMP) AS bucket, CAST(count(*) AS BIGINT) AS n_flows,
+       CAST(count(DISTINCT dst_port) AS BIGINT) AS n_ports, CAST(count(DISTINCT dst_ip) AS BIGINT) AS n_targets
+FROM network_flows WHERE src_ip IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT dst_port) >= 5
+"""
+
 TOP_PORTS_SQL = """
 WITH v AS (
   SELECT 'dst_port' AS column_name, CAST(dst_port AS VARCHAR) AS value FROM network_flows

@@ -72,6 +72,10 @@ def port_attack_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.port_attack_profile(_flows(spark, folder))
 
 
+def port_scan_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.scan_sources(_flows(spark, folder), min_ports=5, every="1 hour")
+
+
 def top_ports_job(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.top_ports(_flows(spark, folder), k=15)
 
