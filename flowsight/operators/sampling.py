@@ -21,7 +21,8 @@ Row identity (``__rid``): rows read from files are identified by a hash of
 file path and row index, which no repartitioning changes, and the identity
 travels with sampled rows into later splits.  Other frames use a hash of
 every column plus the copy number among identical rows (see
-``with_row_identity``).  Outputs keep ``__rid``; drop it before storing rows.
+``with_row_identity``).  Operators return their rows without ``__rid`` unless asked to keep it
+(``keep_row_id``), which a later split or rebalance of the sample uses.
 """
 
 from __future__ import annotations
@@ -151,8 +152,13 @@ def fraction(rows: int | None, total: int) -> float:
     return min(1.0, max(0.05, rows / max(total, 1)))
 
 
+def _finish(sample: DataFrame, keep_row_id: bool) -> DataFrame:
+    return sample if keep_row_id else sample.drop(ROW_ID)
+
+
 def stratified_fraction(flows: DataFrame, rows: int, label: str = "label", negative: str = NEGATIVE,
-                        positive: str = ATTACK, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+                        positive: str = ATTACK, seed: int = 42,
+                        keep_row_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """Exactly round-half-even(frac x n_c) rows of each normalised class.
 
     Returns (sampled rows with the label normalised, per-class counts).
@@ -162,14 +168,14 @@ def stratified_fraction(flows: DataFrame, rows: int, label: str = "label", negat
     total = counts.agg(F.sum("n")).first()[0] or 0
     frac = fraction(rows, total)
     quotas = counts.select(label, F.bround(F.col("n") * F.lit(frac), 0).cast("long").alias("quota"))
-    sample = take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed)
+    sample = _finish(take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed), keep_row_id)
     return sample, quotas.join(counts, label).select(
         F.col(label).alias("label"), F.col("n").alias("rows_in"), F.col("quota").alias("rows_taken"))
 
 
 def stratified_cap(flows: DataFrame, rows: int, label: str = "label", ts: str = "timestamp",
-                   negative: str = NEGATIVE, positive: str = ATTACK,
-                   seed: int = 42) -> tuple[DataFrame, DataFrame]:
+                   negative: str = NEGATIVE, positive: str = ATTACK, seed: int = 42,
+                   keep_row_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """Cap a labelled set to about ``rows``: min(n_c, ceil(rows x n_c / N)) per class."""
     labelled = flows.withColumn(label, normalized_label(label, negative, positive))
     labelled = labelled.where(F.col(ts).isNotNull())
@@ -180,14 +186,14 @@ def stratified_cap(flows: DataFrame, rows: int, label: str = "label", ts: str =
     else:
         quota = F.least(F.col("n"), F.ceil(F.lit(rows) * F.col("n") / F.lit(total)))
     quotas = counts.select(label, quota.cast("long").alias("quota"))
-    sample = take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed)
+    sample = _finish(take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed), keep_row_id)
     return sample, quotas.join(counts, label).select(
         F.col(label).alias("label"), F.col("n").alias("rows_in"), F.col("quota").alias("rows_taken"))
 
 
 def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "label",
                  ts: str = "timestamp", negative: str = NEGATIVE, positive: str = ATTACK,
-                 seed: int = 42) -> tuple[DataFrame, DataFrame]:
+                 seed: int = 42, keep_row_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """The cleaned working sample: normalise, drop rows without time, sample, cap.
 
     The fraction uses the whole table's row count; quotas are
@@ -213,12 +219,12 @@ def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "labe
         else:
             quota = F.col("m")
         quotas = first.select(label, quota.cast("long").alias("quota"))
-    sample = take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed)
+    sample = _finish(take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed), keep_row_id)
     return sample, quotas.select(F.col(label).alias("label"), F.col("quota").alias("rows_taken"))
 
 
 def sample_per_class(flows: DataFrame, per_group: int = 150_000, label: str = "label",
-                     seed: int = 42) -> tuple[DataFrame, DataFrame]:
+                     seed: int = 42, keep_row_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """Up to ``per_group`` random rows of benign, non-benign and null-label groups.
 
     Groups use the raw upper-cased label without trimming, as a database
@@ -227,18 +233,19 @@ def sample_per_class(flows: DataFrame, per_group: int = 150_000, label: str = "l
     grouped = flows.withColumn("is_benign", F.upper(F.col(label)).isin("BENIGN", "NORMAL", "BENIGNO"))
     counts = grouped.groupBy("is_benign").agg(F.count(F.lit(1)).alias("rows_in")).checkpoint()
     quotas = counts.select("is_benign", F.least(F.col("rows_in"), F.lit(per_group)).alias("quota"))
-    sample = take_by_quota(grouped, ["is_benign"], quotas, SALT_PER_CLASS, seed)
+    sample = _finish(take_by_quota(grouped, ["is_benign"], quotas, SALT_PER_CLASS, seed), keep_row_id)
     summary = counts.withColumn("rows_taken", F.least(F.col("rows_in"), F.lit(per_group)))
     return sample, summary
 
 
-def random_split(flows: DataFrame, test_share: float = 0.3, seed: int = 42) -> DataFrame:
+def random_split(flows: DataFrame, test_share: float = 0.3, seed: int = 42, keep_row_id: bool = False) -> DataFrame:
     """Every row once with ``split`` 'test' or 'train'; exactly ceil(share x N) test rows."""
     import math
     n = flows.count()
     quotas = flows.sparkSession.createDataFrame([(int(math.ceil(test_share * n)),)], "quota long")
     marked = mark_by_quota(flows, [], quotas, SALT_SPLIT, "__test", seed)
-    return marked.withColumn("split", F.when(F.col("__test"), "test").otherwise("train")).drop("__test")
+    return _finish(marked.withColumn("split", F.when(F.col("__test"), "test").otherwise("train"))
+                   .drop("__test"), keep_row_id)
 
 
 def stratified_quotas(counts: DataFrame, label: str, test_share: float) -> DataFrame:
@@ -260,21 +267,23 @@ def stratified_quotas(counts: DataFrame, label: str, test_share: float) -> DataF
 
 
 def stratified_split(flows: DataFrame, test_share: float = 0.2, label: str = "label",
-                     negative: str = NEGATIVE, positive: str = MALICIOUS, seed: int = 42) -> DataFrame:
+                     negative: str = NEGATIVE, positive: str = MALICIOUS, seed: int = 42,
+                     keep_row_id: bool = False) -> DataFrame:
     """Every row once with its normalised label and ``split``, class shares kept."""
     labelled = flows.withColumn(label, normalized_label(label, negative, positive))
     counts = _label_counts(labelled, label).checkpoint()
     quotas = stratified_quotas(counts, label, test_share)
     marked = mark_by_quota(labelled, [label], quotas, SALT_STRATIFIED_SPLIT, "__test", seed)
-    return marked.withColumn("split", F.when(F.col("__test"), "test").otherwise("train")).drop("__test")
+    return _finish(marked.withColumn("split", F.when(F.col("__test"), "test").otherwise("train"))
+                   .drop("__test"), keep_row_id)
 
 
 def audit_sample(sample: DataFrame, rows: int = 50_000, seed: int = 42) -> DataFrame:
-    """Up to ``rows`` rows of a sample in random order, not grouped by class."""
+    """Up to ``rows`` rows of a sample, drawn uniformly, so classes are mixed, not grouped."""
     n = sample.count()
     quotas = sample.sparkSession.createDataFrame([(min(rows, n),)], "quota long")
-    taken = mark_by_quota(sample, [], quotas, SALT_AUDIT, "__take", seed).where("__take").drop("__take")
-    return taken
+    return mark_by_quota(sample, [], quotas, SALT_AUDIT, "__take", seed).where("__take") \
+        .drop("__take", ROW_ID)
 
 
 def taken_counts(sample: DataFrame, label: str = "label") -> DataFrame:

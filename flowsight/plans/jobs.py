@@ -158,7 +158,7 @@ def best_model_job(spark: SparkSession, folder: str) -> DataFrame:
 def write_metrics_json_job(spark: SparkSession, folder: str) -> DataFrame:
     records = evaluation.metrics_records(_scores(spark, folder))
     path = evaluation.write_metrics_json(records, scratch_path(spark, "metrics-json"))
-    return spark.read.schema(records.schema).json(path)
+    return spark.read.schema(records.schema).option("multiLine", True).json(path)
 
 
 
@@ -256,9 +256,10 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=200_000, positive=MALICIOUS)
+    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=200_000, positive=MALICIOUS,
+                                      keep_row_id=True)
     sample = sample.checkpoint()
-    export = sampling.audit_sample(sample, rows=50_000).drop(sampling.ROW_ID)
+    export = sampling.audit_sample(sample, rows=50_000)
     path = scratch_path(spark, "audit-sample")
     sinks.write_csv(export, path)
     exported = spark.read.option("header", True).csv(path).groupBy("label") \
@@ -271,7 +272,7 @@ def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 def store_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=50_000, positive=ATTACK)
     path = scratch_path(spark, "sample-table")
-    sinks.overwrite_table(sample.drop(sampling.ROW_ID), path)
+    sinks.overwrite_table(sample, path)
     return spark.read.parquet(path).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -36,7 +36,7 @@ def _artifact(spark, rows):
 def basic_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     produced = []
-    sample, _ = sampling.read_sampled(flows, rows=training.BASIC.rows, positive=ATTACK)
+    sample, _ = sampling.read_sampled(flows, rows=training.BASIC.rows, positive=ATTACK, keep_row_id=True)
     sample = sample.checkpoint()
     profiles = {
         "class_balance": profiling.class_balance(sample, positive=ATTACK),
@@ -72,7 +72,7 @@ def basic_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
 def full_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     produced = []
-    sample, _ = sampling.read_sampled(flows, rows=training.FULL.rows, positive=MALICIOUS)
+    sample, _ = sampling.read_sampled(flows, rows=training.FULL.rows, positive=MALICIOUS, keep_row_id=True)
     sample = sample.checkpoint()
     for name, df in {
         "class_balance": profiling.class_balance(sample, positive=MALICIOUS),
@@ -104,7 +104,7 @@ def full_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
                                      z=forecast.Z80).checkpoint()
     sinks.write_csv(fc, f"{out}/forecast")
     produced.append(("forecast", "forecast", fc.count(), f"{out}/forecast"))
-    audit = sampling.audit_sample(sample, rows=50_000).drop(sampling.ROW_ID)
+    audit = sampling.audit_sample(sample, rows=50_000)
     sinks.write_csv(audit, f"{out}/audit")
     produced.append(("export", "audit", spark.read.option("header", True).csv(f"{out}/audit").count(),
                      f"{out}/audit"))

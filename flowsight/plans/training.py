@@ -60,12 +60,14 @@ def prepare(flows: DataFrame, preset: Preset, seed: int = 42, sampled: bool = Fa
     if sampled:
         sample = flows
     else:
-        sample, _ = sampling.read_sampled(flows, rows=preset.rows, positive=preset.positive, seed=seed)
+        sample, _ = sampling.read_sampled(flows, rows=preset.rows, positive=preset.positive, seed=seed,
+                                          keep_row_id=True)
         sample = sample.checkpoint()
     if preset.stratified:
-        split = sampling.stratified_split(sample, preset.test_share, positive=preset.positive, seed=seed)
+        split = sampling.stratified_split(sample, preset.test_share, positive=preset.positive, seed=seed,
+                                          keep_row_id=True)
     else:
-        split = sampling.random_split(sample, preset.test_share, seed=seed)
+        split = sampling.random_split(sample, preset.test_share, seed=seed, keep_row_id=True)
     split = split.checkpoint()
     if preset.categorical:
         numeric, categorical = feats.feature_names(split, categorical=preset.categorical,
