@@ -86,35 +86,36 @@ def numeric_feature_columns(df: DataFrame, exclude=("label", "timestamp")) -> li
             if isinstance(f.dataType, _NUMERIC) and f.name not in exclude]
 
 
-def _finite_or_zero(c: str, dt: T.DataType):
-    col = F.col(f"`{c}`")
+def missing_sql(c: str, dt: T.DataType) -> str:
+    """SQL text: true when a value is null, NaN or infinite (the last two for floats)."""
     if isinstance(dt, (T.DoubleType, T.FloatType)):
-        bad = col.isNull() | F.isnan(col) | col.isin(float("inf"), float("-inf"))
-    else:
-        bad = col.isNull()
-    return F.when(bad, F.lit(0).cast(dt)).otherwise(col)
+        return f"(`{c}` IS NULL OR isnan(`{c}`) OR `{c}` IN (double('inf'), double('-inf')))"
+    return f"(`{c}` IS NULL)"
+
+
+def filled_sql(c: str, dt: T.DataType) -> str:
+    """SQL text: the value, or 0 when it is null, NaN or infinite."""
+    return f"CASE WHEN {missing_sql(c, dt)} THEN CAST(0 AS {dt.simpleString()}) ELSE `{c}` END"
 
 
 def numeric_features(flows: DataFrame, exclude=("label", "timestamp")) -> DataFrame:
-    """The basic model's feature table: numeric columns, missing and infinite set to 0."""
+    """The basic model's feature table: numeric columns, missing and infinite set to 0.
+
+    The fill is one SQL projection (compiled with the scan), not a Python UDF.
+    """
     types = {f.name: f.dataType for f in flows.schema.fields}
     cols = numeric_feature_columns(flows, exclude)
-    return flows.select(*[_finite_or_zero(c, types[c]).alias(c) for c in cols])
+    return flows.selectExpr(*[f"{filled_sql(c, types[c])} AS `{c}`" for c in cols])
 
 
 def numeric_feature_summary(flows: DataFrame, exclude=("label", "timestamp")) -> DataFrame:
     """Per feature: position, rows, values set to 0 by the fill rule and the filled sum."""
     types = {f.name: f.dataType for f in flows.schema.fields}
     cols = numeric_feature_columns(flows, exclude)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = [F.expr("count(1) AS __rows")]
     for i, c in enumerate(cols):
-        col = F.col(f"`{c}`")
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            bad = col.isNull() | F.isnan(col) | col.isin(float("inf"), float("-inf"))
-        else:
-            bad = col.isNull()
-        aggs.append(F.count_if(bad).alias(f"z_{i}"))
-        aggs.append(F.sum(_finite_or_zero(c, types[c]).cast("double")).alias(f"s_{i}"))
+        aggs.append(F.expr(f"count_if({missing_sql(c, types[c])}) AS z_{i}"))
+        aggs.append(F.expr(f"sum(CAST({filled_sql(c, types[c])} AS DOUBLE)) AS s_{i}"))
     wide = flows.agg(*aggs)
     stack = ", ".join(f"'{c}', {i + 1}, z_{i}, s_{i}" for i, c in enumerate(cols))
     return wide.selectExpr(

@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from flowsight.functions.labels import MALICIOUS, NEGATIVE, normalized_label
-from flowsight.operators.cleaning import select_features
+from flowsight.operators.cleaning import filled_sql, select_features
 
 
 def fit_scale_factors(features: DataFrame) -> DataFrame:
     """Per feature column: population deviation and factor (1/deviation, 1 when 0)."""
     cols = features.columns
-    wide = features.agg(*[F.stddev_pop(F.col(f"`{c}`").cast("double")).alias(f"d_{i}")
-                          for i, c in enumerate(cols)])
+    wide = features.agg(*[F.expr(f"stddev_pop(CAST(`{c}` AS DOUBLE)) AS d_{i}") for i, c in enumerate(cols)])
     stack = ", ".join(f"'{c}', d_{i}" for i, c in enumerate(cols))
     long = wide.selectExpr(f"stack({len(cols)}, {stack}) AS (feature, deviation)")
     dev = F.coalesce(F.col("deviation"), F.lit(0.0))
@@ -40,20 +39,16 @@ def assemble(flows: DataFrame, factors: dict[str, float], numeric: list[str], ca
     Categorical values enter unencoded, null as 0.  ``label`` is normalised.
     """
     types = {f.name: f.dataType for f in flows.schema.fields}
-    scaled = [_filled(c, types[c]).cast("double") * F.lit(factors.get(c, 1.0)) for c in numeric]
-    raw = [F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)) for c in categorical]
-    return flows.select(F.array(*scaled, *raw).alias("features"),
+    scaled = [f"CAST({filled_sql(c, types[c])} AS DOUBLE) * {factors.get(c, 1.0)!r}D" for c in numeric]
+    raw = [f"coalesce(CAST(`{c}` AS DOUBLE), 0D)" for c in categorical]
+    return flows.select(F.expr(f"array({', '.join(scaled + raw)})").alias("features"),
                         normalized_label(label, negative, positive).alias("label"),
                         *[F.col(f"`{k}`") for k in keep])
 
 
 def _filled(c: str, dt: T.DataType):
-    col = F.col(f"`{c}`")
-    if isinstance(dt, (T.DoubleType, T.FloatType)):
-        bad = col.isNull() | F.isnan(col) | col.isin(float("inf"), float("-inf"))
-    else:
-        bad = col.isNull()
-    return F.when(bad, F.lit(0).cast(dt)).otherwise(col)
+    """Column of the value, or 0 when it is null, NaN or infinite."""
+    return F.expr(filled_sql(c, dt))
 
 
 def feature_names(flows: DataFrame, categorical=("protocol",), id_columns=()) -> tuple[list[str], list[str]]:

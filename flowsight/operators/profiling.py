@@ -66,16 +66,16 @@ def missing_value_profile(flows: DataFrame) -> DataFrame:
     """Null, NaN, infinite and blank counts for every column, in one pass."""
     aggs, rows = [], []
     for i, field in enumerate(flows.schema.fields):
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"nul_{i}"))
+        c = f"`{field.name}`"
+        aggs.append(F.expr(f"count_if({c} IS NULL) AS nul_{i}"))
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"nan_{i}"))
-            aggs.append(F.count_if(c.isin(float("inf"), float("-inf"))).alias(f"inf_{i}"))
+            aggs.append(F.expr(f"count_if(isnan({c})) AS nan_{i}"))
+            aggs.append(F.expr(f"count_if({c} IN (double('inf'), double('-inf'))) AS inf_{i}"))
             nan, inf = f"nan_{i}", f"inf_{i}"
         else:
             nan = inf = "0L"
         if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(c.rlike(r"^[ \t\r\n\x0B\f]*$")).alias(f"emp_{i}"))
+            aggs.append(F.expr(f"count_if(trim(BOTH ' \\t\\r\\n\\u000C\\u000B' FROM {c}) = '') AS emp_{i}"))
             emp = f"emp_{i}"
         else:
             emp = "0L"
