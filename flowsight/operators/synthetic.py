@@ -120,13 +120,19 @@ def _day_count(seed: int, day: Column, n: int) -> Column:
 
 def generate_flows(spark: SparkSession, start: dt.date, end: dt.date, rows_per_day: int,
                    spike_days=(), attack_share: float = 0.1, seed: int = 42,
-                   source_file: str = "generated_flows.csv") -> DataFrame:
-    """A labelled flow table with the flow schema for the inclusive range [start, end]."""
+                   source_file: str = "generated_flows.csv", rows_per_task: int = 2_000_000) -> DataFrame:
+    """A labelled flow table with the flow schema for the inclusive range [start, end].
+
+    The slot range is split into tasks of about ``rows_per_task`` slots, so the
+    number of generating tasks grows with the table.
+    """
     n_days = (end - start).days + 1
     if n_days <= 0 or rows_per_day <= 0:
         return spark.createDataFrame([], FLOW_SCHEMA)
     max_per_day = rows_per_day + int(rows_per_day * 0.2)
-    slots = spark.range(n_days * max_per_day)
+    total = n_days * max_per_day
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // rows_per_task))
+    slots = spark.range(0, total, 1, tasks)
     day_no = (F.col("id") / F.lit(max_per_day)).cast("long")
     slot = F.pmod(F.col("id"), F.lit(max_per_day))
     base = (slots.select(day_no.alias("__day"), slot.alias("__slot"))
