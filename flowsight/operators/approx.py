@@ -1,7 +1,11 @@
 """Approximate statistics in one bounded-memory pass.
 
-* distinct sources per destination: HyperLogLog++ sketches
-  (``approx_count_distinct``) merged per key; relative error 1% by default;
+* distinct sources per destination: DataSketches HLL sketches
+  (``hll_sketch_agg``) merged per key.  A sketch counts exactly while a key
+  has few distinct values (its list and set modes) and switches to HLL
+  registers beyond that, with a relative standard error of about
+  1.04 / sqrt(2^lg_k) (0.07% at lg_k = 21), so the relative error stays small
+  for small and large hosts alike, and a sketch never exceeds 2^lg_k bytes;
 * duration quantiles per class: Greenwald-Khanna summaries
   (``percentile_approx``), rank error at most n / accuracy;
 * most frequent destination ports: the port domain has at most 65,536
@@ -17,11 +21,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from flowsight.functions.labels import ATTACK, NEGATIVE, normalized_label
 
 
-def distinct_sources(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per destination: exact flow count and an estimate of distinct sources."""
+def distinct_sources(flows: DataFrame, lg_k: int = 21) -> DataFrame:
+    """Per destination: exact flow count and an estimate of distinct non-null sources."""
     return flows.groupBy("dst_ip").agg(
         F.count(F.lit(1)).alias("n_flows"),
-        F.approx_count_distinct("src_ip", rsd).cast("bigint").alias("n_sources_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("src_ip", lg_k)).cast("bigint").alias("n_sources_est"))
 
 
 def duration_quantiles(flows: DataFrame, label: str = "label", accuracy: int = 10_000,
