@@ -27,6 +27,8 @@ every column plus the copy number among identical rows (see
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE, normalized_label
@@ -204,21 +206,26 @@ def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "labe
     """
     if rows is not None and rows <= 0:
         raise ValueError("rows must be positive or None")
-    total = flows.count() if rows is not None else 0
-    labelled = flows.withColumn(label, normalized_label(label, negative, positive)) \
-        .where(F.col(ts).isNotNull())
-    counts = _label_counts(labelled, label).checkpoint()
+    spark = flows.sparkSession
+    labelled = flows.withColumn(label, normalized_label(label, negative, positive))
+    # One aggregation gives both the table's row count and the per-class
+    # counts of rows with a time; quotas follow on the driver from a few numbers.
+    counts = (labelled.groupBy(label, F.col(ts).isNotNull().alias("__timed"))
+              .agg(F.count(F.lit(1)).alias("n")).collect())
+    total = sum(r["n"] for r in counts)
+    per_class = {}
+    for r in counts:
+        if r["__timed"]:
+            per_class[r[label]] = per_class.get(r[label], 0) + r["n"]
     if rows is None:
-        quotas = counts.select(label, F.col("n").alias("quota"))
+        quota = dict(per_class)
     else:
         frac = fraction(rows, total)
-        first = counts.select(label, F.bround(F.col("n") * F.lit(frac), 0).cast("long").alias("m")).checkpoint()
-        kept = first.agg(F.sum("m")).first()[0] or 0
-        if kept > rows:
-            quota = F.least(F.col("m"), F.ceil(F.lit(rows) * F.col("m") / F.lit(kept)))
-        else:
-            quota = F.col("m")
-        quotas = first.select(label, quota.cast("long").alias("quota"))
+        first = {c: int(round(frac * n)) for c, n in per_class.items()}  # half to even, as bround
+        kept = sum(first.values())
+        quota = ({c: min(m, math.ceil(rows * m / kept)) for c, m in first.items()} if kept > rows else first)
+    quotas = spark.createDataFrame(sorted(quota.items()), f"`{label}` string, quota long")
+    labelled = labelled.where(F.col(ts).isNotNull())
     sample = _finish(take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed), keep_row_id)
     return sample, quotas.select(F.col(label).alias("label"), F.col("quota").alias("rows_taken"))
 
