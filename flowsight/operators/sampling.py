@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE, normalized_label
 from flowsight.functions.sqltext import normalized as normalized_sql
+from flowsight.session import reliable
 
 _BITS = 16
 _MASK63 = 0x7FFFFFFFFFFFFFFF
@@ -92,7 +93,7 @@ def priority_histogram(df: DataFrame, group_cols: list[str], salt: str, seed: in
     """
     d = with_priority(df, salt, seed).withColumn("__g", _group_key(group_cols)) \
         .withColumn("__b", F.shiftright(PRIO, 63 - _BITS))
-    hist = d.groupBy(*group_cols, "__g", "__b").agg(F.count(F.lit(1)).alias("__c")).checkpoint()
+    hist = reliable(d.groupBy(*group_cols, "__g", "__b").agg(F.count(F.lit(1)).alias("__c")))
     return d, hist
 
 
@@ -128,12 +129,11 @@ def mark_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str,
               .where(F.col("__rn") == F.col("__need"))
               .select("__g", F.col(PRIO).alias("__pcut"), F.col(ROW_ID).alias("__rcut")))
     # Groups with a zero quota take nothing; groups whose quota covers them take all.
-    cut = (q.join(inside, "__g", "left").select(
+    cut = reliable(q.join(inside, "__g", "left").select(
         "__g",
         F.when(F.col("__q") <= 0, F.lit(-1)).when(F.col("__pcut").isNull(), F.lit(_MASK63))
         .otherwise(F.col("__pcut")).alias("__pcut"),
-        F.when(F.col("__pcut").isNull(), F.lit(_MASK63)).otherwise(F.col("__rcut")).alias("__rcut"))
-        .checkpoint())
+        F.when(F.col("__pcut").isNull(), F.lit(_MASK63)).otherwise(F.col("__rcut")).alias("__rcut")))
     marked = d.join(F.broadcast(cut), "__g", "left")
     taken = (F.col(PRIO) < F.col("__pcut")) | ((F.col(PRIO) == F.col("__pcut")) & (F.col(ROW_ID) <= F.col("__rcut")))
     return marked.withColumn(flag, F.coalesce(taken, F.lit(False))) \
@@ -166,7 +166,7 @@ def stratified_fraction(flows: DataFrame, rows: int, label: str = "label", negat
     Returns (sampled rows with the label normalised, per-class counts).
     """
     labelled = flows.withColumn(label, normalized_label(label, negative, positive))
-    counts = _label_counts(labelled, label).checkpoint()
+    counts = reliable(_label_counts(labelled, label))
     total = counts.agg(F.sum("n")).first()[0] or 0
     frac = fraction(rows, total)
     quotas = counts.select(label, F.bround(F.col("n") * F.lit(frac), 0).cast("long").alias("quota"))
@@ -181,7 +181,7 @@ def stratified_cap(flows: DataFrame, rows: int, label: str = "label", ts: str =
     """Cap a labelled set to about ``rows``: min(n_c, ceil(rows x n_c / N)) per class."""
     labelled = flows.withColumn(label, normalized_label(label, negative, positive))
     labelled = labelled.where(F.col(ts).isNotNull())
-    counts = _label_counts(labelled, label).checkpoint()
+    counts = reliable(_label_counts(labelled, label))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total <= rows:
         quota = F.col("n")
@@ -238,7 +238,7 @@ def sample_per_class(flows: DataFrame, per_group: int = 150_000, label: str = "l
     query would; rows keep their columns and gain ``is_benign``.
     """
     grouped = flows.withColumn("is_benign", F.upper(F.col(label)).isin("BENIGN", "NORMAL", "BENIGNO"))
-    counts = grouped.groupBy("is_benign").agg(F.count(F.lit(1)).alias("rows_in")).checkpoint()
+    counts = reliable(grouped.groupBy("is_benign").agg(F.count(F.lit(1)).alias("rows_in")))
     quotas = counts.select("is_benign", F.least(F.col("rows_in"), F.lit(per_group)).alias("quota"))
     sample = _finish(take_by_quota(grouped, ["is_benign"], quotas, SALT_PER_CLASS, seed), keep_row_id)
     summary = counts.withColumn("rows_taken", F.least(F.col("rows_in"), F.lit(per_group)))
@@ -278,7 +278,7 @@ def stratified_split(flows: DataFrame, test_share: float = 0.2, label: str = "la
                      keep_row_id: bool = False) -> DataFrame:
     """Every row once with its normalised label and ``split``, class shares kept."""
     labelled = flows.withColumn(label, normalized_label(label, negative, positive))
-    counts = _label_counts(labelled, label).checkpoint()
+    counts = reliable(_label_counts(labelled, label))
     quotas = stratified_quotas(counts, label, test_share)
     marked = mark_by_quota(labelled, [label], quotas, SALT_STRATIFIED_SPLIT, "__test", seed)
     return _finish(marked.withColumn("split", F.when(F.col("__test"), "test").otherwise("train"))

@@ -16,7 +16,7 @@ from flowsight.operators import (approx, cleaning, evaluation, forecast, ingest,
                                  rebalance, sampling, synthetic, timeseries)
 from flowsight.operators import features as feats
 from flowsight.plans import pipelines, training
-from flowsight.session import scratch_path
+from flowsight.session import reliable, scratch_path
 from flowsight.sources import landing, sinks
 from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows, read_table,
                                       table_path)
@@ -258,7 +258,7 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=200_000, positive=MALICIOUS,
                                       keep_row_id=True)
-    sample = sample.checkpoint()
+    sample = reliable(sample)
     export = sampling.audit_sample(sample, rows=50_000)
     path = scratch_path(spark, "audit-sample")
     sinks.write_csv(export, path)
@@ -310,7 +310,7 @@ def train_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_models_job(spark: SparkSession, folder: str) -> DataFrame:
     prepared, fitted = training.train_models(spark, read_flows(spark, folder, row_id=True), training.FULL)
-    scored = training.scored_by_model(prepared, fitted).checkpoint()
+    scored = reliable(training.scored_by_model(prepared, fitted))
     comparison = evaluation.model_comparison(scored, positive=MALICIOUS)
     n_train, n_test = prepared.train.count(), prepared.test.count()
     return comparison.select("model", F.lit(n_train).alias("train_rows"), F.lit(n_test).alias("test_rows"),
@@ -335,7 +335,7 @@ def save_model_job(spark: SparkSession, folder: str) -> DataFrame:
     prepared, model = _basic_forest(spark, folder)
     path = models.save(model, scratch_path(spark, "forest-model"))
     reloaded = models.load(path)
-    test = prepared.test.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    test = reliable(prepared.test.withColumn("__row", F.monotonically_increasing_id()))
     a = models.score(model, test, ATTACK, NEGATIVE, keep=("__row",))
     b = models.score(reloaded, test, ATTACK, NEGATIVE, keep=("__row",)) \
         .withColumnRenamed("predicted", "p2").withColumnRenamed("score", "s2")
@@ -354,7 +354,7 @@ def top_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     prepared, model = _basic_forest(spark, folder)
-    scored = training.held_out_scores(model, prepared).withColumn("model", F.lit("random_forest")).checkpoint()
+    scored = reliable(training.held_out_scores(model, prepared).withColumn("model", F.lit("random_forest")))
     report = evaluation.classification_report(scored)
     auc = evaluation.roc_auc(scored, positive=ATTACK)
     cm = evaluation.confusion_matrix(scored).groupBy("model").agg(

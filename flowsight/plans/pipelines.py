@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flowsight.functions.labels import ATTACK, MALICIOUS
 from flowsight.operators import evaluation, forecast, models, profiling, sampling, timeseries
 from flowsight.plans import training
+from flowsight.session import reliable
 from flowsight.sources import sinks
 
 
@@ -37,7 +38,7 @@ def basic_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     produced = []
     sample, _ = sampling.read_sampled(flows, rows=training.BASIC.rows, positive=ATTACK, keep_row_id=True)
-    sample = sample.checkpoint()
+    sample = reliable(sample)
     profiles = {
         "class_balance": profiling.class_balance(sample, positive=ATTACK),
         "top_ports": profiling.top_ports(sample),
@@ -45,21 +46,21 @@ def basic_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
         "attacks_hourly": timeseries.attacks_over_time(sample),
     }
     for name, df in profiles.items():
-        df = df.checkpoint()
+        df = reliable(df)
         sinks.write_csv(df, f"{out}/{name}")
         produced.append(("profile", name, df.count(), f"{out}/{name}"))
     prepared = training.prepare(sample, training.BASIC, sampled=True)
     model = models.fit(training.forest_for(training.BASIC), prepared.train, prepared.positive)
     models.save(model, f"{out}/model")
     produced.append(("train", "random_forest", prepared.train.count(), f"{out}/model"))
-    scored = training.held_out_scores(model, prepared).withColumn("model", F.lit("random_forest")).checkpoint()
+    scored = reliable(training.held_out_scores(model, prepared).withColumn("model", F.lit("random_forest")))
     report = evaluation.classification_report(scored)
     sinks.write_csv(report, f"{out}/report")
     produced.append(("evaluate", "report", report.count(), f"{out}/report"))
     hourly = spark.read.option("header", True).schema("bucket timestamp_ntz, attacks long") \
         .csv(f"{out}/attacks_hourly")
-    fc = forecast.whole_table_sarima(hourly, order=(1, 1, 1), seasonal=(0, 1, 1, 24), steps=48,
-                                     z=forecast.Z95).checkpoint()
+    fc = reliable(forecast.whole_table_sarima(hourly, order=(1, 1, 1), seasonal=(0, 1, 1, 24), steps=48,
+                                              z=forecast.Z95))
     sinks.write_csv(fc, f"{out}/forecast")
     produced.append(("forecast", "forecast", fc.count(), f"{out}/forecast"))
     stored = sample.drop(sampling.ROW_ID)
@@ -73,22 +74,22 @@ def full_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     produced = []
     sample, _ = sampling.read_sampled(flows, rows=training.FULL.rows, positive=MALICIOUS, keep_row_id=True)
-    sample = sample.checkpoint()
+    sample = reliable(sample)
     for name, df in {
         "class_balance": profiling.class_balance(sample, positive=MALICIOUS),
         "top_ports": profiling.top_ports(sample),
         "top_protocols": profiling.top_protocols(sample),
         "attacks_hourly": timeseries.attacks_over_time(sample),
     }.items():
-        df = df.checkpoint()
+        df = reliable(df)
         sinks.write_csv(df, f"{out}/{name}")
         produced.append(("profile", name, df.count(), f"{out}/{name}"))
     prepared, fitted = training.train_models(spark, sample, training.FULL, sampled=True)
-    scored = training.scored_by_model(prepared, fitted).checkpoint()
-    records = evaluation.metrics_records(scored, positive=MALICIOUS).checkpoint()
+    scored = reliable(training.scored_by_model(prepared, fitted))
+    records = reliable(evaluation.metrics_records(scored, positive=MALICIOUS))
     evaluation.write_metrics_json(records, f"{out}/metrics_json")
     produced.append(("evaluate", "metrics_json", records.count(), f"{out}/metrics_json"))
-    comparison = evaluation.model_comparison(scored, positive=MALICIOUS).checkpoint()
+    comparison = reliable(evaluation.model_comparison(scored, positive=MALICIOUS))
     sinks.write_csv(comparison, f"{out}/comparison")
     produced.append(("evaluate", "comparison", comparison.count(), f"{out}/comparison"))
     best = evaluation.best_model(comparison).first()
@@ -100,8 +101,8 @@ def full_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
         produced.append(("explain", "importances", top.count(), f"{out}/importances"))
     hourly = spark.read.option("header", True).schema("bucket timestamp_ntz, attacks long") \
         .csv(f"{out}/attacks_hourly")
-    fc = forecast.whole_table_sarima(hourly, order=(1, 0, 1), seasonal=(1, 0, 1, 24), steps=168,
-                                     z=forecast.Z80).checkpoint()
+    fc = reliable(forecast.whole_table_sarima(hourly, order=(1, 0, 1), seasonal=(1, 0, 1, 24), steps=168,
+                                              z=forecast.Z80))
     sinks.write_csv(fc, f"{out}/forecast")
     produced.append(("forecast", "forecast", fc.count(), f"{out}/forecast"))
     audit = sampling.audit_sample(sample, rows=50_000)

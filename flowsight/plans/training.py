@@ -24,6 +24,7 @@ from flowsight.operators import features as feats
 from flowsight.operators import models, sampling
 from flowsight.operators.cleaning import numeric_feature_columns
 from flowsight.operators.rebalance import smote
+from flowsight.session import reliable
 
 
 @dataclass(frozen=True)
@@ -62,13 +63,13 @@ def prepare(flows: DataFrame, preset: Preset, seed: int = 42, sampled: bool = Fa
     else:
         sample, _ = sampling.read_sampled(flows, rows=preset.rows, positive=preset.positive, seed=seed,
                                           keep_row_id=True)
-        sample = sample.checkpoint()
+        sample = reliable(sample)
     if preset.stratified:
         split = sampling.stratified_split(sample, preset.test_share, positive=preset.positive, seed=seed,
                                           keep_row_id=True)
     else:
         split = sampling.random_split(sample, preset.test_share, seed=seed, keep_row_id=True)
-    split = split.checkpoint()
+    split = reliable(split)
     if preset.categorical:
         numeric, categorical = feats.feature_names(split, categorical=preset.categorical,
                                                    id_columns=(sampling.ROW_ID,))
@@ -88,7 +89,7 @@ def prepare(flows: DataFrame, preset: Preset, seed: int = 42, sampled: bool = Fa
         train = smote(train, seed=seed).drop("synthetic")
     else:
         train = train.drop(sampling.ROW_ID)
-    train = train.checkpoint()
+    train = reliable(train)
     return Prepared(train, test, numeric + categorical, preset.positive)
 
 

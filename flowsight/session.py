@@ -50,6 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def reliable(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (set first if unset).
+
+    A reliable checkpoint writes the data out and cuts its lineage, so later
+    steps neither recompute it nor lose it with an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/flowsight/{name}-{uuid.uuid4().hex}"

@@ -33,6 +33,7 @@ from flowsight.functions.labels import ATTACK, NEGATIVE, attack_flag, normalized
 from flowsight.operators import ingest
 from flowsight.schema import declared_schema
 from flowsight.sources import landing
+from flowsight.session import reliable
 
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -87,16 +88,16 @@ class LandingBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrivals = landing.eligible_arrivals(batch).select(*ARRIVAL_SCHEMA.fieldNames()).checkpoint()
+        arrivals = reliable(landing.eligible_arrivals(batch).select(*ARRIVAL_SCHEMA.fieldNames()))
         # A batch holds a bounded number of arrivals; reading only their lines
         # lets the file ids push down to the lines scan.
         ids = [r["file_id"] for r in arrivals.select("file_id").collect()]
         lines = self.lines.where(F.col("file_id").isin(ids))
         schema, converted, status = ingest.prepare(arrivals, lines, self.target, self.schema, self.catalog)
-        status = status.checkpoint()
+        status = reliable(status)
         accepted = converted.join(status.where(F.col("status") == "loaded").select("file_id"),
                                   "file_id", "left_semi")
-        accepted = accepted.select("file_id", "line_no", *schema.fieldNames()).checkpoint()
+        accepted = reliable(accepted.select("file_id", "line_no", *schema.fieldNames()))
         # Event-time watermark seen by each arrival of this batch.
         maxima = accepted.groupBy("file_id").agg(F.max("timestamp").alias("max_ts"))
         ordered = status.join(maxima, "file_id", "left")
