@@ -170,6 +170,18 @@ def scan_sources(flows: DataFrame, min_ports: int = 5, every: str = "1 hour",
             .where(F.col("n_ports") >= min_ports))
 
 
+def weekly_attack_pattern(flows: DataFrame, ts: str = "timestamp", label: str = "label") -> DataFrame:
+    """Flows, attacks and attack share per (ISO weekday 1-7, hour of day 0-23).
+
+    Shows when attacks concentrate (nights, weekends).  Rows without time are
+    left out; at most 168 groups, each pre-aggregated in every task.
+    """
+    timed = flows.where(F.col(ts).isNotNull())
+    return (timed.groupBy((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_flows"), F.sum(attack_flag(label)).cast("bigint").alias("n_attacks"))
+            .withColumn("attack_share", F.col("n_attacks") / F.col("n_flows")))
+
+
 def top_values(flows: DataFrame, candidates, k: int = 15, keep_null: bool = False) -> DataFrame:
     """The ``k`` most frequent values of each candidate column present.
 
@@ -292,6 +304,13 @@ FROM network_flows WHERE src_ip IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT dst_port) >= 5
 """
 
+WEEKLY_ATTACK_PATTERN_SQL = f"""
+SELECT CAST(isodow("timestamp") AS INTEGER) AS weekday, CAST(hour("timestamp") AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS n_flows, CAST(sum({IS_ATTACK}) AS BIGINT) AS n_attacks,
+       sum({IS_ATTACK}) / count(*) AS attack_share
+FROM network_flows WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""
+
 TOP_PORTS_SQL = """
 WITH v AS (
   SELECT 'dst_port' AS column_name, CAST(dst_port AS VARCHAR) AS value FROM network_flows

@@ -76,6 +76,10 @@ def port_scan_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.scan_sources(_flows(spark, folder), min_ports=5, every="1 hour")
 
 
+def weekly_attack_pattern_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.weekly_attack_pattern(_flows(spark, folder))
+
+
 def top_ports_job(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.top_ports(_flows(spark, folder), k=15)
 
