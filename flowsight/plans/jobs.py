@@ -2,8 +2,10 @@
 
 A folder holds one Parquet file per table (``network_flows``,
 ``landing_files``, ``landing_lines``, ``target_columns``,
-``holdout_scores``).  Each job reads what it needs and composes operators; it
-returns a lazy DataFrame, so nothing runs until the caller acts on it.
+``holdout_scores``).  Each job reads what it needs and composes operators.
+Jobs that only read return a lazy DataFrame that runs when the caller acts on
+it; jobs that write (ingest, stored samples, exports) or fit models do that
+work when called and return a DataFrame over its result.
 """
 
 from __future__ import annotations
