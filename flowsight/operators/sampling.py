@@ -195,7 +195,8 @@ def stratified_cap(flows: DataFrame, rows: int, label: str = "label", ts: str =
 
 def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "label",
                  ts: str = "timestamp", negative: str = NEGATIVE, positive: str = ATTACK,
-                 seed: int = 42, keep_row_id: bool = False) -> tuple[DataFrame, DataFrame]:
+                 seed: int = 42, keep_row_id: bool = False, reread=None,
+                 max_fetch_rows: int = 5_000_000) -> tuple[DataFrame, DataFrame]:
     """The cleaned working sample: normalise, drop rows without time, sample, cap.
 
     The fraction uses the whole table's row count; quotas are
@@ -203,6 +204,13 @@ def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "labe
     ``rows`` remain, min(m_c, ceil(rows x m_c / M)).  Both steps take the
     smallest priorities, so they combine into one draw.  ``rows=None`` keeps
     every row with a time.
+
+    With ``reread`` (a function from file paths to the flow rows of those
+    files, with ``__rid``; see ``read_flow_files``), the draw runs on narrow
+    columns only and the chosen rows are then fetched from the files that hold
+    them: the sample never needs a full-width scan of the whole table.  The
+    chosen ids are at most the sum of the quotas (at most ``rows`` plus one
+    per class), checked against ``max_fetch_rows`` before they are broadcast.
     """
     if rows is not None and rows <= 0:
         raise ValueError("rows must be positive or None")
@@ -226,8 +234,33 @@ def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "labe
         quota = ({c: min(m, math.ceil(rows * m / kept)) for c, m in first.items()} if kept > rows else first)
     quotas = spark.createDataFrame(sorted(quota.items()), f"`{label}` string, quota long")
     labelled = labelled.where(F.col(ts).isNotNull())
+    summary = quotas.select(F.col(label).alias("label"), F.col("quota").alias("rows_taken"))
+    wanted = sum(quota.values())
+    if reread is not None and ROW_ID in flows.columns and wanted <= max_fetch_rows:
+        fetched = _fetch_sample(labelled, quotas, label, ts, negative, positive, seed, reread, wanted)
+        if fetched is not None:
+            return _finish(fetched, keep_row_id), summary
     sample = _finish(take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed), keep_row_id)
-    return sample, quotas.select(F.col(label).alias("label"), F.col("quota").alias("rows_taken"))
+    return sample, summary
+
+
+def _fetch_sample(labelled, quotas, label, ts, negative, positive, seed, reread, wanted):
+    """Draw on narrow columns, then read only the files holding the chosen rows.
+
+    Returns None (so the caller takes the one-pass route) if the fetched rows
+    do not match the chosen ids exactly.
+    """
+    narrow = labelled.select(ROW_ID, label, F.col("_metadata.file_path").alias("__file"))
+    chosen = reliable(take_by_quota(narrow, [label], quotas, SALT_FRACTION, seed).select(ROW_ID, "__file"))
+    paths = [r["__file"] for r in chosen.select("__file").distinct().collect()]
+    if not paths:
+        return None
+    full = reread(paths)
+    fetched = (full.join(F.broadcast(chosen.select(ROW_ID)), ROW_ID, "left_semi")
+               .withColumn(label, normalized_label(label, negative, positive))
+               .where(F.col(ts).isNotNull()))
+    fetched = reliable(fetched)
+    return fetched if fetched.count() == wanted else None
 
 
 def sample_per_class(flows: DataFrame, per_group: int = 150_000, label: str = "label",

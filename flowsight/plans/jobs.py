@@ -20,14 +20,24 @@ from flowsight.operators import features as feats
 from flowsight.plans import pipelines, training
 from flowsight.session import reliable, scratch_path
 from flowsight.sources import landing, sinks
-from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows, read_table,
-                                      table_path)
+from flowsight.sources.tables import (flow_table_profile, read_flow_files, read_flow_table, read_flows,
+                                      read_table, table_path)
 
 
 def _flows(spark: SparkSession, folder: str) -> DataFrame:
     return read_flows(spark, folder)
 
 
+def _keyed(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow table with its stable row id (for exact sampling)."""
+    return read_flows(spark, folder, row_id=True)
+
+
+def _reread(spark: SparkSession):
+    """Fetch flow rows from chosen files, for samples drawn on narrow columns."""
+    return lambda paths: read_flow_files(spark, paths)
+
+
 # Profiling ---------------------------------------------------------------
 
 def row_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +243,8 @@ def stratified_cap_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_sampled_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=50_000, positive=ATTACK)
+    sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=50_000, positive=ATTACK,
+                                      reread=_reread(spark))
     return sampling.taken_counts(sample)
 
 
@@ -262,8 +273,8 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=200_000, positive=MALICIOUS,
-                                      keep_row_id=True)
+    sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=200_000, positive=MALICIOUS,
+                                      keep_row_id=True, reread=_reread(spark))
     sample = reliable(sample)
     export = sampling.audit_sample(sample, rows=50_000)
     path = scratch_path(spark, "audit-sample")
@@ -276,7 +287,8 @@ def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_sample_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(read_flows(spark, folder, row_id=True), rows=50_000, positive=ATTACK)
+    sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=50_000, positive=ATTACK,
+                                      reread=_reread(spark))
     path = scratch_path(spark, "sample-table")
     sinks.overwrite_table(sample, path)
     return spark.read.parquet(path).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
@@ -307,15 +319,15 @@ def smote_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_random_forest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return training.train_random_forest(spark, read_flows(spark, folder, row_id=True), training.BASIC)
+    return training.train_random_forest(spark, _keyed(spark, folder), training.BASIC, reread=_reread(spark))
 
 
 def train_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
-    return training.train_logistic(spark, read_flows(spark, folder, row_id=True), training.FULL)
+    return training.train_logistic(spark, _keyed(spark, folder), training.FULL, reread=_reread(spark))
 
 
 def train_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    prepared, fitted = training.train_models(spark, read_flows(spark, folder, row_id=True), training.FULL)
+    prepared, fitted = training.train_models(spark, _keyed(spark, folder), training.FULL, reread=_reread(spark))
     scored = reliable(training.scored_by_model(prepared, fitted))
     comparison = evaluation.model_comparison(scored, positive=MALICIOUS)
     n_train, n_test = prepared.train.count(), prepared.test.count()
@@ -324,7 +336,7 @@ def train_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _basic_forest(spark: SparkSession, folder: str):
-    prepared = training.prepare(read_flows(spark, folder, row_id=True), training.BASIC)
+    prepared = training.prepare(_keyed(spark, folder), training.BASIC, reread=_reread(spark))
     return prepared, models.fit(training.forest_for(training.BASIC), prepared.train, prepared.positive)
 
 
@@ -353,7 +365,7 @@ def save_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    prepared = training.prepare(read_flows(spark, folder, row_id=True), training.FULL)
+    prepared = training.prepare(_keyed(spark, folder), training.FULL, reread=_reread(spark))
     model = models.fit(training.forest_for(training.FULL), prepared.train, prepared.positive)
     return models.importances(spark, model, prepared.names, top=20)
 
@@ -439,8 +451,10 @@ def generate_flows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basic_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.basic_run(spark, read_flows(spark, folder, row_id=True), scratch_path(spark, "basic-run"))
+    return pipelines.basic_run(spark, _keyed(spark, folder), scratch_path(spark, "basic-run"),
+                               reread=_reread(spark))
 
 
 def full_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.full_run(spark, read_flows(spark, folder, row_id=True), scratch_path(spark, "full-run"))
+    return pipelines.full_run(spark, _keyed(spark, folder), scratch_path(spark, "full-run"),
+                              reread=_reread(spark))

@@ -13,6 +13,9 @@
   exports: metrics JSON, report, forecast, importances and a 50,000-row
   audit CSV.
 
+``reread`` (see ``sampling.read_sampled``) fetches the working sample from
+the files that hold it instead of scanning the table at full width.
+
 Both write their artifacts under ``out_dir`` and return one row per artifact
 (step, artifact, rows, path).  Series and forecasts are computed from the
 sample, as the profiling step charts it; pass ``rows=None`` in a preset for
@@ -34,10 +37,11 @@ def _artifact(spark, rows):
     return spark.createDataFrame(rows, "step string, artifact string, rows long, path string")
 
 
-def basic_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
+def basic_run(spark: SparkSession, flows: DataFrame, out_dir: str, reread=None) -> DataFrame:
     out = out_dir.rstrip("/")
     produced = []
-    sample, _ = sampling.read_sampled(flows, rows=training.BASIC.rows, positive=ATTACK, keep_row_id=True)
+    sample, _ = sampling.read_sampled(flows, rows=training.BASIC.rows, positive=ATTACK, keep_row_id=True,
+                                      reread=reread)
     sample = reliable(sample)
     profiles = {
         "class_balance": profiling.class_balance(sample, positive=ATTACK),
@@ -70,10 +74,11 @@ def basic_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
     return _artifact(spark, produced)
 
 
-def full_run(spark: SparkSession, flows: DataFrame, out_dir: str) -> DataFrame:
+def full_run(spark: SparkSession, flows: DataFrame, out_dir: str, reread=None) -> DataFrame:
     out = out_dir.rstrip("/")
     produced = []
-    sample, _ = sampling.read_sampled(flows, rows=training.FULL.rows, positive=MALICIOUS, keep_row_id=True)
+    sample, _ = sampling.read_sampled(flows, rows=training.FULL.rows, positive=MALICIOUS, keep_row_id=True,
+                                      reread=reread)
     sample = reliable(sample)
     for name, df in {
         "class_balance": profiling.class_balance(sample, positive=MALICIOUS),

@@ -53,16 +53,19 @@ class Prepared:
     positive: str
 
 
-def prepare(flows: DataFrame, preset: Preset, seed: int = 42, sampled: bool = False) -> Prepared:
+def prepare(flows: DataFrame, preset: Preset, seed: int = 42, sampled: bool = False,
+            reread=None) -> Prepared:
     """Sample, split and assemble features for a preset; SMOTE the training rows.
 
-    ``sampled`` says that ``flows`` already is the preset's working sample.
+    ``sampled`` says that ``flows`` already is the preset's working sample;
+    ``reread`` lets the sample be fetched from the files that hold it (see
+    ``sampling.read_sampled``).
     """
     if sampled:
         sample = flows
     else:
         sample, _ = sampling.read_sampled(flows, rows=preset.rows, positive=preset.positive, seed=seed,
-                                          keep_row_id=True)
+                                          keep_row_id=True, reread=reread)
         sample = reliable(sample)
     if preset.stratified:
         split = sampling.stratified_split(sample, preset.test_share, positive=preset.positive, seed=seed,
@@ -103,25 +106,27 @@ def held_out_scores(model, prepared: Prepared) -> DataFrame:
         .withColumnRenamed("label", "actual").select("actual", "predicted", "score")
 
 
-def train_random_forest(spark: SparkSession, flows: DataFrame, preset: Preset = BASIC) -> DataFrame:
-    prepared = prepare(flows, preset)
+def train_random_forest(spark: SparkSession, flows: DataFrame, preset: Preset = BASIC,
+                        reread=None) -> DataFrame:
+    prepared = prepare(flows, preset, reread=reread)
     model = models.fit(forest_for(preset), prepared.train, prepared.positive)
     return held_out_scores(model, prepared)
 
 
-def train_logistic(spark: SparkSession, flows: DataFrame, preset: Preset = FULL) -> DataFrame:
-    prepared = prepare(flows, preset)
+def train_logistic(spark: SparkSession, flows: DataFrame, preset: Preset = FULL, reread=None) -> DataFrame:
+    prepared = prepare(flows, preset, reread=reread)
     n = prepared.train.count()
     model = models.fit(models.logistic(n_rows=n, c=1.0, max_iter=200), prepared.train, prepared.positive)
     return held_out_scores(model, prepared)
 
 
-def train_models(spark: SparkSession, flows: DataFrame, preset: Preset = FULL, sampled: bool = False):
+def train_models(spark: SparkSession, flows: DataFrame, preset: Preset = FULL, sampled: bool = False,
+                 reread=None):
     """Fit the forest and the logistic regression on one prepared training set.
 
     Returns (prepared set, {name: model}).
     """
-    prepared = prepare(flows, preset, sampled=sampled)
+    prepared = prepare(flows, preset, sampled=sampled, reread=reread)
     n = prepared.train.count()
     fitted = {
         "random_forest": models.fit(forest_for(preset), prepared.train, prepared.positive),

@@ -38,6 +38,16 @@ def read_flows(spark: SparkSession, folder: str, name: str = "network_flows",
     return flows
 
 
+def read_flow_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read chosen files of a flow table (as named by ``_metadata.file_path``), with ``__rid``.
+
+    The row identity is computed exactly as ``read_flows(..., row_id=True)``
+    does, so rows found on narrow columns can be fetched from their files.
+    """
+    flows = conform(spark.read.parquet(*paths), FLOW_SCHEMA)
+    return flows.withColumn(ROW_ID, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
 def read_flow_table(spark: SparkSession, path: str, target_columns: DataFrame) -> DataFrame:
     """Scan a stored flow table with the types its catalog declares.
 

@@ -68,3 +68,12 @@ def test_stratified_quotas_use_largest_remainder(spark):
     counts = spark.createDataFrame([("A", 70), ("B", 31)], "label string, n long")
     q = {r["label"]: r["quota"] for r in sampling.stratified_quotas(counts, "label", 0.2).collect()}
     assert q == {"A": 15, "B": 6}
+
+
+def test_fetching_a_sample_from_its_files_gives_the_same_rows(spark, sf001):
+    from flowsight.sources.tables import read_flow_files, read_flows
+    flows = read_flows(spark, sf001, row_id=True)
+    fetched, _ = sampling.read_sampled(flows, rows=1000, keep_row_id=True,
+                                       reread=lambda paths: read_flow_files(spark, paths))
+    scanned, _ = sampling.read_sampled(flows, rows=1000, keep_row_id=True)
+    assert sorted(fetched.collect()) == sorted(scanned.collect())
