@@ -258,7 +258,8 @@ def _fetch_sample(labelled, quotas, label, ts, negative, positive, seed, reread,
     full = reread(paths)
     fetched = (full.join(F.broadcast(chosen.select(ROW_ID)), ROW_ID, "left_semi")
                .withColumn(label, normalized_label(label, negative, positive))
-               .where(F.col(ts).isNotNull()))
+               .where(F.col(ts).isNotNull())
+               .select(*labelled.columns))
     fetched = reliable(fetched)
     return fetched if fetched.count() == wanted else None
 
