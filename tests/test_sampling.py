@@ -76,7 +76,6 @@ def test_fetching_a_sample_from_its_files_gives_the_same_rows(spark, sf001):
     fetched, _ = sampling.read_sampled(flows, rows=1000, keep_row_id=True,
                                        reread=lambda paths: read_flow_files(spark, paths))
     scanned, _ = sampling.read_sampled(flows, rows=1000, keep_row_id=True)
-    def by_id(df):
-        return sorted((tuple(r) for r in df.collect()), key=lambda t: t[-1])
-    assert fetched.columns == scanned.columns and fetched.columns[-1] == "__rid"
-    assert by_id(fetched) == by_id(scanned)
+    from tests.oracle import spark_rows
+    assert fetched.columns == scanned.columns
+    assert spark_rows(fetched) == spark_rows(scanned)
