@@ -39,6 +39,22 @@ def null_timestamp_summary(flows: DataFrame, ts: str = "timestamp") -> DataFrame
         F.count_if(F.col(ts).isNotNull()).alias("rows_kept"))
 
 
+def drop_duplicate_columns(df: DataFrame) -> DataFrame:
+    """Keep the first column of each name (names compared exactly), in order.
+
+    Frames built from raw headers can carry a name twice; columns are renamed
+    by position first, so the repeats can be told apart and dropped.
+    """
+    names = df.columns
+    keep, seen = [], set()
+    for i, name in enumerate(names):
+        if name not in seen:
+            seen.add(name)
+            keep.append((i, name))
+    positional = df.toDF(*[f"__c{i}" for i in range(len(names))])
+    return positional.select(*[F.col(f"__c{i}").alias(name) for i, name in keep])
+
+
 def dedup_flows(flows: DataFrame) -> DataFrame:
     """One row per distinct row over every column (null = null, NaN = NaN)."""
     return flows.dropDuplicates()

@@ -85,3 +85,10 @@ def test_fingerprint_counts_distinct_rows_exactly(spark):
         df.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("d")), "source_file", "left").collect()}
     assert got == {"f": (7, 4), None: (1, 1)}
     assert want["f"] == (7, 4)
+
+
+def test_drop_duplicate_columns_keeps_the_first(spark):
+    from flowsight.operators.cleaning import drop_duplicate_columns
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int").toDF("a", "b", "a")
+    out = drop_duplicate_columns(df)
+    assert out.columns == ["a", "b"] and tuple(out.first()) == (1, 2)
