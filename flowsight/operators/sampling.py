@@ -14,15 +14,18 @@ sending a class to one task:
 2. a running sum over that histogram (at most 65,536 rows per class) finds,
    per class, the bucket where the quota is crossed and how many rows it
    still needs;
-3. rows below that bucket are taken outright; only rows inside it (about
-   1/65,536 of the class) are ranked by a window.
+3. only the rows inside that bucket (about 1/65,536 of the class, on narrow
+   columns) are ranked, which gives each class a cutoff (priority, row id);
+4. a final pass keeps the rows at or below their class's cutoff, a
+   comparison with a broadcast table of one row per class.
 
 Row identity (``__rid``): rows read from files are identified by a hash of
 file path and row index, which no repartitioning changes, and the identity
 travels with sampled rows into later splits.  Other frames use a hash of
 every column plus the copy number among identical rows (see
-``with_row_identity``).  Operators return their rows without ``__rid`` unless asked to keep it
-(``keep_row_id``), which a later split or rebalance of the sample uses.
+``with_row_identity``).  Operators return their rows without ``__rid``
+unless asked to keep it (``keep_row_id``), which a later split or rebalance
+of the sample uses.
 """
 
 from __future__ import annotations
