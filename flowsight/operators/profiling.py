@@ -1,9 +1,10 @@
 """Profiling aggregations over the flow table.
 
-Every operator here is a single hash aggregation (partial on the map side,
-final after one shuffle on the grouping key), so a hot key such as a
+Every operator here is built from hash aggregations (partial on the map
+side, final after one shuffle on the grouping key), so a hot key such as a
 destination that receives a tenth of all flows is pre-aggregated in every
-task before it is shuffled.  Distinct counts are planned by Spark as a
+task before it is shuffled.  Distinct-row counts shuffle a 128-bit row
+fingerprint, not the row.  Distinct counts are planned by Spark as a
 two-phase aggregation on (key, distinct column), which also bounds the
 state of a hot key by its number of distinct values.
 """
