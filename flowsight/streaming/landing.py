@@ -174,58 +174,3 @@ def class_counts(spark: SparkSession, state: str) -> DataFrame:
 def flow_rows(spark: SparkSession, state: str) -> DataFrame:
     """The flow table the stream has built (partitioned by arrival)."""
     return spark.read.parquet(_paths(state)["rows"])
-
-
-# Reference SQL: the stream's final results from the whole arrival history.
-
-def _stream_sql(tail: str) -> str:
-    from flowsight.functions.sqltext import IS_ATTACK, normalized
-    from flowsight.functions.timestamps import PARSE_TIMESTAMP_SQL_EXPR
-    from flowsight.operators.ingest import _ROWS_CTE
-    ts_expr = PARSE_TIMESTAMP_SQL_EXPR.replace("raw", "ts_raw")
-    return _ROWS_CTE + f"""
-, vals AS (
-  SELECT file_id, line_no,
-         max(CASE WHEN column_name = 'timestamp' THEN v END) AS ts_raw,
-         max(CASE WHEN column_name = 'label' THEN v END) AS label
-  FROM cells GROUP BY file_id, line_no
-), acc AS (
-  SELECT v.file_id, v.line_no, {ts_expr} AS ts, v.label
-  FROM vals v JOIN status s ON s.file_id = v.file_id AND s.status = 'loaded'
-), maxima AS (
-  SELECT s.file_id, s.arrived_at, max(a.ts) AS max_ts
-  FROM status s LEFT JOIN acc a USING (file_id) GROUP BY s.file_id, s.arrived_at
-), wm AS (
-  SELECT file_id, max(max_ts) OVER (ORDER BY arrived_at, file_id
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
-  FROM maxima
-), flagged AS (
-  SELECT a.*, wm.watermark,
-         coalesce(a.ts < wm.watermark - INTERVAL 48 HOUR, false) AS late
-  FROM acc a JOIN wm USING (file_id)
-)
-{tail.replace("{IS_ATTACK}", IS_ATTACK).replace("{NORMALIZED}", normalized("BENIGN", "ATTACK"))}
-"""
-
-
-STREAM_HOURLY_ATTACKS_SQL = _stream_sql("""
-SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS bucket, CAST(count(*) AS BIGINT) AS flows,
-       CAST(sum({IS_ATTACK}) AS BIGINT) AS attacks
-FROM flagged WHERE NOT late AND ts IS NOT NULL GROUP BY 1
-""")
-LATE_FLOW_QUARANTINE_SQL = _stream_sql("""
-SELECT file_id, CAST(line_no AS INTEGER) AS line_no, CAST(ts AS TIMESTAMP) AS ts,
-       CAST(watermark AS TIMESTAMP) AS watermark
-FROM flagged WHERE late
-""")
-STREAM_CLASS_BALANCE_SQL = _stream_sql("""
-SELECT {NORMALIZED} AS label, CAST(count(*) AS BIGINT) AS n FROM flagged GROUP BY 1
-""")
-
-
-def _status_sql() -> str:
-    from flowsight.operators.ingest import CSV_INGEST_RESUME_SQL
-    return CSV_INGEST_RESUME_SQL
-
-
-STREAM_INGEST_LANDING_SQL = _status_sql()
