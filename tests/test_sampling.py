@@ -79,3 +79,18 @@ def test_fetching_a_sample_from_its_files_gives_the_same_rows(spark, sf001):
     from tests.oracle import spark_rows
     assert fetched.columns == scanned.columns
     assert spark_rows(fetched) == spark_rows(scanned)
+
+
+def test_a_row_repeated_for_a_third_of_the_table_samples_exactly(spark):
+    # Made-up rows: one identical row makes up a third of the table.
+    rows = [("DDoS", 7, "same")] * 600 + [("DDoS", i, "x") for i in range(300)] + \
+           [("Benign", i, "y") for i in range(900)]
+    df = spark.createDataFrame(rows, "label string, v int, s string").withColumn(
+        "timestamp", F.lit("2026-03-02 00:00:00").cast("timestamp_ntz"))
+    a, _ = sampling.stratified_fraction(df.repartition(1), rows=900)
+    b, _ = sampling.stratified_fraction(df.repartition(11, "s"), rows=900)
+    counts = {r["label"]: r["count"] for r in a.groupBy("label").count().collect()}
+    assert counts == {"ATTACK": 450, "BENIGN": 450}
+    key = ["label", "v", "s"]
+    assert sorted(a.select(*key).collect()) == sorted(b.select(*key).collect())
+    assert a.where("s = 'same'").count() <= 600
