@@ -88,10 +88,12 @@ class LandingBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrivals = reliable(landing.eligible_arrivals(batch).select(*ARRIVAL_SCHEMA.fieldNames()))
-        # A batch holds a bounded number of arrivals; reading only their lines
-        # lets the file ids push down to the lines scan.
-        ids = [r["file_id"] for r in arrivals.select("file_id").collect()]
+        # A batch holds a bounded number of arrival records (at most the files per
+        # trigger), so they are collected once and reused as a local table;
+        # reading only their lines lets the file ids push down to the lines scan.
+        records = landing.eligible_arrivals(batch).select(*ARRIVAL_SCHEMA.fieldNames()).collect()
+        arrivals = spark.createDataFrame(records, ARRIVAL_SCHEMA)
+        ids = [r["file_id"] for r in records]
         lines = self.lines.where(F.col("file_id").isin(ids))
         schema, converted, status = ingest.prepare(arrivals, lines, self.target, self.schema, self.catalog)
         status = reliable(status)
