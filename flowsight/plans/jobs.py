@@ -371,14 +371,17 @@ def top_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out report of the basic forest with its AUC and, per actual class, predictions per class."""
     prepared, model = _basic_forest(spark, folder)
     scored = reliable(training.held_out_scores(model, prepared).withColumn("model", F.lit("random_forest")))
     report = evaluation.classification_report(scored)
     auc = evaluation.roc_auc(scored, positive=ATTACK)
-    cm = evaluation.confusion_matrix(scored).groupBy("model").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" -> ", "actual", "predicted"), "n")))
-        .alias("confusion"))
-    return report.join(auc, "model").join(cm, "model")
+    cm = evaluation.confusion_matrix(scored).groupBy("model", F.col("actual").alias("label")).agg(
+        F.sum(F.when(F.col("predicted") == ATTACK, F.col("n")).otherwise(0)).alias("predicted_attack"),
+        F.sum(F.when(F.col("predicted") == NEGATIVE, F.col("n")).otherwise(0)).alias("predicted_benign"))
+    return (report.join(auc, "model").join(cm, ["model", "label"], "left")
+            .select("model", "label", "precision", "recall", "f1", "support", "roc_auc",
+                    F.col("predicted_attack").cast("bigint"), F.col("predicted_benign").cast("bigint")))
 
 
 # Forecasting ---------------------------------------------------------------
