@@ -283,11 +283,13 @@ def sample_per_class(flows: DataFrame, per_group: int = 150_000, label: str = "l
 
 
 def random_split(flows: DataFrame, test_share: float = 0.3, seed: int = 42, keep_row_id: bool = False) -> DataFrame:
-    """Every row once with ``split`` 'test' or 'train'; exactly ceil(share x N) test rows."""
-    import math
-    n = flows.count()
-    quotas = flows.sparkSession.createDataFrame([(int(math.ceil(test_share * n)),)], "quota long")
-    marked = mark_by_quota(flows, [], quotas, SALT_SPLIT, "__test", seed)
+    """Every row once with ``split`` 'test' or 'train'; exactly ceil(share x N) test rows.
+
+    N comes from the priority histogram, so the split needs no separate count.
+    """
+    def quota(sizes: DataFrame) -> DataFrame:
+        return sizes.select(F.ceil(F.lit(test_share) * F.col("n")).cast("long").alias("quota"))
+    marked = mark_by_quota(flows, [], quota, SALT_SPLIT, "__test", seed)
     return _finish(marked.withColumn("split", F.when(F.col("__test"), "test").otherwise("train"))
                    .drop("__test"), keep_row_id)
 
@@ -313,10 +315,14 @@ def stratified_quotas(counts: DataFrame, label: str, test_share: float) -> DataF
 def stratified_split(flows: DataFrame, test_share: float = 0.2, label: str = "label",
                      negative: str = NEGATIVE, positive: str = MALICIOUS, seed: int = 42,
                      keep_row_id: bool = False) -> DataFrame:
-    """Every row once with its normalised label and ``split``, class shares kept."""
+    """Every row once with its normalised label and ``split``, class shares kept.
+
+    Class sizes come from the priority histogram, so no separate count is needed.
+    """
     labelled = flows.withColumn(label, normalized_label(label, negative, positive))
-    counts = reliable(_label_counts(labelled, label))
-    quotas = stratified_quotas(counts, label, test_share)
+
+    def quotas(sizes: DataFrame) -> DataFrame:
+        return stratified_quotas(sizes.select(label, "n"), label, test_share)
     marked = mark_by_quota(labelled, [label], quotas, SALT_STRATIFIED_SPLIT, "__test", seed)
     return _finish(marked.withColumn("split", F.when(F.col("__test"), "test").otherwise("train"))
                    .drop("__test"), keep_row_id)
@@ -324,9 +330,9 @@ def stratified_split(flows: DataFrame, test_share: float = 0.2, label: str = "la
 
 def audit_sample(sample: DataFrame, rows: int = 50_000, seed: int = 42) -> DataFrame:
     """Up to ``rows`` rows of a sample, drawn uniformly, so classes are mixed, not grouped."""
-    n = sample.count()
-    quotas = sample.sparkSession.createDataFrame([(min(rows, n),)], "quota long")
-    return mark_by_quota(sample, [], quotas, SALT_AUDIT, "__take", seed).where("__take") \
+    def quota(sizes: DataFrame) -> DataFrame:
+        return sizes.select(F.least(F.col("n"), F.lit(rows)).cast("long").alias("quota"))
+    return mark_by_quota(sample, [], quota, SALT_AUDIT, "__take", seed).where("__take") \
         .drop("__take", ROW_ID)
 
 
