@@ -48,12 +48,14 @@ def landing_from_folder(spark: SparkSession, folder: str, suffix: str = ".csv"):
     name = F.expr("reflect('java.net.URLDecoder', 'decode', replace(_metadata.file_name, '+', '%2B'), 'UTF-8')")
     texts = spark.read.text(wanted, wholetext=True).select(name.alias("file_name"), "value")
     ids = listing.select("file_name", "file_id")
-    lines = (texts.join(ids, "file_name")
-             .select("file_id", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("i", "line"),
-                     F.col("value"))
-             .where(F.length("value") > 0)
-             .select("file_id", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
-    return arrivals, lines
+    return arrivals, lines_from_text(texts.join(ids, "file_name"))
+
+
+def lines_from_text(files: DataFrame, text: str = "value") -> DataFrame:
+    """Numbered lines ``(file_id, line_no, line)`` of whole-file texts; empty files give none."""
+    return (files.where(F.length(text) > 0)
+            .select("file_id", F.posexplode(F.split(F.regexp_replace(text, "\n$", ""), "\n")).alias("i", "line"))
+            .select("file_id", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:

@@ -33,6 +33,7 @@ from flowsight.functions.labels import ATTACK, NEGATIVE, attack_flag, normalized
 from flowsight.operators import ingest
 from flowsight.schema import declared_schema
 from flowsight.sources import landing
+from flowsight.sources.csv_dir import lines_from_text
 from flowsight.session import reliable
 
 ARRIVAL_SCHEMA = T.StructType([
@@ -50,6 +51,23 @@ def arrival_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
             .json(folder))
 
 
+def folder_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Landed CSV files as a stream: one arrival record per new file, with its text.
+
+    Uses Spark's file source over the landing folder (not its subfolders);
+    the file id is a hash of path and modification time.  A file with no bytes
+    yields no record, so this source cannot report empty files; feed arrival
+    records (``arrival_stream``) when those must be reported too.
+    """
+    name = F.expr("reflect('java.net.URLDecoder', 'decode', replace(_metadata.file_name, '+', '%2B'), 'UTF-8')")
+    return (spark.readStream.format("text").option("wholetext", True)
+            .option("maxFilesPerTrigger", files_per_batch).load(folder)
+            .select(F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+                    .alias("file_id"), F.lit("incoming").alias("dir"), name.alias("file_name"),
+                    F.col("_metadata.file_modification_time").alias("arrived_at"),
+                    F.col("_metadata.file_size").alias("size_bytes"), F.col("value").alias("content")))
+
+
 def _paths(state: str) -> dict[str, str]:
     return {name: f"{state.rstrip('/')}/{name}"
             for name in ("rows", "status", "late", "hourly", "classes", "_checkpoint")}
@@ -69,7 +87,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class LandingBatchWriter:
     """The ``foreachBatch`` body: convert, validate, quarantine and count one batch."""
 
-    def __init__(self, lines: DataFrame, target_columns: DataFrame, state: str,
+    def __init__(self, lines: DataFrame | None, target_columns: DataFrame, state: str,
                  late_after_hours: int = 48, negative: str = NEGATIVE, positive: str = ATTACK):
         self.lines = lines
         self.target = target_columns
@@ -91,10 +109,15 @@ class LandingBatchWriter:
         # A batch holds a bounded number of arrival records (at most the files per
         # trigger), so they are collected once and reused as a local table;
         # reading only their lines lets the file ids push down to the lines scan.
-        records = landing.eligible_arrivals(batch).select(*ARRIVAL_SCHEMA.fieldNames()).collect()
+        eligible = landing.eligible_arrivals(batch)
+        records = eligible.select(*ARRIVAL_SCHEMA.fieldNames()).collect()
         arrivals = spark.createDataFrame(records, ARRIVAL_SCHEMA)
         ids = [r["file_id"] for r in records]
-        lines = self.lines.where(F.col("file_id").isin(ids))
+        if "content" in batch.columns:
+            # Records from ``folder_stream`` carry their file's text.
+            lines = reliable(lines_from_text(eligible.select("file_id", "content"), "content"))
+        else:
+            lines = self.lines.where(F.col("file_id").isin(ids))
         schema, converted, status = ingest.prepare(arrivals, lines, self.target, self.schema, self.catalog)
         status = reliable(status)
         accepted = converted.join(status.where(F.col("status") == "loaded").select("file_id"),
@@ -130,9 +153,13 @@ class LandingBatchWriter:
                                         "max_ts", b), self.paths["status"], "batch_id")
 
 
-def start(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, target_columns: DataFrame,
+def start(spark: SparkSession, arrivals: DataFrame, lines: DataFrame | None, target_columns: DataFrame,
           state: str, late_after_hours: int = 48, available_now: bool = True) -> StreamingQuery:
-    """Start the landing stream; ``available_now`` processes what has landed, then stops."""
+    """Start the landing stream; ``available_now`` processes what has landed, then stops.
+
+    ``lines`` is the table of file lines for arrival records; it may be None
+    when the records come from ``folder_stream`` and carry their text.
+    """
     writer = LandingBatchWriter(lines, target_columns, state, late_after_hours)
     stream = arrivals.writeStream.foreachBatch(writer).option("checkpointLocation", _paths(state)["_checkpoint"])
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="30 seconds")

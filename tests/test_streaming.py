@@ -61,3 +61,23 @@ def test_late_rows_are_quarantined_and_restarts_count_once(spark, tmp_path):
                       dt.datetime(2026, 4, 8, 1): (1, 0)}
     classes = {r["label"]: r["n"] for r in stream.class_counts(spark, state).collect()}
     assert classes == {"ATTACK": 3, "BENIGN": 3}
+
+
+def test_a_folder_of_landed_files_streams_directly(spark, tmp_path):
+    # Made-up sensor files dropped into a landing folder one after another.
+    folder = tmp_path / "landing"
+    os.makedirs(folder)
+    texts = {"f1.csv": "Timestamp,Label\n2026-04-10 00:10:00,DDoS\n2026-04-10 00:20:00,Benign\n",
+             "f2.csv": "Dst Port,Label\neighty,Benign\n",
+             "f3.txt": "not a csv\n"}
+    for i, (name, text) in enumerate(texts.items()):
+        with open(folder / name, "w", encoding="utf-8") as f:
+            f.write(text)
+        os.utime(folder / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    state = str(tmp_path / "state")
+    q = stream.start(spark, stream.folder_stream(spark, str(folder)), None, _target(spark), state)
+    q.awaitTermination()
+    status = {r["source_file"]: (r["status"], r["n_rows"]) for r in stream.arrival_status(spark, state).collect()}
+    assert status == {"f1.csv": ("loaded", 2), "f2.csv": ("skipped", 0)}
+    hourly = {r["bucket"]: (r["flows"], r["attacks"]) for r in stream.hourly_counts(spark, state).collect()}
+    assert hourly == {dt.datetime(2026, 4, 10, 0): (2, 1)}
