@@ -10,12 +10,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.session import scratch_path, ship_package
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as Parquet under the shared checkpoint folder and read again.
+
+    Cuts the lineage as ``checkpoint()`` does, at a fraction of its size on disk.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def hidden(name: str) -> str:
     """A column name that no input table can hold already."""
     return f"__{name}_{uuid.uuid4().hex[:12]}"
@@ -34,6 +46,8 @@ def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pd.DataFrame],
     the groups out of whole Arrow batches and pays no Spark overhead for each.
     A task holds one group and one batch; callers bound the size of a group.
     """
+    ship_package(frame.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.frames import held_out, hidden, table
+from flowsight.session import ship_package
 
 _LETTER = re.compile(r"[^\W\d_]")
 _BUCKETS = 1 << 15
@@ -79,6 +80,7 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, seed: int = 5) -> L
     of doc_id, whole.  Spark counts; one row for each language and bucket comes to the
     driver, which is why more than 256 languages are refused.
     """
+    ship_package(docs.sparkSession)
     chosen = hidden("doc")
     ranked = (docs.filter("lang is not null and text is not null and doc_id is not null")
               .selectExpr("lang", "doc_id", f"xxhash64({seed}, doc_id) as place")
@@ -116,6 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageMixture, name: str = "lan
     ``share`` is that language's proportion, 0 for ``und``; ``mixture`` maps every
     chosen language to its proportion.  An existing column ``name`` is replaced.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 256 languages of 2 x 256 kB
 
     @F.pandas_udf("lang string, share double, mixture map<string,double>")

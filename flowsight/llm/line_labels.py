@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.frames import hidden, table
+from flowsight.session import ship_package
 
 _SYMBOLS = b"#*$%&|<>"
 _UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -143,6 +144,7 @@ def fit_field(docs: DataFrame, labels: DataFrame, per_class: int = 1500, lines:
     doc_id, and a run of at most ``lines`` lines from the middle of each.  Raises
     ValueError unless there are documents of both.
     """
+    ship_package(docs.sparkSession)
     own = hidden("doc")
     known = labels.filter("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").alias(own), "quality").distinct()
     order = (F.xxhash64(F.lit(seed), own), F.col(own))
@@ -175,6 +177,8 @@ def judge_lines(docs: DataFrame, field: LineField, name: str = "judged", min_wor
     ``min_content`` or more.  Null and empty texts fail; an existing column
     ``name`` is replaced.
     """
+    ship_package(docs.sparkSession)
+
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                   "base_failed boolean, labels array<int>, content_share double, kept boolean")
     def judge(texts: pd.Series) -> pd.DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.frames import hidden, table
+from flowsight.session import ship_package
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -47,6 +48,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size_factor: float = 1.0, s
     A null source is a source of its own.  Sources without a positive weight get
     no copies.  Counts of rows are taken over the whole table.
     """
+    ship_package(docs.sparkSession)
+
     @F.pandas_udf("first int, steps array<double>")
     def steps(rate: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([poisson_steps(r) for r in rate], columns=["first", "steps"])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flowsight.llm.components import connected_components, spanning_links
 from flowsight.llm.frames import hidden, map_groups, table, tile_pairs
-from flowsight.session import reliable
+from flowsight.session import reliable, ship_package
 
 _LEVELS = 2048
 
@@ -132,6 +132,8 @@ def may_reach(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right
 
 def sketches(docs: DataFrame, how: Sketching) -> DataFrame:
     """(doc_id, text_hash, set_id, n_shingles, sketch) for each row; ``set_id`` is null for a text without words."""
+    ship_package(docs.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []

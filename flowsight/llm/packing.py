@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.frames import table
+from flowsight.session import ship_package
 
 #: How the byte-level BPE vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,6 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, en
     at a time.  Pieces left at its end are cut to fill sequences one after
     another; only the last one of a task is short.
     """
+    ship_package(docs.sparkSession)
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         vocabulary = docs.sparkSession.sparkContext.broadcast(lines.read())  # about 1 MB
     closing = np.array([end_id], dtype="<u4").tobytes()

@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm.frames import table
+from flowsight.llm.frames import stored, table
 from flowsight.llm.near_dups import word_codes
-from flowsight.session import reliable
+from flowsight.session import ship_package
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
@@ -76,6 +76,7 @@ def remove_known_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     has no words.  Rows that repeat a doc_id are one document.  Rows with a null
     doc_id keep all their words and take none from others.
     """
+    ship_package(docs.sparkSession)
     own = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
     named = own.filter("doc_id is not null")
 
@@ -85,17 +86,21 @@ def remove_known_passages(docs: DataFrame, words: int = 50) -> DataFrame:
             times = [len(x[0]) for x in found]
             yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), times),
                                 "row": np.repeat(batch["row"].to_numpy(), times)}
-                               | {name: np.concatenate([x[k] for x in found]).astype(np.int64)
+                               | {name: np.concatenate([x[k] for x in found]).astype(np.int64) if found else []
                                   for k, name in enumerate(("anchor", "stretch", "start", "n"))})
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, row, text, spans in zip(batch["doc_id"], batch["row"], batch["text"], batch["spans"]):
+            found = []
+            for text, spans in zip(batch["text"], batch["spans"]):
                 codes = word_codes(text)
-                low, whole = anchors(codes, words), run_hashes(codes, words)
                 at = np.concatenate([np.arange(x >> 6, (x >> 6) + (x & 63)) for x in spans])
-                yield pd.DataFrame({"doc_id": doc_id, "row": row, "anchor": low[at].astype(np.int64),
-                                    "passage": whole[at].astype(np.int64), "start": at})
+                found.append((anchors(codes, words)[at], run_hashes(codes, words)[at], at))
+            times = [len(x[0]) for x in found]
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), times),
+                                "row": np.repeat(batch["row"].to_numpy(), times)}
+                               | {name: np.concatenate([x[k] for x in found]).astype(np.int64) if found else []
+                                  for k, name in enumerate(("anchor", "passage", "start"))})
 
     def drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,20 +121,22 @@ def remove_known_passages(docs: DataFrame, words: int = 50) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     span = (F.col("start") * 64 + F.col("n")).alias("span")
-    pieces = reliable(named.mapInPandas(cut, f"doc_id {id_type}, row long, anchor long, stretch long, start long, n long"))
+    pieces = stored(named.mapInPandas(cut, f"doc_id {id_type}, row long, anchor long, stretch long, start long, n long"), "stretches")
     owners = pieces.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("owner"))
     several = owners.groupBy("anchor").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).filter("a < b").select("anchor")
     settled = pieces.join(owners, ["anchor", "stretch"])
     whole = settled.filter("doc_id > owner").select("doc_id", "row", span)
     open_spans = (settled.filter("doc_id = owner").join(several, "anchor").select("doc_id", "row", span)
                   .groupBy("doc_id", "row").agg(F.collect_set("span").alias("spans")))
-    passages = reliable(own.join(open_spans, ["doc_id", "row"]).select("doc_id", "row", "text", "spans")
-                        .mapInPandas(single, f"doc_id {id_type}, row long, anchor long, passage long, start long"))
+    # The last join reads the shuffle of the texts that this one writes: both take ``named``.
+    passages = (named.join(open_spans, ["doc_id", "row"]).select("doc_id", "row", "text", "spans")
+                .mapInPandas(single, f"doc_id {id_type}, row long, anchor long, passage long, start long"))
     first = passages.groupBy("anchor", "passage").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
     parts = (passages.join(first, ["anchor", "passage"]).filter("doc_id > owner")
              .select("doc_id", "row", (F.col("start") * 64 + 1).alias("span")))
     removed = whole.unionByName(parts).groupBy("doc_id", "row").agg(F.collect_set("span").alias("spans"))
-    return (own.join(removed, ["doc_id", "row"], "left").select("doc_id", "text", "spans")
+    unnamed = own.filter("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<long>").alias("spans"))
+    return (named.join(removed, ["doc_id", "row"], "left").select("doc_id", "text", "spans").unionByName(unnamed)
             .mapInPandas(drop, f"doc_id {id_type}, removed array<long>, n_words long, n_removed long, kept_text string"))
 
 

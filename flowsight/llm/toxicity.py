@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.frames import held_out, hidden, table
-from flowsight.session import reliable
+from flowsight.session import reliable, ship_package
 
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
 _BUCKETS = 1 << 20
@@ -95,6 +95,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
     most typical of toxic documents, against unlabelled ones, are the features.
     Raises ValueError where no toxic document is given.
     """
+    ship_package(docs.sparkSession)
     known = labels.filter("toxic is not null and doc_id is not null")
     toxic, judged = known.agg(F.sum((F.col("toxic") == 1).cast("long")), F.count(F.lit(1))).first()
     if not toxic:
@@ -137,6 +138,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add the probability that each whole text is toxic; an existing column ``name`` is replaced."""
+    ship_package(docs.sparkSession)
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(x) for x in texts], dtype="float64")
