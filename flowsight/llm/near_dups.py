@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.components import connected_components, spanning_links
-from flowsight.llm.frames import hidden, map_groups, table, tile_pairs
-from flowsight.session import reliable, ship_package
+from flowsight.llm.frames import hidden, map_groups, stored, table, tile_pairs
+from flowsight.session import ship_package
 
 _LEVELS = 2048
 
@@ -114,6 +114,9 @@ def may_reach(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right
     counts of greater, smaller and equal registers has one maximum in the
     similarity, so the sign of its slope tells on which side that maximum lies.
     """
+    if len(left) > 128:  # a few rows at a time, for the sake of memory
+        return np.concatenate([may_reach(left[k:k + 128], right, left_sizes[k:k + 128], right_sizes, similarity, base)
+                               for k in range(0, len(left), 128)])
     above = np.zeros((len(left), len(right)), dtype=np.float32)
     below = np.zeros_like(above)
     for k in range(left.shape[1]):
@@ -231,11 +234,11 @@ def near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataFrame:
     A row with a null doc_id can't stand for its group: it is kept only where no
     row of the group has an id.  Repeated rows get equal results.
     """
-    rows = reliable(sketches(docs, how))
-    sets = reliable(rows.filter("set_id is not null").groupBy("set_id")
-                    .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash",
+    rows = stored(sketches(docs, how), "sketches")
+    sets = stored(rows.filter("set_id is not null").groupBy("set_id")
+                  .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash",
                                         "n_shingles", "sketch")).alias("first"))
-                    .select("set_id", "first.*").drop("unnamed"))
+                  .select("set_id", "first.*").drop("unnamed"), "sets")
     groups = connected_components(_similar_sketches(sets, how))
     linked = connected_components(_similar_sets(docs, sets, groups, how))
     roots = (sets.join(linked, sets["set_id"] == linked["node"], "left")

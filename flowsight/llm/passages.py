@@ -82,12 +82,13 @@ def remove_known_passages(docs: DataFrame, words: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [stretches(word_codes(x), words) for x in batch["text"]]
+            found = [(low, value, start * 64 + n) for low, value, start, n in
+                     (stretches(word_codes(x), words) for x in batch["text"])]
             times = [len(x[0]) for x in found]
             yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), times),
                                 "row": np.repeat(batch["row"].to_numpy(), times)}
                                | {name: np.concatenate([x[k] for x in found]).astype(np.int64) if found else []
-                                  for k, name in enumerate(("anchor", "stretch", "start", "n"))})
+                                  for k, name in enumerate(("anchor", "stretch", "span"))})
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,7 +96,7 @@ def remove_known_passages(docs: DataFrame, words: int = 50) -> DataFrame:
             for text, spans in zip(batch["text"], batch["spans"]):
                 codes = word_codes(text)
                 at = np.concatenate([np.arange(x >> 6, (x >> 6) + (x & 63)) for x in spans])
-                found.append((anchors(codes, words)[at], run_hashes(codes, words)[at], at))
+                found.append((anchors(codes, words)[at] & np.uint64(0x7FFFFFFF), run_hashes(codes, words)[at], at))
             times = [len(x[0]) for x in found]
             yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), times),
                                 "row": np.repeat(batch["row"].to_numpy(), times)}
@@ -120,20 +121,19 @@ def remove_known_passages(docs: DataFrame, words: int = 50) -> DataFrame:
             yield pd.concat([batch[["doc_id", "spans"]].rename(columns={"spans": "removed"}).reset_index(drop=True), done], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    span = (F.col("start") * 64 + F.col("n")).alias("span")
-    pieces = stored(named.mapInPandas(cut, f"doc_id {id_type}, row long, anchor long, stretch long, start long, n long"), "stretches")
+    pieces = stored(named.mapInPandas(cut, f"doc_id {id_type}, row long, anchor long, stretch long, span long"), "stretches")
     owners = pieces.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("owner"))
     several = owners.groupBy("anchor").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).filter("a < b").select("anchor")
     settled = pieces.join(owners, ["anchor", "stretch"])
-    whole = settled.filter("doc_id > owner").select("doc_id", "row", span)
-    open_spans = (settled.filter("doc_id = owner").join(several, "anchor").select("doc_id", "row", span)
+    whole = settled.filter("doc_id > owner").select("doc_id", "row", "span")
+    open_spans = (settled.filter("doc_id = owner").join(several, "anchor").select("doc_id", "row", "span")
                   .groupBy("doc_id", "row").agg(F.collect_set("span").alias("spans")))
     # The last join reads the shuffle of the texts that this one writes: both take ``named``.
     passages = (named.join(open_spans, ["doc_id", "row"]).select("doc_id", "row", "text", "spans")
-                .mapInPandas(single, f"doc_id {id_type}, row long, anchor long, passage long, start long"))
-    first = passages.groupBy("anchor", "passage").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
+                .mapInPandas(single, f"doc_id {id_type}, row long, anchor int, passage long, start int"))
+    first = passages.groupBy("anchor", "passage").agg(F.min("doc_id").alias("owner"))
     parts = (passages.join(first, ["anchor", "passage"]).filter("doc_id > owner")
-             .select("doc_id", "row", (F.col("start") * 64 + 1).alias("span")))
+             .select("doc_id", "row", (F.col("start").cast("long") * 64 + 1).alias("span")))
     removed = whole.unionByName(parts).groupBy("doc_id", "row").agg(F.collect_set("span").alias("spans"))
     unnamed = own.filter("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<long>").alias("spans"))
     return (named.join(removed, ["doc_id", "row"], "left").select("doc_id", "text", "spans").unionByName(unnamed)
