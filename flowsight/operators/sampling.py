@@ -19,29 +19,32 @@ sending a class to one task:
 4. a final pass keeps the rows at or below their class's cutoff, a
    comparison with a broadcast table of one row per class.
 
-Row identity (``__rid``): rows read from files are identified by a hash of
-file path and row index, which no repartitioning changes, and the identity
-travels with sampled rows into later splits.  Other frames use a hash of
-every column plus the copy number among identical rows (see
-``with_row_identity``).  Operators return their rows without ``__rid``
-unless asked to keep it (``keep_row_id``), which a later split or rebalance
-of the sample uses.
+Row identity (``__rid``): a hash of the row's content plus the copy number
+among identical rows, so the same rows are drawn however a table is stored or
+partitioned.  It travels with sampled rows into later splits.  Tables read
+with ``read_flows(..., locate=True)`` also carry each row's place in its file:
+the draw then runs on places, hashes and class labels only, and the drawn
+places are joined with the table.  Operators return their rows without
+``__rid`` unless asked to keep it (``keep_row_id``).
 """
 
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE, normalized_label
 from flowsight.functions.sqltext import normalized as normalized_sql
 from flowsight.session import reliable
+from flowsight.sources.tables import PLACE
 
 _BITS = 16
 _MASK63 = 0x7FFFFFFFFFFFFFFF
 PRIO = "__prio"
 ROW_ID = "__rid"
+_CONTENT = "__h"
 
 # Salts that make each operator's draw independent of the others.
 SALT_FRACTION = "stratified-sample"
@@ -54,17 +57,14 @@ SALT_AUDIT = "audit-sample"
 def with_row_identity(df: DataFrame) -> DataFrame:
     """Ensure a ``__rid`` column: a stable 64-bit identity of every row occurrence.
 
-    A frame read with ``read_flows(..., row_id=True)`` already carries it (a
-    hash of file path and row index).  Otherwise it is derived from a hash of
-    every column plus the copy number among identical rows; copies are
-    numbered per (row hash, input partition) and offset by a running count
-    per row hash, so even a row repeated millions of times is numbered by
-    many tasks.
+    It is a hash of every column plus the copy number among identical rows;
+    copies are numbered per (row hash, input partition) and offset by a
+    running count per row hash, so even a row repeated millions of times is
+    numbered by many tasks.
     """
     if ROW_ID in df.columns:
         return df
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    d = df.withColumn("__h", F.xxhash64(*cols)).withColumn("__pid", F.spark_partition_id())
+    d = (df if _CONTENT in df.columns else df.withColumn(_CONTENT, _content_hash(df))).withColumn("__pid", F.spark_partition_id())
     local = d.withColumn("__i", F.row_number().over(
         Window.partitionBy("__h", "__pid").orderBy("__h")) - 1)
     per_part = d.groupBy("__h", "__pid").agg(F.count(F.lit(1)).alias("__n"))
@@ -76,6 +76,10 @@ def with_row_identity(df: DataFrame) -> DataFrame:
             .drop("__h", "__pid", "__i", "__off"))
 
 
+def _content_hash(df: DataFrame) -> F.Column:
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != PLACE])
+
+
 def with_priority(df: DataFrame, salt: str, seed: int = 42) -> DataFrame:
     """Ensure ``__rid`` and add ``__prio``, uniform in [0, 2^63)."""
     keyed = with_row_identity(df)
@@ -106,7 +110,7 @@ def group_sizes(hist: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def mark_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str,
-                  flag: str = "__take", seed: int = 42) -> DataFrame:
+                  flag: str = "__take", seed: int = 42, only_taken: bool = False) -> DataFrame:
     """Flag, in each group, the ``quota`` rows with the smallest (priority, row id).
 
     ``quotas`` is either a DataFrame with the group columns and ``quota``, or a
@@ -114,8 +118,13 @@ def mark_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str,
     DataFrame.  Passes over ``df``: one narrow pass for the histogram, one
     narrow pass that ranks only the rows of each group's straddling bucket,
     and the final pass, which compares each row with its group's cutoff (a
-    broadcast table of one row per group).
+    broadcast table of one row per group).  ``only_taken`` leaves out the others.
     """
+    if PLACE in df.columns:
+        known = [ROW_ID] if ROW_ID in df.columns else []
+        narrow = df.select(PLACE, *known, *group_cols, _content_hash(df).alias(_CONTENT))
+        marked = mark_by_quota(narrow.withColumnRenamed(PLACE, "__place"), group_cols, quotas, salt, flag, seed, only_taken)
+        return (df.drop(ROW_ID).join(marked.select(F.col("__place").alias(PLACE), ROW_ID, flag), PLACE).drop(PLACE))
     d, hist = priority_histogram(df, group_cols, salt, seed)
     q = quotas(group_sizes(hist, group_cols)) if callable(quotas) else quotas
     q = q.select(_group_key(group_cols).alias("__g"), F.col("quota").cast("long").alias("__q"))
@@ -139,13 +148,13 @@ def mark_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str,
         F.when(F.col("__pcut").isNull(), F.lit(_MASK63)).otherwise(F.col("__rcut")).alias("__rcut")))
     marked = d.join(F.broadcast(cut), "__g", "left")
     taken = (F.col(PRIO) < F.col("__pcut")) | ((F.col(PRIO) == F.col("__pcut")) & (F.col(ROW_ID) <= F.col("__rcut")))
-    return marked.withColumn(flag, F.coalesce(taken, F.lit(False))) \
-        .drop("__g", "__b", "__pcut", "__rcut", PRIO)
+    marked = marked.withColumn(flag, F.coalesce(taken, F.lit(False))).drop("__g", "__b", "__pcut", "__rcut", PRIO)
+    return marked.where(flag) if only_taken else marked
 
 
 def take_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str, seed: int = 42) -> DataFrame:
     """Keep, in each group, the ``quota`` rows with the smallest priorities."""
-    return mark_by_quota(df, group_cols, quotas, salt, "__take", seed).where("__take").drop("__take")
+    return mark_by_quota(df, group_cols, quotas, salt, "__take", seed, only_taken=True).drop("__take")
 
 
 def _label_counts(df: DataFrame, label: str) -> DataFrame:
@@ -198,8 +207,7 @@ def stratified_cap(flows: DataFrame, rows: int, label: str = "label", ts: str =
 
 def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "label",
                  ts: str = "timestamp", negative: str = NEGATIVE, positive: str = ATTACK,
-                 seed: int = 42, keep_row_id: bool = False, reread=None,
-                 max_fetch_rows: int = 5_000_000) -> tuple[DataFrame, DataFrame]:
+                 seed: int = 42, keep_row_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """The cleaned working sample: normalise, drop rows without time, sample, cap.
 
     The fraction uses the whole table's row count; quotas are
@@ -207,13 +215,6 @@ def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "labe
     ``rows`` remain, min(m_c, ceil(rows x m_c / M)).  Both steps take the
     smallest priorities, so they combine into one draw.  ``rows=None`` keeps
     every row with a time.
-
-    With ``reread`` (a function from file paths to the flow rows of those
-    files, with ``__rid``; see ``read_flow_files``), the draw runs on narrow
-    columns only and the chosen rows are then fetched from the files that hold
-    them: the sample never needs a full-width scan of the whole table.  The
-    chosen ids are at most the sum of the quotas (at most ``rows`` plus one
-    per class), checked against ``max_fetch_rows`` before they are broadcast.
     """
     if rows is not None and rows <= 0:
         raise ValueError("rows must be positive or None")
@@ -238,35 +239,10 @@ def read_sampled(flows: DataFrame, rows: int | None = 50_000, label: str = "labe
     quotas = spark.createDataFrame(sorted(quota.items()), f"`{label}` string, quota long")
     labelled = labelled.where(F.col(ts).isNotNull())
     summary = quotas.select(F.col(label).alias("label"), F.col("quota").alias("rows_taken"))
-    wanted = sum(quota.values())
-    if reread is not None and ROW_ID in flows.columns and wanted <= max_fetch_rows:
-        fetched = _fetch_sample(labelled, quotas, label, ts, negative, positive, seed, reread, wanted)
-        if fetched is not None:
-            return _finish(fetched, keep_row_id), summary
     sample = _finish(take_by_quota(labelled, [label], quotas, SALT_FRACTION, seed), keep_row_id)
     return sample, summary
 
 
-def _fetch_sample(labelled, quotas, label, ts, negative, positive, seed, reread, wanted):
-    """Draw on narrow columns, then read only the files holding the chosen rows.
-
-    Returns None (so the caller takes the one-pass route) if the fetched rows
-    do not match the chosen ids exactly.
-    """
-    narrow = labelled.select(ROW_ID, label, F.col("_metadata.file_path").alias("__file"))
-    chosen = reliable(take_by_quota(narrow, [label], quotas, SALT_FRACTION, seed).select(ROW_ID, "__file"))
-    paths = [r["__file"] for r in chosen.select("__file").distinct().collect()]
-    if not paths:
-        return None
-    full = reread(paths)
-    fetched = (full.join(F.broadcast(chosen.select(ROW_ID)), ROW_ID, "left_semi")
-               .withColumn(label, normalized_label(label, negative, positive))
-               .where(F.col(ts).isNotNull())
-               .select(*labelled.columns))
-    fetched = reliable(fetched)
-    return fetched if fetched.count() == wanted else None
-
-
 def sample_per_class(flows: DataFrame, per_group: int = 150_000, label: str = "label",
                      seed: int = 42, keep_row_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """Up to ``per_group`` random rows of benign, non-benign and null-label groups.
@@ -300,12 +276,12 @@ def stratified_quotas(counts: DataFrame, label: str, test_share: float) -> DataF
     ``counts`` has one row per class (``label``, ``n``), so the windows here
     run over a handful of rows.
     """
-    import math
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    n_test = int(math.ceil(test_share * total))
-    exact = F.lit(n_test) * F.col("n") / F.lit(max(total, 1))
-    base = counts.select(label, "n", F.floor(exact).cast("long").alias("base"),
-                         (exact - F.floor(exact)).alias("frac"))
+    total = int(counts.agg(F.sum("n")).first()[0] or 0)
+    n_test = math.ceil(Fraction(str(test_share)) * total)
+    # Whole numbers of up to 38 digits: exact for any table.
+    product = f"CAST({n_test} AS DECIMAL(19, 0)) * CAST(n AS DECIMAL(19, 0))"
+    base = counts.select(label, "n", F.expr(f"({product}) DIV {max(total, 1)}").cast("long").alias("base"),
+                         F.expr(f"({product}) % {max(total, 1)}").alias("frac"))
     left = n_test - (base.agg(F.sum("base")).first()[0] or 0)
     ranked = base.withColumn("__r", F.row_number().over(Window.orderBy(F.desc("frac"), F.asc(label))))
     return ranked.select(label, "n", (F.col("base") + F.when(F.col("__r") <= left, 1).otherwise(0))

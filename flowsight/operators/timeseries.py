@@ -9,23 +9,42 @@ and counts is a join of two small, equally keyed tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import re
+
+from pyspark.sql import DataFrame, Window, functions as F
 
 from flowsight.functions.labels import attack_flag, attack_type
 from flowsight.functions.sqltext import CANON_LABEL, IS_ATTACK
 
 
+_CALENDAR = re.compile(r"(?:1 )?(week|month|quarter|year)s?", re.IGNORECASE)
+
+
 def bucket_start(ts: str, every: str = "1 hour"):
-    """Left-closed bucket start of a timestamp without zone, aligned to midnight."""
+    """Start of a timestamp's bucket, without zone.
+
+    Weeks start on Monday, months, quarters and years on their first day; every
+    other length is aligned to midnight.
+    """
+    unit = _CALENDAR.fullmatch(every.strip())
+    if unit:
+        return F.trunc(F.col(ts).cast("date"), unit[1].lower()).cast("timestamp_ntz")
     return F.window(F.col(ts), every).start
 
 
 def _gap_free(counts: DataFrame, keys: list[str], every: str, value: str) -> DataFrame:
-    span = counts.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    spine = span.select(*keys, F.explode(
-        F.sequence("lo", "hi", F.expr(f"INTERVAL {every}"))).alias("bucket"))
-    return (spine.join(counts, [*keys, "bucket"], "left")
-            .select(*keys, "bucket", F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)))
+    """Fill the buckets between two counted ones with 0.
+
+    Each count also writes the empty buckets that follow it, so the table behind
+    ``counts`` is read once.  The window runs over one row for each bucket.
+    """
+    step = F.expr("INTERVAL 3 MONTH" if "quarter" in every.lower() else f"INTERVAL {every}")
+    following = F.lead("bucket").over(Window.partitionBy(*keys).orderBy("bucket"))
+    last = F.coalesce(following - step, F.col("bucket"))
+    return (counts.withColumn("__to", last)
+            .select(*keys, F.col("bucket").alias("__from"), value, F.explode(F.sequence("bucket", "__to", step)).alias("bucket"))
+            .select(*keys, "bucket", F.when(F.col("bucket") == F.col("__from"), F.col(value)).otherwise(0)
+                    .cast("bigint").alias(value)))
 
 
 def attacks_over_time(flows: DataFrame, ts: str = "timestamp", label: str = "label",

@@ -20,7 +20,7 @@ from flowsight.operators import features as feats
 from flowsight.plans import pipelines, training
 from flowsight.session import reliable, scratch_path
 from flowsight.sources import landing, sinks
-from flowsight.sources.tables import (flow_table_profile, read_flow_files, read_flow_table, read_flows,
+from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows,
                                       read_table, table_path)
 
 
@@ -29,13 +29,8 @@ def _flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed(spark: SparkSession, folder: str) -> DataFrame:
-    """The flow table with its stable row id (for exact sampling)."""
-    return read_flows(spark, folder, row_id=True)
-
-
-def _reread(spark: SparkSession):
-    """Fetch flow rows from chosen files, for samples drawn on narrow columns."""
-    return lambda paths: read_flow_files(spark, paths)
+    """The flow table with each row's place (for exact sampling)."""
+    return read_flows(spark, folder, locate=True)
 
 
 # Profiling ---------------------------------------------------------------
@@ -102,16 +97,40 @@ def top_protocols_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Cleaning and features ---------------------------------------------------
 
+def _delivered(frame: DataFrame, name: str) -> DataFrame:
+    """Write an operator's rows as a table and read them back."""
+    path = scratch_path(frame.sparkSession, name)
+    sinks.overwrite_table(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _rows_per_file(flows: DataFrame, kept: DataFrame, name: str) -> DataFrame:
+    """Rows of each capture file before and after an operator, counted in both tables."""
+    before = flows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_in"))
+    after = kept.groupBy(F.col("source_file").alias("__file")).agg(F.count(F.lit(1)).alias(name))
+    return before.join(after, before["source_file"].eqNullSafe(after["__file"]), "left").select(
+        "source_file", "rows_in", F.coalesce(name, F.lit(0)).cast("bigint").alias(name))
+
+
 def drop_null_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.null_timestamp_summary(_flows(spark, folder))
+    """Store the flows that have a time, with all columns, and count them per capture file."""
+    flows = _flows(spark, folder)
+    return _rows_per_file(flows, _delivered(cleaning.drop_null_timestamps(flows), "timed-flows"), "rows_kept")
 
 
 def dedup_flows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.dedup_summary(_flows(spark, folder))
+    """Store the distinct flows, with all columns, and count them per capture file."""
+    flows = _flows(spark, folder)
+    return _rows_per_file(flows, _delivered(cleaning.dedup_flows(flows), "distinct-flows"), "rows_out")
 
 
 def numeric_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.numeric_feature_summary(_flows(spark, folder))
+    """Store the feature table and describe each feature: rows and sum as stored, values that were filled."""
+    flows = _flows(spark, folder)
+    table = _delivered(cleaning.numeric_features(flows), "numeric-features")
+    filled = cleaning.numeric_feature_summary(flows).select("feature", "zeroed")
+    return (cleaning.numeric_feature_summary(table).drop("zeroed").join(filled, "feature")
+            .select("feature", "position", "rows", "zeroed", "value_sum"))
 
 
 def select_features_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,32 +250,31 @@ def csv_ingest_resume_job(spark: SparkSession, folder: str) -> DataFrame:
 # Sampling and splitting ------------------------------------------------------
 
 def stratified_fraction_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.stratified_fraction(read_flows(spark, folder, row_id=True), rows=50_000)
+    sample, counts = sampling.stratified_fraction(read_flows(spark, folder, locate=True), rows=50_000)
     return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
         .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def stratified_cap_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.stratified_cap(read_flows(spark, folder, row_id=True), rows=50_000)
+    sample, counts = sampling.stratified_cap(read_flows(spark, folder, locate=True), rows=50_000)
     return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
         .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def read_sampled_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=50_000, positive=ATTACK,
-                                      reread=_reread(spark))
+    sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=50_000, positive=ATTACK)
     return sampling.taken_counts(sample)
 
 
 def sample_per_class_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.sample_per_class(read_flows(spark, folder, row_id=True), per_group=150_000)
+    sample, counts = sampling.sample_per_class(read_flows(spark, folder, locate=True), per_group=150_000)
     taken = sample.groupBy(F.col("is_benign").alias("__b")).agg(F.count(F.lit(1)).alias("taken"))
     return counts.join(taken, counts["is_benign"].eqNullSafe(taken["__b"]), "left").select(
         "is_benign", "rows_in", F.coalesce("taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    split = sampling.random_split(read_flows(spark, folder, row_id=True), test_share=0.3)
+    split = sampling.random_split(read_flows(spark, folder, locate=True), test_share=0.3)
     both = spark.createDataFrame([("train",), ("test",)], "split string")
     counts = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     return both.join(counts, "split", "left").select(
@@ -264,7 +282,7 @@ def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    split = sampling.stratified_split(read_flows(spark, folder, row_id=True), test_share=0.2, positive=MALICIOUS)
+    split = sampling.stratified_split(read_flows(spark, folder, locate=True), test_share=0.2, positive=MALICIOUS)
     counts = split.groupBy("label", "split").agg(F.count(F.lit(1)).alias("rows"))
     cells = split.select("label").distinct().select(
         "label", F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
@@ -274,7 +292,7 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=200_000, positive=MALICIOUS,
-                                      keep_row_id=True, reread=_reread(spark))
+                                      keep_row_id=True)
     sample = reliable(sample)
     export = sampling.audit_sample(sample, rows=50_000)
     path = scratch_path(spark, "audit-sample")
@@ -287,8 +305,7 @@ def audit_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_sample_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=50_000, positive=ATTACK,
-                                      reread=_reread(spark))
+    sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=50_000, positive=ATTACK)
     path = scratch_path(spark, "sample-table")
     sinks.overwrite_table(sample, path)
     return spark.read.parquet(path).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
@@ -309,7 +326,7 @@ def assemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smote_job(spark: SparkSession, folder: str) -> DataFrame:
-    flows = read_flows(spark, folder, row_id=True)
+    flows = sampling.with_row_identity(_flows(spark, folder))
     numeric = cleaning.numeric_feature_columns(flows, exclude=("label", "timestamp", sampling.ROW_ID))
     filled = cleaning.numeric_features(flows, exclude=("label", "timestamp", sampling.ROW_ID))
     factors = feats.factors_dict(feats.fit_scale_factors(filled))
@@ -319,15 +336,15 @@ def smote_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_random_forest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return training.train_random_forest(spark, _keyed(spark, folder), training.BASIC, reread=_reread(spark))
+    return training.train_random_forest(spark, _keyed(spark, folder), training.BASIC)
 
 
 def train_logistic_job(spark: SparkSession, folder: str) -> DataFrame:
-    return training.train_logistic(spark, _keyed(spark, folder), training.FULL, reread=_reread(spark))
+    return training.train_logistic(spark, _keyed(spark, folder), training.FULL)
 
 
 def train_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    prepared, fitted = training.train_models(spark, _keyed(spark, folder), training.FULL, reread=_reread(spark))
+    prepared, fitted = training.train_models(spark, _keyed(spark, folder), training.FULL)
     scored = reliable(training.scored_by_model(prepared, fitted))
     comparison = evaluation.model_comparison(scored, positive=MALICIOUS)
     n_train, n_test = prepared.train.count(), prepared.test.count()
@@ -336,7 +353,7 @@ def train_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _basic_forest(spark: SparkSession, folder: str):
-    prepared = training.prepare(_keyed(spark, folder), training.BASIC, reread=_reread(spark))
+    prepared = training.prepare(_keyed(spark, folder), training.BASIC)
     return prepared, models.fit(training.forest_for(training.BASIC), prepared.train, prepared.positive)
 
 
@@ -365,7 +382,7 @@ def save_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    prepared = training.prepare(_keyed(spark, folder), training.FULL, reread=_reread(spark))
+    prepared = training.prepare(_keyed(spark, folder), training.FULL)
     model = models.fit(training.forest_for(training.FULL), prepared.train, prepared.positive)
     return models.importances(spark, model, prepared.names, top=20)
 
@@ -454,10 +471,8 @@ def generate_flows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basic_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.basic_run(spark, _keyed(spark, folder), scratch_path(spark, "basic-run"),
-                               reread=_reread(spark))
+    return pipelines.basic_run(spark, _keyed(spark, folder), scratch_path(spark, "basic-run"))
 
 
 def full_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pipelines.full_run(spark, _keyed(spark, folder), scratch_path(spark, "full-run"),
-                              reread=_reread(spark))
+    return pipelines.full_run(spark, _keyed(spark, folder), scratch_path(spark, "full-run"))

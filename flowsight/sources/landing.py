@@ -41,7 +41,7 @@ def latest_per_name(arrivals: DataFrame) -> DataFrame:
 
 def split_line(line: str = "line") -> F.Column:
     """Fields of a line: one trailing carriage return dropped, split at every comma."""
-    return F.split(F.regexp_replace(F.col(line), "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(F.col(line), r"\r\z", ""), ",", -1)
 
 
 def header_fields(lines: DataFrame) -> DataFrame:

@@ -21,33 +21,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-ROW_ID = "__rid"
+PLACE = "__at"
 
 
 def read_flows(spark: SparkSession, folder: str, name: str = "network_flows",
-               row_id: bool = False) -> DataFrame:
+               locate: bool = False) -> DataFrame:
     """Scan the flow table with the default flow schema.
 
-    With ``row_id`` the scan adds ``__rid``, a 64-bit hash of each row's file
-    path and row index: a stable identity that repartitioning never changes.
+    With ``locate`` the scan adds ``__at``, each row's file (hashed) and row
+    index, by which rows chosen on a few columns are found again.
     """
     raw = read_table(spark, folder, name)
     flows = conform(raw, FLOW_SCHEMA)
-    if row_id:
-        flows = flows.withColumn(ROW_ID, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    if locate:
+        flows = flows.withColumn(PLACE, F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                                 F.col("_metadata.row_index").alias("row")))
     return flows
 
 
-def read_flow_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read chosen files of a flow table (as named by ``_metadata.file_path``), with ``__rid``.
-
-    The row identity is computed exactly as ``read_flows(..., row_id=True)``
-    does, so rows found on narrow columns can be fetched from their files.
-    """
-    flows = conform(spark.read.parquet(*paths), FLOW_SCHEMA)
-    return flows.withColumn(ROW_ID, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-
-
 def read_flow_table(spark: SparkSession, path: str, target_columns: DataFrame) -> DataFrame:
     """Scan a stored flow table with the types its catalog declares.
 

@@ -70,15 +70,25 @@ def test_stratified_quotas_use_largest_remainder(spark):
     assert q == {"A": 15, "B": 6}
 
 
-def test_fetching_a_sample_from_its_files_gives_the_same_rows(spark, sf001):
-    from flowsight.sources.tables import read_flow_files, read_flows
-    flows = read_flows(spark, sf001, row_id=True)
-    fetched, _ = sampling.read_sampled(flows, rows=1000, keep_row_id=True,
-                                       reread=lambda paths: read_flow_files(spark, paths))
-    scanned, _ = sampling.read_sampled(flows, rows=1000, keep_row_id=True)
+def test_a_stored_table_gives_the_same_sample_however_it_is_stored(spark, sf001, tmp_path):
+    from flowsight.sources.tables import read_flows
+    flows = read_flows(spark, sf001)
+    one, many = tmp_path / "one file", tmp_path / "many files"
+    flows.coalesce(1).write.parquet(f"{one}/network_flows.parquet")
+    flows.repartition(7, "dst_port").write.partitionBy("protocol").parquet(f"{many}/network_flows.parquet")
     from tests.oracle import spark_rows
-    assert fetched.columns == scanned.columns
-    assert spark_rows(fetched) == spark_rows(scanned)
+    for draw in (lambda t: sampling.read_sampled(t, rows=300)[0], lambda t: sampling.stratified_cap(t, rows=300)[0],
+                 lambda t: sampling.random_split(t).where("split = 'test'")):
+        a, b = (draw(read_flows(spark, str(x), locate=True)) for x in (one, many))
+        assert 100 < a.count() < flows.count()
+        assert spark_rows(a) == spark_rows(b.select(*a.columns))
+
+
+def test_quotas_are_exact_on_huge_tables(spark):
+    sizes = {"A": 700_000_000_001, "B": 300_000_000_002}
+    counts = spark.createDataFrame(list(sizes.items()), "label string, n long")
+    quotas = {r["label"]: r["quota"] for r in sampling.stratified_quotas(counts, "label", 0.2).collect()}
+    assert quotas == {"A": 140_000_000_000, "B": 60_000_000_001}
 
 
 def test_a_row_repeated_for_a_third_of_the_table_samples_exactly(spark):

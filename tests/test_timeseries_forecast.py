@@ -65,3 +65,13 @@ def test_sarima_per_key_runs_in_parallel(spark):
     out = forecast.sarima(s, steps=12).groupBy("attack_type").agg(
         F.count(F.lit(1)).alias("n"), F.min("step").alias("lo"), F.max("step").alias("hi")).collect()
     assert sorted((r["attack_type"], r["n"], r["lo"], r["hi"]) for r in out) == [("A", 12, 1, 12), ("B", 12, 1, 12)]
+
+
+def test_weeks_start_on_monday_and_months_on_the_first(spark):
+    from flowsight.operators.timeseries import attacks_over_time
+    flows = spark.createDataFrame([("2026-03-04 10:00:00", "DDoS"), ("2026-05-05 00:00:00", "Benign")], "t string, label string") \
+        .selectExpr("cast(t as timestamp_ntz) as timestamp", "label")
+    weeks = [r["bucket"] for r in attacks_over_time(flows, every="1 week").orderBy("bucket").collect()]
+    assert (str(weeks[0]), str(weeks[-1]), len(weeks)) == ("2026-03-02 00:00:00", "2026-05-04 00:00:00", 10)
+    months = attacks_over_time(flows, every="1 month").orderBy("bucket").collect()
+    assert [(str(r["bucket"])[:10], r["attacks"]) for r in months] == [("2026-03-01", 1), ("2026-04-01", 0), ("2026-05-01", 0)]
