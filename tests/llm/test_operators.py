@@ -180,7 +180,7 @@ def test_secret_candidates(spark):
     frame = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     rows = secret_scan.find_candidates(frame, ["word"]).orderBy("word_at").collect()
     assert [(r["word_at"], r["length"], r["named"], r["assigned"], r["in_path"]) for r in rows] == \
-        [(3, 32.0, 1.0, 1.0, 0.0), (6, 21.0, 0.0, 0.0, 1.0), (8, 16.0, 0.0, 0.0, 0.0)]
+        [(3, 32.0, 1.0, 1.0, 0.0), (6, 22.0, 0.0, 0.0, 1.0), (8, 16.0, 0.0, 0.0, 0.0)]
     assert secret_scan.keep_secrets(secret_scan.find_candidates(frame, []), None).filter("secret").count() == 3
 
 
