@@ -86,20 +86,64 @@ def test_upsert_keeps_old_rows_when_a_newer_copy_is_rejected(spark, landing, tmp
     got = {r["source_file"]: (r["file_id"], r["n_rows"]) for r in out.collect()}
     assert got["a.csv"] == (12, 1)
     assert got["d.csv"] == (None, 0)
-    stored = spark.read.parquet(table)
+    stored = ingest.current_rows(spark, table)
+    assert stored.where("source_file = 'a.csv'").count() == 1
     assert stored.where("source_file = 'a.csv'").first()["dst_port"] == 8080
 
 
 def test_incremental_ingest_resumes_without_loss_or_repeats(spark, landing, tmp_path):
     files, lines, target = landing
     state = str(tmp_path / "incremental")
-    first = ingest.ingest_incremental(spark, state, files, lines, target, max_arrivals=3, arrivals_per_commit=2)
+    first = ingest.ingest_incremental(spark, state, files, lines, target, max_arrivals=3)
     assert first.count() == 3
-    final = ingest.ingest_incremental(spark, state, files, lines, target, arrivals_per_commit=2)
+    final = ingest.ingest_incremental(spark, state, files, lines, target)
     again = ingest.ingest_incremental(spark, state, files, lines, target)
     assert final.count() == again.count() == 9
     assert final.select("file_id").distinct().count() == 9
-    rows = spark.read.parquet(f"{state}/rows")
+    rows = ingest.loaded_rows(spark, state)
     loaded = sum(r["n_rows"] for r in final.where("status = 'loaded'").collect())
     assert rows.count() == loaded
     assert rows.where(F.col("source_file") == "a.csv").count() == 3  # both copies of a.csv
+
+
+def test_upsert_of_rejected_files_only_gives_an_empty_table(spark, landing, tmp_path):
+    files, lines, target = landing
+    table = str(tmp_path / "rejected")
+    out = ingest.upsert_latest(spark, table, files.where("file_name IN ('d.csv', 'e.csv')"), lines, target)
+    assert {tuple(r) for r in out.collect()} == {("d.csv", None, 0), ("e.csv", None, 0)}
+    assert ingest.current_rows(spark, table).count() == 0
+
+
+def test_a_corrected_copy_replaces_rows_only_once_its_load_is_committed(spark, landing, tmp_path, monkeypatch):
+    files, lines, target = landing
+    table = str(tmp_path / "replaced")
+
+    def ports():
+        return sorted(r["dst_port"] for r in
+                      ingest.current_rows(spark, table).where("source_file = 'a.csv'").collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    ingest.upsert_latest(spark, table, files.where("file_id < 12"), lines, target)
+    assert ports() == [80, 443]
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "append_table", stop)  # the job is stopped just before the commit
+        with pytest.raises(KeyboardInterrupt):
+            ingest.upsert_latest(spark, table, files, lines, target)
+    assert ports() == [80, 443]
+    ingest.upsert_latest(spark, table, files, lines, target)
+    ingest.upsert_latest(spark, table, files, lines, target)
+    assert ports() == [8080]
+
+
+def test_append_counts_the_table_itself(spark, landing, tmp_path):
+    files, lines, target = landing
+    table = str(tmp_path / "existing")
+    old = spark.createDataFrame([(22, "a.csv"), (23, None)], "dst_port int, source_file string")
+    old.select(*[F.col(f.name) if f.name in old.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                 for f in FLOW_SCHEMA.fields]).write.parquet(table)
+    got = {tuple(r) for r in ingest.append_landed(spark, table, files, lines, target).collect()}
+    assert got == {("a.csv", 1, 1, 2), (None, 1, 0, 1), ("b day.csv", 0, 1, 1), ("c.csv", 0, 2, 2),
+                   ("i.csv", 0, 1, 1)}
+    assert spark.read.parquet(table).count() == 7
