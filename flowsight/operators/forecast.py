@@ -18,19 +18,29 @@ forecast, lower_ci and upper_ci (Gaussian, not clipped at 0) and a status.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from flowsight.functions import sarima as kernel
-from flowsight.session import ship_package
+from flowsight.functions.sqltext import IS_ATTACK
+from flowsight.operators.timeseries import (attacks_by_host, attacks_over_time, bucket_length, bucket_start,
+                                            forecastable_series)
+from flowsight.session import reliable, ship_package
 
 Z80 = 1.2815516
 Z95 = 1.959964
 
 
+def _bucket_ahead(every: str):
+    """The bucket ``step`` buckets of length ``every`` after ``last``."""
+    return F.expr(f"last + step * {bucket_length(every)}").alias("bucket")
+
+
 def seasonal_naive(series: DataFrame, keys=("attack_type",), steps: int = 168, period: int = 24,
-                   z: float = Z80) -> DataFrame:
+                   z: float = Z80, every: str = "1 hour") -> DataFrame:
     """Seasonal random walk of ``period``: repeat the last period; widen each cycle.
 
     sigma^2 is the mean squared seasonal difference; the h-step error is
@@ -54,7 +64,7 @@ def seasonal_naive(series: DataFrame, keys=("attack_type",), steps: int = 168, p
     forecast = F.col("y").cast("double")
     return out.select(
         *keys, F.col("step").cast("int").alias("step"),
-        F.expr("timestampadd(HOUR, step, last)").alias("bucket"),
+        _bucket_ahead(every),
         forecast.alias("forecast"), (forecast - F.lit(z) * stderr).alias("lower_ci"),
         (forecast + F.lit(z) * stderr).alias("upper_ci"), F.lit("ok").alias("status"))
 
@@ -63,11 +73,9 @@ def _sarima_group(keys, order, seasonal, steps, z, min_buckets):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket")
         y = pdf["attacks"].to_numpy(dtype="float64")
-        last = pd.Timestamp(pdf["bucket"].iloc[-1])
         key_vals = {k: pdf[k].iloc[0] for k in keys}
-        buckets = [last + pd.Timedelta(hours=h) for h in range(1, steps + 1)]
         base = {**{k: [v] * steps for k, v in key_vals.items()},
-                "step": np.arange(1, steps + 1, dtype="int32"), "bucket": buckets}
+                "step": np.arange(1, steps + 1, dtype="int32"), "last": pdf["bucket"].iloc[-1]}
         if len(y) < min_buckets:
             status, mean, se = "too_short", np.full(steps, np.nan), np.full(steps, np.nan)
         else:
@@ -83,23 +91,87 @@ def _sarima_group(keys, order, seasonal, steps, z, min_buckets):
 
 
 def sarima(series: DataFrame, keys=("attack_type",), order=(1, 0, 1), seasonal=(1, 0, 1, 24),
-           steps: int = 168, z: float = Z80, min_buckets: int = 48) -> DataFrame:
-    """Fit SARIMA per key in parallel and forecast ``steps`` buckets ahead."""
+           steps: int = 168, z: float = Z80, min_buckets: int = 48, every: str = "1 hour") -> DataFrame:
+    """Fit SARIMA per key in parallel and forecast ``steps`` buckets of length ``every`` ahead."""
     keys = list(keys)
     ship_package(series.sparkSession)
     key_types = {f.name: f.dataType.simpleString() for f in series.schema.fields}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + [
-        "step int", "bucket timestamp_ntz", "forecast double", "lower_ci double",
+        "step int", "last timestamp_ntz", "forecast double", "lower_ci double",
         "upper_ci double", "status string"])
     return (series.select(*keys, "bucket", "attacks").groupBy(*keys)
-            .applyInPandas(_sarima_group(keys, order, seasonal, steps, z, min_buckets), schema))
+            .applyInPandas(_sarima_group(keys, order, seasonal, steps, z, min_buckets), schema)
+            .select(*keys, "step", _bucket_ahead(every), "forecast", "lower_ci", "upper_ci", "status"))
 
 
 def whole_table_sarima(series: DataFrame, order=(1, 1, 1), seasonal=(0, 1, 1, 24), steps: int = 48,
-                       z: float = Z95, min_buckets: int = 48) -> DataFrame:
+                       z: float = Z95, min_buckets: int = 48, every: str = "1 hour") -> DataFrame:
     """SARIMA for a single series without keys (e.g. all attacks per hour)."""
     keyed = series.withColumn("series", F.lit("all"))
-    return sarima(keyed, ["series"], order, seasonal, steps, z, min_buckets).drop("series")
+    return sarima(keyed, ["series"], order, seasonal, steps, z, min_buckets, every).drop("series")
+
+
+def forecast_hosts(flows: DataFrame, host: str = "dst_ip", steps: int = 168, min_buckets: int = 48) -> DataFrame:
+    """Forecast the hourly attacks on every host seen for at least ``min_buckets`` hours.
+
+    A host without a fitted model gets the status 'failed' and null forecasts.
+    """
+    series = attacks_by_host(flows, host)
+    keep = forecastable_series(series, [host], min_buckets).select(host)
+    done = sarima(series.join(keep, host, "left_semi"), [host], steps=steps, min_buckets=min_buckets)
+    fitted = F.coalesce(F.abs("forecast") < float("inf"), F.lit(False)) & ~F.isnan("upper_ci")
+    return done.select(host, "step", "bucket",
+                       *[F.when(fitted, F.col(c)).alias(c) for c in ("forecast", "lower_ci", "upper_ci")],
+                       F.when(fitted, "ok").otherwise("failed").alias("status"))
+
+
+def attack_outlook(flows: DataFrame, min_buckets: int = 48) -> DataFrame:
+    """Attacks per hour, day, week and month, with hours and days continued for seven days.
+
+    The flows are read once, into hours.  Forecasts repeat the last day of hours
+    and the last week of days; shorter series than ``min_buckets`` get none.
+    """
+    hourly = reliable(attacks_over_time(flows))
+    ahead = {"hour": (168, 24), "day": (7, 7)}
+    rows = []
+    for unit in ("hour", "day", "week", "month"):
+        series = (hourly.groupBy(F.lit(unit).alias("frequency"), bucket_start("bucket", f"1 {unit}").alias("bucket"))
+                  .agg(F.sum("attacks").alias("attacks")))
+        rows.append(series.withColumn("kind", F.lit("observed")))
+        if unit in ahead:
+            steps, period = ahead[unit]
+            keep = forecastable_series(series, ["frequency"], min_buckets).select("frequency")
+            rows.append(seasonal_naive(series.join(keep, "frequency", "left_semi"), ["frequency"], steps, period,
+                                       every=f"1 {unit}")
+                        .select("frequency", "bucket", F.col("forecast").cast("bigint").alias("attacks"),
+                                F.lit("forecast").alias("kind")))
+    return reduce(DataFrame.unionByName, rows).select("frequency", "bucket", "kind", "attacks")
+
+
+# Reference SQL of the outlook over a view named network_flows.
+
+ATTACK_OUTLOOK_SQL = f"""
+WITH units AS (
+  SELECT * FROM (VALUES ('hour', INTERVAL 1 HOUR, 24, 168), ('day', INTERVAL 1 DAY, 7, 7),
+                        ('week', INTERVAL 7 DAY, 0, 0), ('month', INTERVAL 1 MONTH, 0, 0)) u(frequency, len, period, steps)
+), counts AS (
+  SELECT frequency, date_trunc(frequency, "timestamp")::TIMESTAMP AS bucket, sum({IS_ATTACK}) AS attacks
+  FROM network_flows, units WHERE "timestamp" IS NOT NULL GROUP BY ALL
+), spine AS (
+  SELECT u.frequency, unnest(generate_series(min(bucket), max(bucket), any_value(len))) AS bucket
+  FROM counts JOIN units u USING (frequency) GROUP BY u.frequency
+), series AS (
+  SELECT frequency, bucket, coalesce(attacks, 0) AS attacks,
+         row_number() OVER (PARTITION BY frequency ORDER BY bucket DESC) AS age,
+         count(*) OVER (PARTITION BY frequency) AS n
+  FROM spine LEFT JOIN counts USING (frequency, bucket)
+)
+SELECT frequency, bucket, 'observed' AS kind, CAST(attacks AS BIGINT) AS attacks FROM series
+UNION ALL
+SELECT frequency, bucket + (period * k) * len, 'forecast', CAST(attacks AS BIGINT)
+FROM series JOIN units USING (frequency), generate_series(1, 7) g(k)
+WHERE n >= 48 AND age <= period AND k <= steps // period
+"""
 
 
 # Reference SQL of the closed-form seasonal forecast per attack type.

@@ -32,13 +32,20 @@ def bucket_start(ts: str, every: str = "1 hour"):
     return F.window(F.col(ts), every).start
 
 
+def bucket_length(every: str) -> str:
+    """SQL text of the interval from one bucket to the next."""
+    every = every.strip()
+    length = every if every[0].isdigit() else f"1 {every}"
+    return "INTERVAL 3 MONTH" if "quarter" in every.lower() else f"INTERVAL {length}"
+
+
 def _gap_free(counts: DataFrame, keys: list[str], every: str, value: str) -> DataFrame:
     """Fill the buckets between two counted ones with 0.
 
     Each count also writes the empty buckets that follow it, so the table behind
     ``counts`` is read once.  The window runs over one row for each bucket.
     """
-    step = F.expr("INTERVAL 3 MONTH" if "quarter" in every.lower() else f"INTERVAL {every}")
+    step = F.expr(bucket_length(every))
     following = F.lead("bucket").over(Window.partitionBy(*keys).orderBy("bucket"))
     last = F.coalesce(following - step, F.col("bucket"))
     return (counts.withColumn("__to", last)
@@ -69,6 +76,14 @@ def attacks_by_type(flows: DataFrame, ts: str = "timestamp", label: str = "label
     return _gap_free(counts, ["attack_type"], every, "attacks")
 
 
+def attacks_by_host(flows: DataFrame, host: str = "dst_ip", ts: str = "timestamp", label: str = "label",
+                    every: str = "1 hour") -> DataFrame:
+    """One gap-free attack series per host; its benign rows count towards the span."""
+    counts = (flows.where(F.col(ts).isNotNull() & F.col(host).isNotNull())
+              .groupBy(host, bucket_start(ts, every).alias("bucket")).agg(F.sum(attack_flag(label)).alias("attacks")))
+    return _gap_free(counts, [host], every, "attacks")
+
+
 def forecastable_series(series: DataFrame, keys=("attack_type",), min_buckets: int = 48) -> DataFrame:
     """Keys whose gap-free series has at least ``min_buckets`` buckets."""
     return (series.groupBy(*keys).agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
-from flowsight.operators import (approx, cleaning, evaluation, forecast, ingest, models, profiling,
+from flowsight.operators import (approx, cleaning, drift, evaluation, forecast, incidents, ingest, models, profiling,
                                  rebalance, sampling, synthetic, timeseries)
 from flowsight.operators import features as feats
 from flowsight.plans import pipelines, training
@@ -390,15 +390,7 @@ def top_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out report of the basic forest with its AUC and, per actual class, predictions per class."""
     prepared, model = _basic_forest(spark, folder)
-    scored = reliable(training.held_out_scores(model, prepared).withColumn("model", F.lit("random_forest")))
-    report = evaluation.classification_report(scored)
-    auc = evaluation.roc_auc(scored, positive=ATTACK)
-    cm = evaluation.confusion_matrix(scored).groupBy("model", F.col("actual").alias("label")).agg(
-        F.sum(F.when(F.col("predicted") == ATTACK, F.col("n")).otherwise(0)).alias("predicted_attack"),
-        F.sum(F.when(F.col("predicted") == NEGATIVE, F.col("n")).otherwise(0)).alias("predicted_benign"))
-    return (report.join(auc, "model").join(cm, ["model", "label"], "left")
-            .select("model", "label", "precision", "recall", "f1", "support", "roc_auc",
-                    F.col("predicted_attack").cast("bigint"), F.col("predicted_benign").cast("bigint")))
+    return evaluation.evaluate_model(model, prepared.test, "random_forest", ATTACK, NEGATIVE)
 
 
 # Forecasting ---------------------------------------------------------------
@@ -409,6 +401,25 @@ def _forecastable_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return series.join(keep, "attack_type", "left_semi")
 
 
+def per_host_hourly_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_hosts(_flows(spark, folder))
+
+
+def attack_outlook_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.attack_outlook(_flows(spark, folder))
+
+
+def attack_incidents_job(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.attack_incidents(_flows(spark, folder), read_flows(spark, folder, "branch_flows"))
+
+
+def flow_feature_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's features before and from 30 March 2026 on, when measures changed."""
+    tables = [drift.feature_drift(read_flows(spark, folder, name), "2026-03-30 00:00:00")
+              .select(F.lit(name).alias("flow_table"), "*") for name in ("network_flows", "branch_flows")]
+    return tables[0].unionByName(tables[1])
+
+
 def seasonal_naive_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.seasonal_naive(_forecastable_by_type(spark, folder), ["attack_type"], steps=168,
                                    period=24, z=forecast.Z80)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("network_flows", "landing_files", "landing_lines", "target_columns", "holdout_scores")
+TABLES = ("network_flows", "branch_flows", "landing_files", "landing_lines", "target_columns", "holdout_scores")
 
 
 def duck_connection(folder: str):
