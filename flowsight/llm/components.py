@@ -16,33 +16,37 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b", mo
     self-links are ignored.  Alternates the two star operations: each node hands
     its larger, then its smaller neighbours to the smallest one, until every
     component is a star.  The number of rounds grows with the logarithm of the
-    longest chain.  Every round is written to the shared checkpoint folder, so a
-    lost executor repeats one round at most.
+    longest chain; links that are stars already need none.  Every round is
+    written to the shared checkpoint folder, so a lost executor repeats one
+    round at most.
     """
     edges = reliable(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
                      .filter(f"{left} is not null and {right} is not null and u <> v").distinct())
-    state = None
     for _ in range(most_rounds):
+        if _all_stars(edges):
+            return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                    .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         wide = (both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-                .filter("u <> v").distinct())
+                .filter("u <> v"))
         lowest = wide.groupBy("u").agg(F.min("v").alias("low"))
         near = wide.join(lowest, "u")
         edges = reliable(near.select(F.col("v").alias("u"), F.col("low").alias("v"))
                          .unionByName(near.select("u", F.col("low").alias("v"))).filter("u <> v").distinct())
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    else:
-        raise RuntimeError(f"components did not settle in {most_rounds} rounds")
-    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-            .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct())
+    raise RuntimeError(f"components did not settle in {most_rounds} rounds")
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every larger end ``u`` has one link only and is nobody's smaller end ``v``."""
+    ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"), F.max("up").alias("up")) \
+        .filter("up = 1 and roles > 1").count() == 0
 
 
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Few links that connect what a symmetric boolean matrix connects: one less than nodes in each component."""
+    """Few links that connect what a symmetric boolean matrix connects: each component's first node with every other."""
     unseen = np.ones(len(linked), dtype=bool)
     chosen: list[tuple[int, int]] = []
     for start in range(len(linked)):
@@ -54,6 +58,6 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
             node = stack.pop()
             found = np.flatnonzero(linked[node] & unseen)
             unseen[found] = False
-            chosen += [(node, int(x)) for x in found]
+            chosen += [(start, int(x)) for x in found]
             stack += found.tolist()
     return chosen

@@ -63,6 +63,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_row
                      .withColumn("node", F.monotonically_increasing_id()))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("node")  # so that tiles choose the same centres
         ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         points = np.array(tile["embedding"].tolist(), dtype=np.float64)
         first = tile["tile"].to_numpy() == tile["left_tile"].iloc[0]

@@ -162,6 +162,7 @@ def _similar_sketches(sets: DataFrame, how: Sketching) -> DataFrame:
         return pd.Series([band_keys(np.frombuffer(x, dtype=np.uint16), how) for x in sketch])
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame | None:
+        tile = tile.sort_values("set_id")  # so that tiles choose the same centres
         ids = tile["set_id"].to_numpy()
         sketch = np.frombuffer(b"".join(tile["sketch"]), dtype=np.uint16).reshape(len(tile), registers_kept)
         sizes = tile["n_shingles"].to_numpy().astype(np.float64)
@@ -182,6 +183,7 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, groups: DataFrame, how: Sket
             yield batch[["set_id", "component", "shingles"]]
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame | None:
+        tile = tile.sort_values("set_id")  # so that tiles choose the same centres
         ids = tile["set_id"].to_numpy()
         sizes = np.array([len(x) // 8 for x in tile["shingles"]], dtype=np.int64)
         shared = common_members(np.frombuffer(b"".join(tile["shingles"]), dtype=np.uint64), sizes)
