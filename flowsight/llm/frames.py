@@ -86,16 +86,23 @@ def _starts(rows: pd.DataFrame, keys: list[str]) -> list[int]:
     return np.flatnonzero(new).tolist()
 
 
-def tile_pairs(frame: DataFrame, group: str, member: str, tile_rows: int) -> DataFrame:
+def tile_pairs(frame: DataFrame, group: str, member: str, tile_rows: int, once: bool = False) -> DataFrame:
     """Cut every group into tiles and deal out each pair of its tiles as a group of its own.
 
     Adds ``tile``, ``left_tile`` and ``right_tile``.  Two members of a group meet
     in exactly one (group, left_tile, right_tile), which holds about two times
     ``tile_rows`` rows at most, however large the group is.  Groups of one
-    member are left out.
+    member are left out.  With ``once``, groups that have the same members,
+    by their number and 128 bits of hashes, are dealt out as one.
     """
-    sizes = (frame.groupBy(group).agg(F.count(F.lit(1)).alias("group_rows")).filter("group_rows > 1")
-             .select(group, F.ceil(F.col("group_rows") / tile_rows).cast("int").alias("tiles")))
+    sizes = (frame.groupBy(group)
+             .agg(F.count(F.lit(1)).alias("group_rows"),
+                  *([F.bit_xor(F.xxhash64(member)).alias("first_hash"),
+                     F.bit_xor(F.xxhash64(F.lit(1), member)).alias("second_hash")] if once else []))
+             .filter("group_rows > 1"))
+    if once:
+        sizes = sizes.groupBy("group_rows", "first_hash", "second_hash").agg(F.min(group).alias(group))
+    sizes = sizes.select(group, F.ceil(F.col("group_rows") / tile_rows).cast("int").alias("tiles"))
     return (frame.join(sizes, group)
             .withColumn("tile", F.pmod(F.xxhash64(member), F.col("tiles")).cast("int"))
             .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

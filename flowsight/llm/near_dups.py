@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.components import connected_components, spanning_links
@@ -171,34 +171,41 @@ def _similar_sketches(sets: DataFrame, how: Sketching) -> DataFrame:
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"]) if links else None
 
     entries = sets.select("set_id", F.explode(keys("sketch")).alias("band"))
-    met = tile_pairs(entries, "band", "set_id", how.tile_rows)
+    met = tile_pairs(entries, "band", "set_id", how.tile_rows, once=True)
     return map_groups(met.join(sets, "set_id"), ["band", "left_tile", "right_tile"], compare, "a binary, b binary")
 
 
+def _row_key(doc_id: Column, text_hash: Column, names: list[str]) -> list[Column]:
+    """Three columns without nulls that tell rows apart by id and text, so that joining and deduplicating share a shuffle."""
+    return [column.alias(name) for name, column in
+            zip(names, (F.coalesce(doc_id.cast("long"), F.lit(0)), doc_id.isNull(), text_hash))]
+
+
 def _similar_sets(docs: DataFrame, sets: DataFrame, groups: DataFrame, how: Sketching) -> DataFrame:
-    """Spanning links between sets of one group whose full sets reach the threshold."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["shingles"] = [shingle_hashes(text, how.words).tobytes() for text in batch["text"]]
-            yield batch[["set_id", "component", "shingles"]]
+    """Spanning links between sets of one group whose full sets reach the threshold.
+
+    Tiles are dealt out on narrow rows; the text, which packs better than its
+    shingles, then moves to its tiles in one shuffle.
+    """
+    key = ["id", "unnamed", "text_hash"]
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame | None:
-        tile = tile.sort_values("set_id")  # so that tiles choose the same centres
+        tile = tile.sort_values("set_id")
         ids = tile["set_id"].to_numpy()
-        sizes = np.array([len(x) // 8 for x in tile["shingles"]], dtype=np.int64)
-        shared = common_members(np.frombuffer(b"".join(tile["shingles"]), dtype=np.uint64), sizes)
+        shingles = [shingle_hashes(text, how.words) for text in tile["text"]]
+        sizes = np.array([len(x) for x in shingles], dtype=np.int64)
+        shared = common_members(np.concatenate(shingles), sizes)
         union = sizes[:, None] + sizes[None] - shared
         links = spanning_links(100 * shared >= how.similarity_pct * union)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"]) if links else None
 
     first = (sets.join(groups, sets["set_id"] == groups["node"])
-             .select("set_id", "component", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash")))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-             .join(first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
-             .select("set_id", "component", "text"))
-    full = texts.mapInPandas(read, "set_id binary, component binary, shingles binary").dropDuplicates(["set_id"])
-    return map_groups(tile_pairs(full, "component", "set_id", how.tile_rows),
-                      ["component", "left_tile", "right_tile"], compare, "a binary, b binary")
+             .select("set_id", "component", *_row_key(F.col("doc_id"), F.col("text_hash"), key)))
+    places = tile_pairs(first, "component", "set_id", how.tile_rows).drop("tile", "group_rows")
+    texts = (docs.select(*_row_key(F.col("doc_id"), F.xxhash64("text"), key), "text").join(places, key)
+             .dropDuplicates([*key, "left_tile", "right_tile"])
+             .select("component", "left_tile", "right_tile", "set_id", "text"))
+    return map_groups(texts, ["component", "left_tile", "right_tile"], compare, "a binary, b binary")
 
 
 def common_members(members: np.ndarray, sizes: np.ndarray, width: int = 4096) -> np.ndarray:
@@ -260,13 +267,11 @@ def drop_near_duplicates(docs: DataFrame, how: Sketching = Sketching()) -> DataF
     That is the one with the smallest doc_id.  Of rows that repeat both doc_id
     and text one stays.  Texts without words are all kept, but for such repeats.
     """
-    group_id, text_hash = hidden("group"), hidden("text")
+    key = [hidden("id"), hidden("unnamed"), hidden("text")]
     kept = (near_duplicates(docs, how).filter("kept")
-            .select(F.col("doc_id").alias(group_id), F.col("text_hash").alias(text_hash)).distinct())
-    own = docs.withColumn(text_hash, F.xxhash64("text"))
-    return (own.join(kept, own["doc_id"].cast("long").eqNullSafe(kept[group_id]) & (own[text_hash] == kept[text_hash]),
-                     "left_semi")
-            .dropDuplicates(["doc_id", text_hash]).select(*docs.columns))
+            .select(*_row_key(F.col("doc_id"), F.col("text_hash"), key)))
+    own = docs.select("*", *_row_key(F.col("doc_id"), F.xxhash64("text"), key))
+    return own.join(kept, key, "left_semi").dropDuplicates(key).select(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
