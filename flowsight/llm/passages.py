@@ -126,7 +126,8 @@ def remove_known_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     several = owners.groupBy("anchor").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).filter("a < b").select("anchor")
     settled = pieces.join(owners, ["anchor", "stretch"])
     whole = settled.filter("doc_id > owner").select("doc_id", "row", "span")
-    open_spans = (settled.filter("doc_id = owner").join(several, "anchor").select("doc_id", "row", "span")
+    # "<=" and not "=": an equality would become a join key and shuffle all stretches once more.
+    open_spans = (settled.filter("doc_id <= owner").join(several, "anchor").select("doc_id", "row", "span")
                   .groupBy("doc_id", "row").agg(F.collect_set("span").alias("spans")))
     # The last join reads the shuffle of the texts that this one writes: both take ``named``.
     passages = (named.join(open_spans, ["doc_id", "row"]).select("doc_id", "row", "text", "spans")
