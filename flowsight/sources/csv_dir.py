@@ -6,10 +6,9 @@ subfolders) and reads them into the two tables the ingest operators use:
 * arrivals ``(file_id, dir, file_name, arrived_at, size_bytes)`` from the
   file listing (the file id is a hash of the path and modification time, so a
   corrected copy written later is a new arrival);
-* lines ``(file_id, line_no, line)``: each file is read whole (Spark's text
-  source with ``wholetext``) and split into numbered lines inside its task, so
-  line numbers are exact.  A file is the sensor's unit of delivery and is
-  validated as a whole anyway; one task holds one file.
+* lines ``(file_id, line_no, line)``: Spark's text source shares large files
+  among tasks and groups small ones.  Lines are counted per piece of a file, and
+  the counts of the pieces before it give each line its number in the file.
 
 Header handling, type conversion and whole-file rejection are then exactly
 those of ``flowsight.operators.ingest``.
@@ -17,7 +16,7 @@ those of ``flowsight.operators.ingest``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,13 +41,20 @@ def landing_from_folder(spark: SparkSession, folder: str, suffix: str = ".csv"):
     arrivals = listing.drop("path")
     wanted = [r["path"] for r in listing.where(F.col("file_name").endswith(suffix)).select("path").collect()]
     if not wanted:
-        return arrivals, spark.createDataFrame([], "file_id long, line_no int, line string")
+        return arrivals, spark.createDataFrame([], "file_id long, line_no long, line string")
     # File names are unique within one folder; the scan reports them percent-encoded
     # (a space as %20, while '+' stays literal), so decode with '+' protected.
     name = F.expr("reflect('java.net.URLDecoder', 'decode', replace(_metadata.file_name, '+', '%2B'), 'UTF-8')")
-    texts = spark.read.text(wanted, wholetext=True).select(name.alias("file_name"), "value")
-    ids = listing.select("file_name", "file_id")
-    return arrivals, lines_from_text(texts.join(ids, "file_name"))
+    # Row ids rise within a task, and a task reads each of its pieces from start to end.
+    rows = (spark.read.text(wanted, lineSep="\n")
+            .select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("piece"),
+                    F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")))
+    before = Window.partitionBy("file_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (rows.groupBy("file_name", "piece").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+              .withColumn("shift", F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first"))
+              .join(listing.select("file_name", "file_id"), "file_name").select("file_name", "piece", "shift", "file_id"))
+    return arrivals, (rows.join(pieces, ["file_name", "piece"])
+                      .select("file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line"))
 
 
 def lines_from_text(files: DataFrame, text: str = "value") -> DataFrame:

@@ -45,6 +45,22 @@ def test_folder_of_csv_files_loads_by_header_name(spark, tmp_path):
     assert sorted(r["dst_port"] for r in rows.collect()) == [7, 53, 53, 80, 443]
 
 
+def test_lines_keep_their_numbers_when_a_file_is_shared_among_tasks(spark, tmp_path):
+    # Made-up lines: empty ones, carriage returns, with and without a last newline.
+    texts = {"long.csv": "\n".join(f"line {k}" * (k % 4) for k in range(500)), "b c.csv": "x\r\n\ny\n", "one.csv": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        arrivals, lines = landing_from_folder(spark, str(tmp_path))
+        found = {(r["file_name"], r["line_no"]): r["line"] for r in lines.join(arrivals, "file_id").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(name, k + 1): line for name, text in texts.items()
+                     for k, line in enumerate(text.removesuffix("\n").split("\n"))}
+
+
 def test_union_batches_keeps_duplicates_and_fills_missing(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([(1,), (1,)], "k int")
