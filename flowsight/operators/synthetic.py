@@ -6,7 +6,7 @@ rows (a hash of the seed and the day).  Rows are generated from one
 every task generates its own slice and nothing is looped over on the driver.
 Every value is a hash of (seed, day, slot, column), so the table is the same
 whatever the partitioning.  About 10% of rows are attacks, and every row of a
-spike day is.  Independent measures are uniform in their sensor ranges; the
+spike day is.  Independent measures are uniform in the given ranges; the
 ten derived measures are recomputed from their inputs.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from flowsight.operators.cleaning import derive_flow_metrics
 from flowsight.schema import FLOW_COLUMNS, FLOW_SCHEMA
@@ -26,85 +26,16 @@ ATTACK_NAMES = ("Brute Force", "DDoS", "DoS GoldenEye", "DoS Hulk", "DoS Slowhtt
                 "DoS slowloris", "Heartbleed", "Infiltration", "PortScan", "Web Attack Brute Force",
                 "Web Attack Sql Injection", "Web Attack XSS")
 
-# Sensor value ranges of the independent measures: column, low, high (inclusive).
-# Integer bounds give integer columns; bounds with a decimal point give doubles.
-VALUE_RANGES = """
-dst_port 1 65535
-flow_duration 1000 100000000
-tot_fwd_pkts 1 2000
-tot_bwd_pkts 1 2000
-totlen_fwd_pkts 50 50000
-totlen_bwd_pkts 50 50000
-fwd_pkt_len_max 20 1500
-fwd_pkt_len_min 10 100
-fwd_pkt_len_std 1.0 50.0
-bwd_pkt_len_max 20 1500
-bwd_pkt_len_min 10 100
-bwd_pkt_len_std 1.0 50.0
-flow_iat_mean 100.0 100000.0
-flow_iat_std 10.0 5000.0
-flow_iat_max 5000 500000
-flow_iat_min 1 100
-fwd_iat_tot 1000 100000000
-fwd_iat_mean 100.0 100000.0
-fwd_iat_std 10.0 5000.0
-fwd_iat_max 5000 500000
-fwd_iat_min 1 100
-bwd_iat_tot 1000 100000000
-bwd_iat_mean 100.0 100000.0
-bwd_iat_std 10.0 5000.0
-bwd_iat_max 5000 500000
-bwd_iat_min 1 100
-fwd_psh_flags 0 1
-bwd_psh_flags 0 0
-fwd_urg_flags 0 0
-bwd_urg_flags 0 0
-fwd_header_len 20 1000
-bwd_header_len 20 1000
-pkt_len_std 1.0 50.0
-fin_flag_cnt 0 2
-syn_flag_cnt 0 2
-rst_flag_cnt 0 2
-psh_flag_cnt 0 2
-ack_flag_cnt 0 2
-urg_flag_cnt 0 2
-cwe_flag_count 0 0
-ece_flag_cnt 0 0
-down_up_ratio 0.1 10.0
-pkt_size_avg 100.0 1000.0
-fwd_seg_size_avg 100.0 1000.0
-bwd_seg_size_avg 100.0 1000.0
-fwd_byts_b_avg 10.0 500.0
-fwd_pkts_b_avg 1.0 10.0
-fwd_blk_rate_avg 0.1 1.0
-bwd_byts_b_avg 10.0 500.0
-bwd_pkts_b_avg 1.0 10.0
-bwd_blk_rate_avg 0.1 1.0
-subflow_fwd_pkts 1 100
-subflow_fwd_byts 100 10000
-subflow_bwd_pkts 1 100
-subflow_bwd_byts 100 10000
-init_fwd_win_byts 100 65535
-init_bwd_win_byts 100 65535
-fwd_act_data_pkts 1 100
-fwd_seg_size_min 10 100
-active_mean 1000.0 1000000.0
-active_std 100.0 50000.0
-active_max 5000 1000000
-active_min 100 5000
-idle_mean 10000.0 10000000.0
-idle_std 1000.0 500000.0
-idle_max 50000 10000000
-idle_min 5000 100000
-"""
 
+def measure_ranges(flows: DataFrame) -> dict[str, tuple]:
+    """Smallest and largest finite value of every numeric column of a flow table but the protocol, in one pass.
 
-def _ranges():
-    out = []
-    for line in VALUE_RANGES.strip().splitlines():
-        name, lo, hi = line.split()
-        out.append((name, lo, hi))
-    return out
+    Columns without a finite value are left out.
+    """
+    names = [f.name for f in FLOW_SCHEMA.fields if isinstance(f.dataType, T.NumericType) and f.name != "protocol"]
+    finite = {n: F.when(F.abs(F.col(n).cast("double")) < float("inf"), F.col(n)) for n in names}
+    found = flows.agg(*[F.struct(F.min(v), F.max(v)).alias(n) for n, v in finite.items()]).first()
+    return {n: tuple(found[n]) for n in names if found[n][0] is not None}
 
 
 def _uniform(seed: int, tag: str, day: Column, slot: Column) -> Column:
@@ -118,11 +49,13 @@ def _day_count(seed: int, day: Column, n: int) -> Column:
     return F.lit(n) + F.pmod(h, F.lit(span))
 
 
-def generate_flows(spark: SparkSession, start: dt.date, end: dt.date, rows_per_day: int,
+def generate_flows(spark: SparkSession, start: dt.date, end: dt.date, rows_per_day: int, ranges: dict[str, tuple],
                    spike_days=(), attack_share: float = 0.1, seed: int = 42,
                    source_file: str = "generated_flows.csv", rows_per_task: int = 2_000_000) -> DataFrame:
     """A labelled flow table with the flow schema for the inclusive range [start, end].
 
+    ``ranges`` gives the smallest and largest value of each measure, as
+    ``measure_ranges`` finds them in a real table; other measures are null.
     The slot range is split into tasks of about ``rows_per_task`` slots, so the
     number of generating tasks grows with the table.
     """
@@ -159,12 +92,12 @@ def generate_flows(spark: SparkSession, start: dt.date, end: dt.date, rows_per_d
         "dst_ip": F.concat(F.lit("10.0.0."), (F.floor(_uniform(seed, "dst_ip", day, s) * 254) + 1)
                            .cast("int").cast("string")),
     }
-    for name, lo, hi in _ranges():
+    for name, (low, high) in ranges.items():
         u = _uniform(seed, name, day, s)
-        if "." in lo or "." in hi:
-            cols[name] = F.lit(float(lo)) + u * F.lit(float(hi) - float(lo))
+        if isinstance(low, float):
+            cols[name] = F.lit(low) + u * F.lit(high - low)
         else:
-            cols[name] = F.lit(int(lo)) + F.floor(u * F.lit(int(hi) - int(lo) + 1)).cast("long")
+            cols[name] = F.least(F.lit(low) + F.floor(u * F.lit(float(high - low + 1))), F.lit(high))
     for name in FLOW_COLUMNS:
         cols.setdefault(name, F.lit(None))
     flows = base.select(*[cols[c].cast(FLOW_SCHEMA[c].dataType).alias(c) for c in FLOW_COLUMNS])

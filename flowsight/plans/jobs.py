@@ -455,9 +455,9 @@ def approx_top_ports_job(spark: SparkSession, folder: str) -> DataFrame:
 def generate_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Generate a table shaped like the given flow table: same days, volume and spike days.
 
-    The date range, the mean rows per day and the spike days (days where
-    attacks are the majority) are measured on the given table; the generated
-    table is written under the checkpoint folder and summarised per day.
+    The date range, the mean rows per day, the spike days (days where attacks
+    are the majority) and the range of every measure come from the given table;
+    the generated table is written under the checkpoint folder and summarised per day.
     """
     import datetime as dt
     flows = _flows(spark, folder)
@@ -469,8 +469,9 @@ def generate_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     spikes = [r["day"] for r in daily.where(F.col("a") * 2 > F.col("n")).select("day").collect()]
     n_days = (extent["hi"] - extent["lo"]).days + 1
     per_day = max(1, int(extent["rows"] / n_days))
-    generated = synthetic.generate_flows(spark, extent["lo"], extent["hi"], per_day, spike_days=spikes,
-                                         seed=42, source_file="generated_flows.csv")
+    generated = synthetic.generate_flows(spark, extent["lo"], extent["hi"], per_day,
+                                         synthetic.measure_ranges(flows), spike_days=spikes, seed=42,
+                                         source_file="generated_flows.csv")
     path = scratch_path(spark, "generated-flows")
     generated.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)

@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from flowsight.functions.labels import attack_flag
-from flowsight.operators.synthetic import generate_flows
+from flowsight.operators.synthetic import generate_flows, measure_ranges
 from flowsight.schema import FLOW_SCHEMA
+from flowsight.sources.tables import read_flows
 
 
-def test_generator_is_seeded_sized_and_labelled(spark):
+def test_generator_is_seeded_sized_and_labelled(spark, sf0001):
     start, end, n = dt.date(2026, 3, 1), dt.date(2026, 3, 5), 400
+    ranges = measure_ranges(read_flows(spark, sf0001))
     spike = dt.date(2026, 3, 3)
-    flows = generate_flows(spark, start, end, n, spike_days=[spike], seed=7).cache()
+    flows = generate_flows(spark, start, end, n, ranges, spike_days=[spike], seed=7).cache()
     assert [(f.name, f.dataType) for f in flows.schema.fields] == \
         [(f.name, f.dataType) for f in FLOW_SCHEMA.fields]
     per_day = {r["d"]: (r["n"], r["a"]) for r in flows.groupBy(F.to_date("timestamp").alias("d")).agg(
@@ -26,10 +28,11 @@ def test_generator_is_seeded_sized_and_labelled(spark):
             assert attacks == rows
         else:
             assert 0.04 * rows < attacks < 0.18 * rows
-    again = generate_flows(spark, start, end, n, spike_days=[spike], seed=7).repartition(3)
+    again = generate_flows(spark, start, end, n, ranges, spike_days=[spike], seed=7).repartition(3)
     assert flows.exceptAll(again).count() == 0 and again.exceptAll(flows).count() == 0
     r = flows.first()
     assert r["fwd_pkt_len_mean"] == (r["fwd_pkt_len_max"] + r["fwd_pkt_len_min"]) / 2
     assert r["pkt_len_var"] == r["pkt_len_std"] ** 2
-    bounds = flows.agg(F.min("dst_port"), F.max("dst_port"), F.min("flow_duration"), F.max("flow_duration")).first()
-    assert bounds[0] >= 1 and bounds[1] <= 65535 and bounds[2] >= 1000 and bounds[3] <= 100_000_000
+    found = measure_ranges(flows)
+    for name in ("dst_port", "flow_duration", "tot_fwd_pkts", "fwd_pkt_len_max"):
+        assert ranges[name][0] <= found[name][0] < found[name][1] <= ranges[name][1]
