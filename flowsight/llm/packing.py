@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -25,17 +26,18 @@ class TokenIds(dict):
     White space never sits inside or at the end of a token that holds other
     characters, so text can be cut before any single space between two such
     characters.  The ids of each piece are remembered; ``most`` bounds how many.
+    Texts in ``added`` become the one id given there wherever they stand.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 200_000, added: dict[str, int] | None = None):
         import tiktoken
 
         super().__init__()
-        self.coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.most = most
+        self.coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added or {})
+        self.most, self.added = most, tuple(added or ())
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self.coder.encode(text, allowed_special="all", disallowed_special=()), dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes | None:
         whole = piece and not piece[0].isspace() and not piece[-1].isspace()
@@ -48,7 +50,7 @@ class TokenIds(dict):
 
     def encode(self, text: str) -> bytes:
         first, *pieces = text.split(" ")
-        if not pieces or not first or first[-1].isspace():
+        if not pieces or not first or first[-1].isspace() or any(x in text for x in self.added):
             return self.plain(text)
         try:
             return self.plain(first) + b"".join(map(self.__getitem__, pieces))
@@ -112,6 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, en
     doc_tokens (with the closing ``end_id``), sequence_id and offset (place in
     its sequence, without gaps from 0).  A null text counts as empty: its only
     token is ``end_id``.  Rows that repeat are packed as often as they come.
+    The tokenizer's added tokens, such as <|endoftext|>, keep their single ids.
 
     Each task packs its own rows by length class and closes a sequence as soon
     as its class's number of pieces is there.  So a task holds a few sequences
@@ -121,11 +124,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, en
     ship_package(docs.sparkSession)
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         vocabulary = docs.sparkSession.sparkContext.broadcast(lines.read())  # about 1 MB
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = {x["content"]: x["id"] for x in json.load(file)["added_tokens"]}
     closing = np.array([end_id], dtype="<u4").tobytes()
     names = ["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = TokenIds({base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())})
+        coder = TokenIds({base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())}, added=added)
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 33)
         rows: list[tuple] = []
 

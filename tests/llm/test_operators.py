@@ -124,6 +124,17 @@ def test_token_ids_don_t_depend_on_where_text_is_cut():
         assert coder.encode(text) == coder.plain(text), text
 
 
+def test_added_tokens_keep_their_single_id(spark):
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "a<|endoftext|>b  <|endoftext|><|endoftext|>\n c", "<|endoftext|>", "<|endoftext |> d"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: np.frombuffer(r["token_ids"], dtype="<u4").tolist() for r in packing.pack_documents(frame, folder).collect()}
+    assert found == {i: [*coder.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert 50256 in found[0]
+
+
 def test_mixing_meets_the_target_weights(spark):
     rows = spark.range(30_000).selectExpr("id as doc_id", "cast(id as string) as text",
                                           "case when id % 3 > 0 then 'big' when id % 2 = 0 then 'small' end as source")
