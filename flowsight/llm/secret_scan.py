@@ -14,11 +14,24 @@ from pyspark.sql import functions as F
 
 from flowsight.llm.frames import table
 
-#: A candidate: 16 or more characters that keys, tokens and passwords are made of.
+#: 16 or more characters that keys and tokens are made of: a candidate wherever they stand.
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
 #: Words that name a secret beside it.
-SECRET_NAMES = "(?i)(token|secret|passw|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth|bearer)"
-_WHITE = "[\\x20\\x09-\\x0D]+"
+SECRET_NAMES = "(?i)(token|secret|passw|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth(?!or(?!i))|bearer)"
+#: Where a word begins; white space stays with the word before it.
+_WORD_START = r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])"
+_NAME = SECRET_NAMES + r"""[a-z0-9+/_.-]*+["'\])]*+"""
+_SIGN = r"\s*+[=:]++>?+"
+_SCHEME = r"(?:(?:bearer|basic)\s++)?+"
+#: The name of a secret and what assigns a value to it.  Only a quoted value may stand on the next line.
+_ASSIGNED = _NAME + _SIGN + r"""(?:[ \t]*+|\s*+(?=["']))""" + _SCHEME
+_QUOTE = r"""(?<quote>"{3}|'{3}|["'])"""
+#: What is in quotes, or all up to white space; empty quotes are no value.
+_VALUE = rf"""(?!""(?!")|''(?!'))(?:{_QUOTE}.+?(?<!\\)\k<quote>|\S+(?<![,;]))"""
+#: An assigned value or another candidate, in group 3.  ``\k<named>`` is empty and matches only after an assignment.
+_FOUND = rf"(?:(?>[A-Za-z0-9+/_=-]*?{_ASSIGNED})(?<named>)|)(\k<named>{_VALUE}|{CANDIDATE})"
+#: A quoted value that its word doesn't close.
+_OPEN = rf"{_ASSIGNED}{_QUOTE}(?!.*\k<quote>).*\z"
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "known_words", "in_path", "named", "assigned", "quoted"]
 
 
@@ -32,8 +45,10 @@ def common_words(docs: DataFrame, sample_docs: int = 2000, most: int = 300) -> l
 def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     """One row for each candidate in the whole texts of ``docs`` (doc_id, text), with its place and features.
 
-    doc_id, word_at (number of the word that holds it, from 0), nth (from 0 in
-    that word), value and ``FEATURES``.  A candidate has at least one digit.
+    doc_id, word_at (number of the word it begins in, from 0), nth (from 0 in that
+    word), value and ``FEATURES``.  Candidates are all values assigned to the name
+    of a secret, whatever their length and characters, and all other runs of
+    ``CANDIDATE``.  A quoted value may hold spaces but no line break.
     Features: length; shares of digits and capitals; changes between kinds of
     characters, and distinct characters, for each character; share of letters in
     ``dictionary`` words; whether its word looks like a path or address; whether
@@ -41,26 +56,43 @@ def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     whether it is quoted.  Null and empty texts have no candidates.
     """
     # Words leave through a generator, so that the expressions below read them and don't split the text again.
-    words = docs.select("doc_id", F.explode(F.array(F.split("text", _WHITE))).alias("words"))
-    placed = F.filter(F.transform("words", lambda w, at: F.struct(at.alias("at"), w.alias("word"))),
-                      lambda x: (F.length(x["word"]) >= 16) & x["word"].rlike(CANDIDATE) & x["word"].rlike("[0-9]"))
-    before = lambda n: F.coalesce(F.when(F.col("x.at") >= n, F.get("words", F.col("x.at") - n)), F.lit(""))
-    found = (words.select("doc_id", "words", F.explode(placed).alias("x"))
-             .select("doc_id", F.col("x.at").alias("word_at"), F.col("x.word").alias("word"),
-                     before(1).alias("before"), before(2).alias("before_that")))
-    values = (found.select("*", F.posexplode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("nth", "value"))
-              .filter(F.col("value").rlike("[0-9]")))
+    texts = docs.select("doc_id", F.explode(F.array(F.struct(
+        F.split("text", _WORD_START).alias("words"), F.col("text").rlike(_NAME + _SIGN).alias("assigns")))).alias("text"))
+    words = F.col("text.words")
+
+    def holder(word: Column, at: Column) -> Column:
+        """The word with what its candidates are read from, or null if it has none."""
+        before = F.concat(F.coalesce(F.get(words, at - 2), F.lit("")), F.coalesce(F.get(words, at - 1), F.lit("")))
+        begun = F.concat(F.regexp_extract(before, rf"{_NAME}(?:{_SIGN}\s*+{_SCHEME})?+\s*$", 0), word)
+        part = F.when(F.col("text.assigns") & begun.rlike(f"^{_ASSIGNED}{_VALUE}"), begun).otherwise(word)
+        rest = F.when(F.col("text.assigns") & part.rlike(_OPEN), F.array_join(F.slice(words, at + 2, F.size(words)), ""))
+        return F.when(((F.length(word) >= 16) & word.rlike(CANDIDATE)) | (F.col("text.assigns") & part.rlike(_ASSIGNED + _VALUE)),
+                      F.struct(at.alias("word_at"), F.regexp_replace(word, r"\s+$", "").alias("word"), before.alias("before"),
+                               part.alias("part"), F.coalesce(rest, F.lit("")).alias("rest")))
+
+    held = (texts.select("doc_id", F.explode(F.filter(F.transform(words, holder), lambda x: x.isNotNull())).alias("x"))
+            .select("doc_id", "x.*"))
+    quote = F.regexp_extract("part", _OPEN, 2)
+    closed = F.regexp_extract(F.concat(quote, "rest"), r"""^("{3}|'{3}|["']).*?(?<!\\)\1""", 0)
+    whole = F.when(F.col("rest") == "", F.col("part")).otherwise(F.concat("part", F.substr(closed, F.length(quote) + 1)))
+    held = held.select("doc_id", "word_at", "word", "before", F.explode(F.array(whole)).alias("whole"))
+    bare = lambda x: F.regexp_replace(x, r"""^("{3}|'{3}|["'])(.*?)\1?$""", "$2")
+    every = lambda group: F.regexp_extract_all("whole", F.lit(_FOUND), F.lit(group))
+    pairs = F.zip_with(every(3), every(0), lambda x, y: F.struct(bare(x).alias("value"), (x != y).alias("given")))
+    values = (held.select("*", F.posexplode(pairs).alias("nth", "pair"))
+              .select("*", "pair.*").filter(F.col("value").rlike(r"\S")))
     value, size = F.col("value"), F.length("value")
     without = lambda pattern: F.length(F.regexp_replace(value, pattern, ""))
     known = size - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(dictionary, key=len, reverse=True)) or "$^", ""))
     flag = lambda test: test.cast("double")
-    head = F.concat_ws(" ", "before_that", "before", F.call_function("substring_index", F.col("word"), value, F.lit(1)))
+    head = F.concat("before", F.call_function("substring_index", F.col("word"), value, F.lit(1)))
     features: dict[str, Column] = {
         "length": size.cast("double"), "digits": 1 - without("[0-9]") / size, "capitals": 1 - without("[A-Z]") / size,
         "changes": F.length(F.regexp_replace(value, "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+", "x")) / size,
         "variety": F.size(F.array_distinct(F.split(value, ""))) / size, "known_words": known / size,
         "in_path": flag(F.col("word").rlike("://|\\.[a-z]{2,5}$|^[./~]|/.*/|@")),
-        "named": flag(head.rlike(SECRET_NAMES)), "assigned": flag(head.rlike("[=:]\\s*[\"']?$")),
+        "named": flag(F.col("given") | head.rlike(SECRET_NAMES)),
+        "assigned": flag(F.col("given") | head.rlike("[=:]\\s*[\"']?$")),
         "quoted": flag(F.col("word").rlike("^[^\"']*[\"']")),
     }
     return values.select("doc_id", "word_at", "nth", "value", *[c.alias(name) for name, c in features.items()])

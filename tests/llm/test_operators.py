@@ -195,6 +195,26 @@ def test_secret_candidates(spark):
     assert secret_scan.keep_secrets(secret_scan.find_candidates(frame, []), None).filter("secret").count() == 3
 
 
+def test_values_assigned_to_the_name_of_a_secret_are_candidates(spark):
+    # All names and values are made up for this test.
+    texts = {
+        'set password="Blue-Harbor7!" now': ["Blue-Harbor7!"],
+        'secret="qWmZkRtYpLsXvNbHgFdJ"': ["qWmZkRtYpLsXvNbHgFdJ"],
+        "DB_PASSWORD=k!9@x\nUSER=bob": ["k!9@x"],
+        "PASSWORD=\nUSER=bob password=''": [],
+        "api_key : 'two  words here' and more": ["two  words here"],
+        '{"auth_token": "a", "pwd":"b\'c"}, author: Ann': ["a", "b'c"],
+        "Authorization: Bearer x.y~z": ["x.y~z"],
+        "a plain qWmZkRtYpLsXvNbHgFdJ too": ["qWmZkRtYpLsXvNbHgFdJ"],
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for r in secret_scan.find_candidates(frame, []).orderBy("doc_id", "word_at", "nth").collect():
+        found[r["doc_id"]].append(r["value"])
+        assert r["named"] == r["assigned"] == float(r["doc_id"] != 7)
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.filter("doc_id < 0")
     assert near_dups.near_duplicates(none).count() == 0
