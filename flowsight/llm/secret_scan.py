@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm.frames import table
+from flowsight.llm.frames import stored, table
 
 #: 16 or more characters that keys and tokens are made of: a candidate wherever they stand.
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
@@ -35,10 +35,9 @@ _OPEN = rf"{_ASSIGNED}{_QUOTE}(?!.*\k<quote>).*\z"
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "known_words", "in_path", "named", "assigned", "quoted"]
 
 
-def common_words(docs: DataFrame, sample_docs: int = 2000, most: int = 300) -> list[str]:
-    """The ``most`` words of 4 to 12 letters that are in most of ``sample_docs`` documents chosen by a hash."""
-    sample = docs.filter("text is not null").select("text", F.xxhash64("doc_id").alias("place")).orderBy("place").limit(sample_docs)
-    words = sample.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("\\b[a-z]{4,12}\\b"), F.lit(0)))).alias("word"))
+def common_words(docs: DataFrame, most: int = 300) -> list[str]:
+    """The ``most`` words of 4 to 12 letters that are in most documents."""
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("\\b[a-z]{4,12}\\b"), F.lit(0)))).alias("word"))
     return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
@@ -134,8 +133,9 @@ def keep_secrets(candidates: DataFrame, forest: PipelineModel | None, threshold:
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate secret in all documents, by place and digest, with the forest's verdict."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    candidates = find_candidates(docs, common_words(docs))
+    # Training reads the candidates several times.  They are stored with digests, so no secret is written out.
+    candidates = stored(find_candidates(docs, common_words(docs)).withColumn("value", F.sha2("value", 256)), "candidates")
     forest = fit_forest(presumed_secrets(candidates))
     return (keep_secrets(candidates, forest)
-            .select("doc_id", "word_at", "nth", F.sha2("value", 256).alias("value_sha256"),
-                    F.length("value").alias("length"), "score", "secret"))
+            .select("doc_id", "word_at", "nth", F.col("value").alias("value_sha256"),
+                    F.col("length").cast("int").alias("length"), "score", "secret"))

@@ -215,6 +215,11 @@ def test_values_assigned_to_the_name_of_a_secret_are_candidates(spark):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_common_words_are_counted_in_all_documents(spark):
+    frame = spark.range(10_000, 12_500).selectExpr("id as doc_id", "translate(id, '0123456789', 'abcdefghij') as text")
+    assert len(secret_scan.common_words(frame, most=5_000)) == 2_500
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.filter("doc_id < 0")
     assert near_dups.near_duplicates(none).count() == 0
