@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import CountVectorizer
@@ -9,15 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsight.llm.frames import map_groups, stored, table
-from flowsight.session import scratch_path
+from flowsight.session import scratch_path, ship_package
+
+#: By byte: A-Z become a-z, all other ASCII but a-z becomes a space, and characters beyond ASCII stay.
+_NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+
 
-#: What stands between terms: all of ASCII but letters.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+def marked_terms(text: str, lang: str) -> str:
+    """The terms of a text, each behind its language and a zero character, between single spaces."""
+    terms = text.encode("utf-8", "replace").translate(_NORMAL).split()
+    mark = quote(lang, safe="").encode() + b"\0"
+    return b" ".join([mark + t for t in terms]).decode()
 
 
 def count_terms(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Count terms in ``docs`` (text, lang, source): the terms kept, and their counts in each source.
+    """Count terms in ``docs`` (text, lang, source; no nulls): the terms kept, and their counts in each source.
+
+    Terms are runs of letters a-z, whatever their case, and characters beyond ASCII.
 
     The first result has term_id, lang and term: the terms in at least ``min_docs``
     documents of a language.  The second has lang, source, term_id and n.
@@ -28,13 +38,18 @@ def count_terms(docs: DataFrame, min_docs: int = 10) -> tuple[DataFrame, DataFra
     added up in whole numbers before the shuffle.
     """
     spark = docs.sparkSession
-    words = F.array_remove(F.split(F.translate("text", _UPPER, _LOWER), BETWEEN), "")
-    marked = docs.select("lang", "source", F.transform(words, lambda w: F.concat("lang", F.lit("\0"), w)).alias("terms"))
+    ship_package(spark)
+
+    @F.pandas_udf("string")
+    def terms(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series([marked_terms(*x) for x in zip(texts, langs)], dtype=object)
+
+    marked = docs.select("lang", "source", F.array_remove(F.split(terms("text", "lang"), " "), "").alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_docs), vocabSize=2**31 - 1).fit(marked)
     path = scratch_path(spark, "vocabulary")
     model.save(path)  # the vocabulary as a table, without passing it through Python
     vocabulary = (spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("term_id", "marked"))
-                  .select("term_id", F.expr(r"substring_index(marked, '\0', 1)").alias("lang"),
+                  .select("term_id", F.url_decode(F.expr(r"substring_index(marked, '\0', 1)")).alias("lang"),
                           F.expr(r"substring_index(marked, '\0', -1)").alias("term")))
     vectors = model.transform(marked).select("lang", "source", F.unwrap_udt("counts").alias("v"))
     counts = (vectors.select("lang", "source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("x"))

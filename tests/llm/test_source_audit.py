@@ -18,10 +18,10 @@ def _docs():
     rng = random.Random(8)
     words = ["the", "The", "of", "çé", "ÉA", "a-b", "x1y", "naïve", "😀", "zz"] + [f"w{c}" for c in "abcdefghijkl"]
     rows = []
-    for k in range(150):
-        lang, source = rng.choice([("en", "s1"), ("en", "s2"), ("en", None), ("en", "s4"), ("de", "s1"), (None, "s1"), (None, "s2")])
+    for k in range(200):
+        lang, source = rng.choice([("en", "s1"), ("en", "s2"), ("en", None), ("en", "s4"), ("de", "s1"), ("d e+%é", "s1"), ("d e+%é", "s2"), (None, "s1"), (None, "s2")])
         rows.append((k, rng.choice([None, ""]) if k % 20 == 0 else " ".join(rng.choices(words, k=rng.randrange(1, 30))), lang, source))
-    rows += [(200, "once", "fr", "s1"), (201, "", "fr", "s2"), (202, None, "fr", "s3"), (203, "12 34", "en", "empty"),
+    rows += [(300, "once", "fr", "s1"), (301, "", "fr", "s2"), (202, None, "fr", "s3"), (203, "12 34", "en", "empty"),
              (204, "the of " * 50_000, "en", "s1"), rows[1], rows[1]]
     return [(*r, "mine", 1) for r in rows]
 
