@@ -125,6 +125,31 @@ def forecast_hosts(flows: DataFrame, host: str = "dst_ip", steps: int = 168, min
                        F.when(fitted, "ok").otherwise("failed").alias("status"))
 
 
+def backtest(series: DataFrame, keys=("attack_type",), held_out: int = 168, min_buckets: int = 216) -> DataFrame:
+    """Hold out the last buckets of each series and compare two forecasts of them.
+
+    Takes series of at least ``min_buckets`` buckets.  Both models see only the
+    buckets before the held-out ones.  Returns per series: n_train (buckets seen),
+    actual_total (attacks held out), naive_mae and sarima_mae (mean absolute
+    error per bucket) and better, the model with the lower error.  Where SARIMA
+    can't be fitted, its error is null and 'naive' is better; other series go on.
+    """
+    keys = list(keys)
+    every = Window.partitionBy(*keys)
+    aged = reliable(series.withColumns({"age": F.row_number().over(every.orderBy(F.desc("bucket"))),
+                                        "buckets": F.count(F.lit(1)).over(every)}).filter(F.col("buckets") >= min_buckets))
+    seen = aged.filter(F.col("age") > held_out).drop("age", "buckets")
+    actual = aged.filter(F.col("age") <= held_out).select(*keys, "bucket", "buckets", "attacks")
+    naive = seasonal_naive(seen, keys, steps=held_out).select(*keys, "bucket", F.col("forecast").alias("naive"))
+    fitted = sarima(seen, keys, steps=held_out).select(*keys, "bucket", F.col("forecast").alias("sarima"))
+    error = lambda model: F.avg(F.abs(F.col(model) - F.col("attacks")))
+    fine = F.count_if(F.abs("sarima") < float("inf")) == held_out  # false for null, NaN and infinite forecasts
+    return (actual.join(naive, [*keys, "bucket"]).join(fitted, [*keys, "bucket"], "left").groupBy(*keys)
+            .agg((F.max("buckets") - held_out).alias("n_train"), F.sum("attacks").cast("bigint").alias("actual_total"),
+                 error("naive").alias("naive_mae"), F.when(fine, error("sarima")).alias("sarima_mae"))
+            .withColumn("better", F.when(F.col("sarima_mae") < F.col("naive_mae"), "sarima").otherwise("naive")))
+
+
 def attack_outlook(flows: DataFrame, min_buckets: int = 48) -> DataFrame:
     """Attacks per hour, day, week and month, with hours and days continued for seven days.
 

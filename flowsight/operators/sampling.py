@@ -92,6 +92,10 @@ def _group_key(group_cols) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
 
 
+#: Places of drawn rows that are sent to every task: about 50 MB.
+FEW_PLACES = 500_000
+
+
 def priority_histogram(df: DataFrame, group_cols: list[str], salt: str, seed: int = 42):
     """(keyed frame, histogram): rows per (group, top 16 bits of priority), checkpointed.
 
@@ -124,7 +128,12 @@ def mark_by_quota(df: DataFrame, group_cols: list[str], quotas, salt: str,
         known = [ROW_ID] if ROW_ID in df.columns else []
         narrow = df.select(PLACE, *known, *group_cols, _content_hash(df).alias(_CONTENT))
         marked = mark_by_quota(narrow.withColumnRenamed(PLACE, "__place"), group_cols, quotas, salt, flag, seed, only_taken)
-        return (df.drop(ROW_ID).join(marked.select(F.col("__place").alias(PLACE), ROW_ID, flag), PLACE).drop(PLACE))
+        places = marked.select(F.col("__place").alias(PLACE), ROW_ID, flag)
+        if only_taken:
+            places = reliable(places)
+            if places.count() <= FEW_PLACES:  # the table's wide rows stay where they are read
+                places = F.broadcast(places)
+        return df.drop(ROW_ID).join(places, PLACE).drop(PLACE)
     d, hist = priority_histogram(df, group_cols, salt, seed)
     q = quotas(group_sizes(hist, group_cols)) if callable(quotas) else quotas
     q = q.select(_group_key(group_cols).alias("__g"), F.col("quota").cast("long").alias("__q"))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
 from flowsight.operators import (approx, cleaning, drift, evaluation, forecast, incidents, ingest, models, profiling,
-                                 rebalance, sampling, synthetic, timeseries)
+                                 publishing, rebalance, sampling, synthetic, timeseries)
 from flowsight.operators import features as feats
-from flowsight.plans import pipelines, training
+from flowsight.plans import detection, pipelines, training
 from flowsight.session import reliable, scratch_path
 from flowsight.sources import landing, sinks
 from flowsight.sources.tables import (flow_table_profile, read_flow_table, read_flows,
@@ -124,6 +124,13 @@ def dedup_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     return _rows_per_file(flows, _delivered(cleaning.dedup_flows(flows), "distinct-flows"), "rows_out")
 
 
+def publish_daily_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the distinct flows of both sensors and report the published table day by day."""
+    root = scratch_path(spark, "published-flows")
+    publishing.publish_flows(root, [_flows(spark, folder), read_flows(spark, folder, "branch_flows")])
+    return publishing.published_days(spark, root)
+
+
 def numeric_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the feature table and describe each feature: rows and sum as stored, values that were filled."""
     flows = _flows(spark, folder)
@@ -140,13 +147,14 @@ def select_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derive_flow_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    derived = cleaning.derive_flow_metrics(_flows(spark, folder))
+    """Store the flows with their derived measures computed anew, and return those and their inputs."""
+    derived = _delivered(cleaning.derive_flow_metrics(_flows(spark, folder)), "derived-flows")
     return derived.select(*cleaning.DERIVED_INPUTS, *cleaning.DERIVED_OUTPUTS)
 
 
 def read_flow_table_job(spark: SparkSession, folder: str) -> DataFrame:
     target = read_table(spark, folder, "target_columns")
-    flows = read_flow_table(spark, table_path(folder, "network_flows"), target)
+    flows = _delivered(read_flow_table(spark, table_path(folder, "network_flows"), target), "typed-flows")
     return flow_table_profile(flows, target)
 
 
@@ -250,31 +258,31 @@ def csv_ingest_resume_job(spark: SparkSession, folder: str) -> DataFrame:
 # Sampling and splitting ------------------------------------------------------
 
 def stratified_fraction_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.stratified_fraction(read_flows(spark, folder, locate=True), rows=50_000)
-    return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
+    sample, counts = sampling.stratified_fraction(_keyed(spark, folder), rows=50_000)
+    return counts.select("label", "rows_in").join(sampling.taken_counts(_delivered(sample, "fraction-sample")), "label", "left") \
         .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def stratified_cap_job(spark: SparkSession, folder: str) -> DataFrame:
-    sample, counts = sampling.stratified_cap(read_flows(spark, folder, locate=True), rows=50_000)
-    return counts.select("label", "rows_in").join(sampling.taken_counts(sample), "label", "left") \
+    sample, counts = sampling.stratified_cap(_keyed(spark, folder), rows=50_000)
+    return counts.select("label", "rows_in").join(sampling.taken_counts(_delivered(sample, "capped-sample")), "label", "left") \
         .select("label", "rows_in", F.coalesce("rows_taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def read_sampled_job(spark: SparkSession, folder: str) -> DataFrame:
     sample, _ = sampling.read_sampled(_keyed(spark, folder), rows=50_000, positive=ATTACK)
-    return sampling.taken_counts(sample)
+    return sampling.taken_counts(_delivered(sample, "working-sample"))
 
 
 def sample_per_class_job(spark: SparkSession, folder: str) -> DataFrame:
     sample, counts = sampling.sample_per_class(read_flows(spark, folder, locate=True), per_group=150_000)
-    taken = sample.groupBy(F.col("is_benign").alias("__b")).agg(F.count(F.lit(1)).alias("taken"))
+    taken = _delivered(sample, "class-sample").groupBy(F.col("is_benign").alias("__b")).agg(F.count(F.lit(1)).alias("taken"))
     return counts.join(taken, counts["is_benign"].eqNullSafe(taken["__b"]), "left").select(
         "is_benign", "rows_in", F.coalesce("taken", F.lit(0)).cast("bigint").alias("rows_taken"))
 
 
 def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    split = sampling.random_split(read_flows(spark, folder, locate=True), test_share=0.3)
+    split = _delivered(sampling.random_split(_keyed(spark, folder), test_share=0.3), "random-split")
     both = spark.createDataFrame([("train",), ("test",)], "split string")
     counts = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     return both.join(counts, "split", "left").select(
@@ -282,7 +290,7 @@ def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    split = sampling.stratified_split(read_flows(spark, folder, locate=True), test_share=0.2, positive=MALICIOUS)
+    split = _delivered(sampling.stratified_split(_keyed(spark, folder), test_share=0.2, positive=MALICIOUS), "stratified-split")
     counts = split.groupBy("label", "split").agg(F.count(F.lit(1)).alias("rows"))
     cells = split.select("label").distinct().select(
         "label", F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
@@ -331,7 +339,7 @@ def smote_job(spark: SparkSession, folder: str) -> DataFrame:
     filled = cleaning.numeric_features(flows, exclude=("label", "timestamp", sampling.ROW_ID))
     factors = feats.factors_dict(feats.fit_scale_factors(filled))
     x = feats.assemble(flows, factors, numeric, [], positive=MALICIOUS, keep=(sampling.ROW_ID,))
-    out = rebalance.smote(x)
+    out = _delivered(rebalance.smote(x), "rebalanced-flows")
     return out.groupBy("label", "synthetic").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -393,6 +401,17 @@ def evaluate_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.evaluate_model(model, prepared.test, "random_forest", ATTACK, NEGATIVE)
 
 
+def detect_landed_attacks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save a detector on the flow table, then raise alerts in the landed CSV files."""
+    model = detection.train_detector(_flows(spark, folder), scratch_path(spark, "detector"))
+    return detection.detect_in_landed_files(spark, model, *_landing(spark, folder), scratch_path(spark, "detection"))
+
+
+def detector_aging_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Detectors trained on the flows before 30 March 2026, evaluated week by week after that."""
+    return detection.detector_aging(_flows(spark, folder), "2026-03-30 00:00:00", scratch_path(spark, "aging-detectors"))
+
+
 # Forecasting ---------------------------------------------------------------
 
 def _forecastable_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,6 +444,10 @@ def seasonal_naive_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
                                    period=24, z=forecast.Z80)
 
 
+def forecast_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.backtest(timeseries.attacks_by_type(_flows(spark, folder)))
+
+
 def forecast_attacks_job(spark: SparkSession, folder: str) -> DataFrame:
     series = timeseries.attacks_over_time(_flows(spark, folder))
     return forecast.whole_table_sarima(series, order=(1, 1, 1), seasonal=(0, 1, 1, 24), steps=48,

@@ -72,14 +72,6 @@ CATALOG_TYPES = {
 }
 
 
-def catalog_type_expr(col: str = "data_type"):
-    """Column expression mapping a catalog type name to its Spark type name."""
-    expr = F.lit(None).cast("string")
-    for name, spark_type in CATALOG_TYPES.items():
-        expr = F.when(F.col(col) == name, F.lit(spark_type)).otherwise(expr)
-    return expr
-
-
 def declared_schema(target_columns: DataFrame) -> T.StructType:
     """Build a StructType from a target_columns table (85 small rows)."""
     rows = target_columns.select("column_name", "ordinal", "data_type").orderBy("ordinal").collect()

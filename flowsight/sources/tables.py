@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowsight.schema import FLOW_SCHEMA, catalog_type_expr, conform, declared_schema
+from flowsight.schema import FLOW_SCHEMA, conform, declared_schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -75,7 +75,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, properties: dict | N
 
 
 def flow_table_profile(flows: DataFrame, target_columns: DataFrame) -> DataFrame:
-    """Per declared column: its Spark type, the row count and the non-null count.
+    """Per declared column: its Spark type in ``flows``, the row count and the non-null count.
 
     One aggregation pass computes every column's non-null count; the result is
     unpivoted into one row per column and joined with the (85-row) catalog.
@@ -84,11 +84,9 @@ def flow_table_profile(flows: DataFrame, target_columns: DataFrame) -> DataFrame
     aggs = [F.count(F.lit(1)).alias("__rows")] + [
         F.count(F.col(f"`{c}`")).alias(f"nn_{i}") for i, c in enumerate(cols)]
     wide = flows.agg(*aggs)
-    stack = ", ".join(f"'{c}', nn_{i}" for i, c in enumerate(cols))
-    long = wide.selectExpr("__rows AS rows", f"stack({len(cols)}, {stack}) AS (column_name, non_null)")
-    catalog = target_columns.select(
-        "column_name", F.col("ordinal").cast("int").alias("ordinal"),
-        catalog_type_expr("data_type").alias("spark_type"))
+    stack = ", ".join(f"'{c}', '{t}', nn_{i}" for i, (c, t) in enumerate(flows.dtypes))
+    long = wide.selectExpr("__rows AS rows", f"stack({len(cols)}, {stack}) AS (column_name, spark_type, non_null)")
+    catalog = target_columns.select("column_name", F.col("ordinal").cast("int").alias("ordinal"))
     return catalog.join(F.broadcast(long), "column_name", "left").select(
         "column_name", "ordinal", "spark_type",
         F.col("rows").cast("bigint").alias("rows"), F.col("non_null").cast("bigint").alias("non_null"))
