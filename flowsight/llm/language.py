@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsight.llm.frames import held_out, hidden, table
 from flowsight.session import ship_package
 
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")  # also finds signs such as \u00b2
 _BUCKETS = 1 << 15
 _MOST_LANGUAGES = 256
 
@@ -35,13 +35,13 @@ class LanguageMixture:
         self.logs = np.log(likelihoods)
 
     def infer(self, text: str | None) -> dict[str, float]:
-        """Proportion of each language in the chosen set; empty for a text without letters.
+        """Proportion of each language in the chosen set; empty for a text without letters or without known languages.
 
         Starts with the likeliest single language and adds the one with the
         steepest rise of the likelihood while the penalised likelihood grows.
         Each set's proportions come from expectation-maximisation.
         """
-        if not text or not _LETTER.search(text):
+        if not self.languages or not any(m.group().isalpha() for m in _MAYBE_LETTER.finditer(text or "")):
             return {}
         every = ngram_counts(text)
         seen = np.flatnonzero(every)
@@ -78,12 +78,16 @@ def fit_languages(docs: DataFrame, per_language: int = 2000, seed: int = 5) -> L
 
     Reads at most ``per_language`` documents of each language, chosen by a hash
     of doc_id, whole.  Spark counts; one row for each language and bucket comes to the
-    driver, which is why more than 256 languages are refused.
+    driver, which is why more than 256 languages are refused.  Without any language
+    tag every text is ``und``.
     """
     ship_package(docs.sparkSession)
     chosen = hidden("doc")
     ranked = (docs.filter("lang is not null and text is not null and doc_id is not null")
               .selectExpr("lang", "doc_id", f"xxhash64({seed}, doc_id) as place")
+              # The first rows of each of 64 parts hold the first of the whole, so no task ranks a common language.
+              .selectExpr("*", "row_number() over (partition by lang, pmod(place, 64) order by place, doc_id) as part_nth")
+              .filter(F.col("part_nth") <= per_language)
               .selectExpr("lang", "doc_id", "row_number() over (partition by lang order by place, doc_id) as nth")
               .filter(F.col("nth") <= per_language).select(F.col("doc_id").alias(chosen)).distinct())
     languages = sorted(r[0] for r in docs.filter("lang is not null").select("lang").distinct().limit(_MOST_LANGUAGES + 1).collect())

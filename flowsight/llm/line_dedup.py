@@ -18,7 +18,8 @@ def _line_key(line: Column) -> Column:
 def drop_common_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> DataFrame:
     """Drop lines whose normalised form is in at least ``min_docs`` documents, but for one document.
 
-    Adds n_lines (before), n_dropped and kept_text to all columns of ``docs``.
+    Adds n_lines (before), n_dropped and kept_text to all columns of ``docs``;
+    existing columns of these names are replaced.
     Lines of fewer than ``min_chars`` code points stay.  The document with the
     largest doc_id that holds a line keeps all its copies of it; the others lose
     theirs.  A null or empty text is one empty line and stays as it is.  Rows
@@ -43,7 +44,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
     none = F.array().cast("array<int>")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce(dropped, none))
     return (own.join(lost, own["doc_id"].eqNullSafe(lost[dropped + "_id"]) & (own[row_hash] == lost[dropped + "_row"]), "left")
-            .select(*[own[c] for c in docs.columns], F.size(lines).cast("long").alias("n_lines"),
+            .select(*[own[c] for c in docs.columns if c not in ("n_lines", "n_dropped", "kept_text")], F.size(lines).cast("long").alias("n_lines"),
                     F.size(F.coalesce(dropped, none)).cast("long").alias("n_dropped"),
                     F.array_join(F.transform(kept, lambda at: F.get(F.col(lines), at)), "\n").alias("kept_text")))
 

@@ -97,20 +97,28 @@ class LineField:
         return np.array(labels[::-1])
 
 
-def train_field(texts: list[np.ndarray], labels: list[int], steps: int = 200, rate: float = 0.1,
-                decay: float = 1e-3) -> LineField:
-    """Fit a field by maximum conditional likelihood; all lines of a text carry the text's label.
+def splice(good: np.ndarray, bad: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of a good and a bad text in turn, each text cut once at random, and the label of every line."""
+    a, b = rng.integers(0, len(good) + 1), rng.integers(0, len(bad) + 1)
+    parts = [(good[:a], 1), (bad[:b], 0), (good[a:], 1), (bad[b:], 0)]
+    return np.concatenate([x for x, _ in parts]), np.concatenate([np.full(len(x), y) for x, y in parts])
 
-    Forward and backward sums run over all texts at once, padded to the longest.
+
+def train_field(texts: list[np.ndarray], labels: list[np.ndarray], steps: int = 200, rate: float = 0.1,
+                decay: float = 1e-3, run: int = 64) -> LineField:
+    """Fit a field by maximum conditional likelihood to texts with a label for each line.
+
+    Texts are cut into runs of at most ``run`` lines, so that forward and backward
+    sums go over all runs at once and long texts don't widen the arrays.  Every line takes part.
     """
-    length = np.array([len(x) for x in texts])
-    rows = np.zeros((length.max(), len(texts), FEATURES))
-    for k, x in enumerate(texts):
+    runs = [(x[k:k + run], y[k:k + run]) for x, y in zip(texts, labels) for k in range(0, len(x), run)]
+    length = np.array([len(x) for x, _ in runs])
+    rows, truth = np.zeros((length.max(), len(runs), FEATURES)), np.zeros((length.max(), len(runs), 2))
+    for k, (x, y) in enumerate(runs):
         rows[:len(x), k] = x
+        truth[np.arange(len(y)), k, y] = 1
     present = np.arange(len(rows))[:, None] < length[None]
-    truth = np.eye(2)[np.array(labels)]
-    weight = 1 / np.maximum(truth.sum(axis=0), 1)[np.array(labels)] / 2
-    truth_pairs = truth[:, :, None] * truth[:, None, :]
+    truth_pairs = truth[:-1, :, :, None] * truth[1:, :, None, :]
     w = np.zeros(FEATURES * 2 + 4)
     moment, scale = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
@@ -127,22 +135,24 @@ def train_field(texts: list[np.ndarray], labels: list[int], steps: int = 200, ra
             backward[t] = np.where(present[t + 1][:, None], new, 0)
         total = np.logaddexp(forward[-1][:, 0], forward[-1][:, 1])
         chance = np.exp(forward + backward - total[None, :, None]) * present[:, :, None]
-        error = (chance - truth[None] * present[:, :, None]) * weight[None, :, None]
         pairs = np.exp(forward[:-1, :, :, None] + transition + (score + backward)[1:, :, None, :] - total[None, :, None, None])
-        gap = (pairs - truth_pairs[None]) * (present[1:] * weight[None])[:, :, None, None]
-        gradient = np.r_[np.einsum("tnf,tnl->fl", rows, error).ravel(), gap.sum(axis=(0, 1)).ravel()] / 10 + decay * w
+        gap = (pairs - truth_pairs) * present[1:, :, None, None]
+        gradient = np.r_[np.einsum("tnf,tnl->fl", rows, chance - truth).ravel(), gap.sum(axis=(0, 1)).ravel()] / length.sum() + decay * w
         moment = 0.9 * moment + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
         w = w - rate * (moment / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
     return LineField(w[:-4].reshape(FEATURES, 2), w[-4:].reshape(2, 2))
 
 
-def fit_field(docs: DataFrame, labels: DataFrame, per_class: int = 1500, lines: int = 48, seed: int = 9) -> LineField:
+def fit_field(docs: DataFrame, labels: DataFrame, per_class: int = 1500, seed: int = 9) -> LineField:
     """Train on ``docs`` (doc_id, text) whose quality is known from ``labels`` (doc_id, quality 0 or 1).
 
     Uses ``per_class`` documents of either quality at most, chosen by a hash of
-    doc_id, and a run of at most ``lines`` lines from the middle of each.  Raises
-    ValueError unless there are documents of both.
+    doc_id, with all their lines.  Only documents have labels, so training texts
+    are spliced from a good and a bad document each: there the label of every
+    line is known, and the field learns where one kind of text gives way to the
+    other.  The unspliced documents are trained on too.  Without documents of
+    both qualities every line counts as content.
     """
     ship_package(docs.sparkSession)
     own = hidden("doc")
@@ -153,16 +163,19 @@ def fit_field(docs: DataFrame, labels: DataFrame, per_class: int = 1500, lines:
 
     @F.pandas_udf("array<float>")
     def features(texts: pd.Series) -> pd.Series:
-        found = (line_features(x)[0] for x in texts)
-        return pd.Series([x[max(0, len(x) - lines) // 2:][:lines].astype(np.float32).ravel() for x in found])
+        return pd.Series([line_features(x)[0].astype(np.float32).ravel() for x in texts])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col(own))
             .select("doc_id", "quality", features("text").alias("features")).filter(F.size("features") > 0)
             .orderBy("doc_id").toPandas())
-    if rows["quality"].nunique() < 2:
-        raise ValueError("documents of good and of bad quality are needed")
-    return train_field([np.asarray(x, dtype=np.float64).reshape(-1, FEATURES) for x in rows["features"]],
-                       rows["quality"].tolist())
+    lines = [np.asarray(x, dtype=np.float64).reshape(-1, FEATURES) for x in rows["features"]]
+    bad, good = ([x for x, q in zip(lines, rows["quality"]) if q == label] for label in (0, 1))
+    if not bad or not good:
+        return LineField(np.eye(FEATURES, 2, 1), np.zeros((2, 2)))
+    rng, most = np.random.default_rng(seed), max(len(bad), len(good))
+    pairs = [(good[k % len(good)], bad[k % len(bad)]) for k in range(most)]
+    texts = [splice(*pair, rng) for pair in pairs] + [(x, np.full(len(x), 1 - k)) for pair in pairs for k, x in enumerate(pair)]
+    return train_field([x for x, _ in texts], [y.astype(np.int64) for _, y in texts])
 
 
 def judge_lines(docs: DataFrame, field: LineField, name: str = "judged", min_words: int = 50,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.frames import hidden, table
-from flowsight.session import ship_package
+from flowsight.session import reliable, ship_package
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -42,8 +42,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size_factor: float = 1.0, s
     mean is the repetition rate of its source: expected rows are ``size_factor``
     times those of ``docs``.  The draw inverts the distribution at a hash of
     seed, doc_id and text, so it is the same on every run and for any storage
-    layout; rows that repeat both get equal counts.  Adds ``copy`` (from 0) to
-    the columns of ``docs`` and puts all rows in random order.
+    layout; rows that repeat both get equal counts.  Adds ``copy`` (from 0; an
+    existing column of that name is replaced) to the columns of ``docs`` and puts all rows in random order.
 
     A null source is a source of its own.  Sources without a positive weight get
     no copies.  Counts of rows are taken over the whole table.
@@ -63,6 +63,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size_factor: float = 1.0, s
     rates = (present.crossJoin(F.broadcast(totals))
              .select(own_source, (F.col("weight") / F.col("all_weight") * F.col("all_rows") * size_factor / F.col("n")).alias("rate"))
              .select(own_source, steps("rate").alias(draw)))
+    rates = reliable(rates)
+    if rates.count() <= 20_000:  # some MB at most: texts needn't be dealt out by source first
+        rates = F.broadcast(rates)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]), 11) + F.lit(0.5)) / F.lit(2.0**53)
     copies = F.col(f"{draw}.first") + F.size(F.filter(f"{draw}.steps", lambda p: p < F.col(place)))
     drawn = (docs.withColumn(place, uniform).join(rates, docs["source"].eqNullSafe(F.col(own_source)))

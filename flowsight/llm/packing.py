@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,11 @@ from flowsight.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Splitting fails on some longer runs of white space.
+_LONG_SPACE = 100_000
+_SPACE = re.compile(r"\s+")
+
+
 class TokenIds(dict):
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
@@ -27,16 +33,20 @@ class TokenIds(dict):
     characters, so text can be cut before any single space between two such
     characters.  The ids of each piece are remembered; ``most`` bounds how many.
     Texts in ``added`` become the one id given there wherever they stand.
+    ``definition``, the tokenizer's JSON, serves texts with very long runs of white space.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 200_000, added: dict[str, int] | None = None):
+    def __init__(self, ranks: dict[bytes, int], most: int = 200_000, added: dict[str, int] | None = None, definition: str = ""):
         import tiktoken
 
         super().__init__()
         self.coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added or {})
-        self.most, self.added = most, tuple(added or ())
+        self.most, self.added, self.definition = most, tuple(added or ()), definition
 
     def plain(self, text: str) -> bytes:
+        if len(text) > _LONG_SPACE and any(m.end() - m.start() > _LONG_SPACE for m in _SPACE.finditer(text)):
+            from tokenizers import Tokenizer
+            return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return np.array(self.coder.encode(text, allowed_special="all", disallowed_special=()), dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes | None:
@@ -125,12 +135,14 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, en
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         vocabulary = docs.sparkSession.sparkContext.broadcast(lines.read())  # about 1 MB
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        added = {x["content"]: x["id"] for x in json.load(file)["added_tokens"]}
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())  # about 3 MB
+    added = {x["content"]: x["id"] for x in json.loads(definition.value)["added_tokens"]}
     closing = np.array([end_id], dtype="<u4").tobytes()
     names = ["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = TokenIds({base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())}, added=added)
+        coder = TokenIds({base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.value.splitlines())},
+                         added=added, definition=definition.value)
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 33)
         rows: list[tuple] = []
 

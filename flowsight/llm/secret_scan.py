@@ -32,6 +32,8 @@ _VALUE = rf"""(?!""(?!")|''(?!'))(?:{_QUOTE}.+?(?<!\\)\k<quote>|\S+(?<![,;]))"""
 _FOUND = rf"(?:(?>[A-Za-z0-9+/_=-]*?{_ASSIGNED})(?<named>)|)(\k<named>{_VALUE}|{CANDIDATE})"
 #: A quoted value that its word doesn't close.
 _OPEN = rf"{_ASSIGNED}{_QUOTE}(?!.*\k<quote>).*\z"
+#: A quoted value from its first quote to the one that closes it.
+_CLOSED = r"""^("{3}|'{3}|["']).*?(?<!\\)\1"""
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "known_words", "in_path", "named", "assigned", "quoted"]
 
 
@@ -64,7 +66,12 @@ def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
         before = F.concat(F.coalesce(F.get(words, at - 2), F.lit("")), F.coalesce(F.get(words, at - 1), F.lit("")))
         begun = F.concat(F.regexp_extract(before, rf"{_NAME}(?:{_SIGN}\s*+{_SCHEME})?+\s*$", 0), word)
         part = F.when(F.col("text.assigns") & begun.rlike(f"^{_ASSIGNED}{_VALUE}"), begun).otherwise(word)
-        rest = F.when(F.col("text.assigns") & part.rlike(_OPEN), F.array_join(F.slice(words, at + 2, F.size(words)), ""))
+        # A value ends on its line, so the next words are mostly enough; only longer ones read on.
+        ahead = lambda most: F.array_join(F.slice(words, at + 2, most), "")
+        ends = lambda text: F.concat(F.regexp_extract(part, _OPEN, 2), text).rlike(_CLOSED + r"|\n")
+        rest = F.when(F.col("text.assigns") & part.rlike(_OPEN),
+                      F.when(ends(ahead(F.lit(32))), ahead(F.lit(32))).when(ends(ahead(F.lit(4096))), ahead(F.lit(4096)))
+                      .otherwise(ahead(F.size(words))))
         return F.when(((F.length(word) >= 16) & word.rlike(CANDIDATE)) | (F.col("text.assigns") & part.rlike(_ASSIGNED + _VALUE)),
                       F.struct(at.alias("word_at"), F.regexp_replace(word, r"\s+$", "").alias("word"), before.alias("before"),
                                part.alias("part"), F.coalesce(rest, F.lit("")).alias("rest")))
@@ -72,7 +79,7 @@ def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     held = (texts.select("doc_id", F.explode(F.filter(F.transform(words, holder), lambda x: x.isNotNull())).alias("x"))
             .select("doc_id", "x.*"))
     quote = F.regexp_extract("part", _OPEN, 2)
-    closed = F.regexp_extract(F.concat(quote, "rest"), r"""^("{3}|'{3}|["']).*?(?<!\\)\1""", 0)
+    closed = F.regexp_extract(F.concat(quote, "rest"), _CLOSED, 0)
     whole = F.when(F.col("rest") == "", F.col("part")).otherwise(F.concat("part", F.substr(closed, F.length(quote) + 1)))
     held = held.select("doc_id", "word_at", "word", "before", F.explode(F.array(whole)).alias("whole"))
     bare = lambda x: F.regexp_replace(x, r"""^("{3}|'{3}|["'])(.*?)\1?$""", "$2")

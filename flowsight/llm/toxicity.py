@@ -55,6 +55,10 @@ class ToxicityModel:
         return values
 
 
+#: What is learned without any example.
+NOTHING_TOXIC = ToxicityModel({}, np.zeros((1, 0)), np.array([-9.0]))
+
+
 def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int,
                      steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic weights and bias from the feature rows of positive and unlabelled examples.
@@ -93,13 +97,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
     ``most_unlabelled`` others, chosen by a hash of doc_id, whole.  The class prior is the
     share of toxic ones among all labelled documents.  The ``words`` that are
     most typical of toxic documents, against unlabelled ones, are the features.
-    Raises ValueError where no toxic document is given.
+    Without a confirmed toxic document every text gets a score near 0.
     """
     ship_package(docs.sparkSession)
     known = labels.filter("toxic is not null and doc_id is not null")
     toxic, judged = known.agg(F.sum((F.col("toxic") == 1).cast("long")), F.count(F.lit(1))).first()
     if not toxic:
-        raise ValueError("no confirmed toxic document to learn from")
+        return NOTHING_TOXIC
     own = hidden("doc")
     place = F.xxhash64(F.lit(seed), "doc_id")
     positive_ids = (known.filter("toxic = 1").select(F.col("doc_id").alias(own)).distinct()
@@ -118,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
               .agg(F.sum("kind").alias("p"), F.sum(1 - F.col("kind")).alias("u")))
     n_p, n_u = (sample.agg(F.sum("kind"), F.sum(1 - F.col("kind"))).first())
     if not n_p:
-        raise ValueError("no confirmed toxic document to learn from")
+        return NOTHING_TOXIC
     p, u = (F.col("p") + 0.05) / (n_p + 0.1), (F.col("u") + 0.05) / ((n_u or 0) + 0.1)
     typical = (counts.filter("p > 1 or p + u > 20").withColumn("gain", p * F.log(p / u) + (1 - p) * F.log((1 - p) / (1 - u)))
                .filter(p > u).orderBy(F.desc("gain"), "word").limit(words))
@@ -137,7 +141,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add the probability that each whole text is toxic; an existing column ``name`` is replaced."""
+    """Add the probability that each whole text is toxic; an existing column ``name`` is replaced.
+
+    Null and empty texts get the score of a text without known words.  A task
+    reads one batch of texts at a time, each from its first to its last word.
+    """
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")

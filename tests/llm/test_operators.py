@@ -165,7 +165,7 @@ def test_vectors_match_all_pairs(spark):
 def test_line_labels_and_measures(docs):
     good = np.array([[1, 0.4, 0, 0.1, 0, 0.2, 0.6, 1, 0]] * 5, dtype=float)
     bad = np.array([[1, 0.1, 2, 1.5, 1, 2, 0.9, 0, 1]] * 5, dtype=float)
-    field = line_labels.train_field([good, bad] * 10, [1, 0] * 10)
+    field = line_labels.train_field([good, bad, np.r_[good, bad]] * 10, [np.ones(5, int), np.zeros(5, int), np.repeat([1, 0], 5)] * 10)
     assert field.decode(np.r_[good, bad]).tolist() == [1] * 5 + [0] * 5
     assert line_labels.text_measures("a b c a b c\nx | y\nx | y") == (12, 12, 2, 1, 12)
     rows = {r["doc_id"]: r["judged"] for r in line_labels.judge_lines(docs, field).collect()}
