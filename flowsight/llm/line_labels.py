@@ -109,35 +109,39 @@ def train_field(texts: list[np.ndarray], labels: list[np.ndarray], steps: int =
     """Fit a field by maximum conditional likelihood to texts with a label for each line.
 
     Texts are cut into runs of at most ``run`` lines, so that forward and backward
-    sums go over all runs at once and long texts don't widen the arrays.  Every line takes part.
+    sums go over all runs at once.  Every line takes part.
     """
-    runs = [(x[k:k + run], y[k:k + run]) for x, y in zip(texts, labels) for k in range(0, len(x), run)]
+    runs = sorted(((x[k:k + run], y[k:k + run]) for x, y in zip(texts, labels) for k in range(0, len(x), run)),
+                  key=lambda r: -len(r[0]))
+    # First the first lines of all runs, then the second lines of those that have one, and so on.
     length = np.array([len(x) for x, _ in runs])
-    rows, truth = np.zeros((length.max(), len(runs), FEATURES)), np.zeros((length.max(), len(runs), 2))
-    for k, (x, y) in enumerate(runs):
-        rows[:len(x), k] = x
-        truth[np.arange(len(y)), k, y] = 1
-    present = np.arange(len(rows))[:, None] < length[None]
-    truth_pairs = truth[:-1, :, :, None] * truth[1:, :, None, :]
+    going = [int((length > t).sum()) for t in range(length[0] + 1)]
+    start = np.cumsum([0, *going])
+    rows = np.concatenate([np.stack([x[t] for x, _ in runs[:n]]) for t, n in enumerate(going) if n])
+    truth = np.eye(2)[np.concatenate([[y[t] for _, y in runs[:n]] for t, n in enumerate(going) if n])]
+    owner = np.concatenate([np.arange(n) for n in going])
+    last = start[length - 1] + np.arange(len(runs))
+    here, ahead = (np.concatenate([start[t + k] + np.arange(n) for t, n in enumerate(going[1:])]) for k in (0, 1))
+    truth_pairs = truth[here].T @ truth[ahead]
     w = np.zeros(FEATURES * 2 + 4)
     moment, scale = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         emission, transition = w[:-4].reshape(FEATURES, 2), w[-4:].reshape(2, 2)
         score = rows @ emission
-        forward, backward = np.empty_like(score), np.zeros_like(score)
-        forward[0] = score[0]
-        for t in range(1, len(rows)):
-            new = np.logaddexp(forward[t - 1][:, :1] + transition[0], forward[t - 1][:, 1:] + transition[1]) + score[t]
-            forward[t] = np.where(present[t][:, None], new, forward[t - 1])
-        for t in range(len(rows) - 2, -1, -1):
-            ahead = backward[t + 1] + score[t + 1]
-            new = np.logaddexp(ahead[:, :1] + transition[:, 0], ahead[:, 1:] + transition[:, 1])
-            backward[t] = np.where(present[t + 1][:, None], new, 0)
-        total = np.logaddexp(forward[-1][:, 0], forward[-1][:, 1])
-        chance = np.exp(forward + backward - total[None, :, None]) * present[:, :, None]
-        pairs = np.exp(forward[:-1, :, :, None] + transition + (score + backward)[1:, :, None, :] - total[None, :, None, None])
-        gap = (pairs - truth_pairs) * present[1:, :, None, None]
-        gradient = np.r_[np.einsum("tnf,tnl->fl", rows, chance - truth).ravel(), gap.sum(axis=(0, 1)).ravel()] / length.sum() + decay * w
+        forward, backward = score.copy(), np.zeros_like(score)
+        for t, n in enumerate(going[1:-1]):
+            before = forward[start[t]:start[t] + n]
+            forward[start[t + 1]:start[t + 1] + n] += np.logaddexp(before[:, :1] + transition[0], before[:, 1:] + transition[1])
+        for t in range(len(going) - 3, -1, -1):
+            n = going[t + 1]
+            block = slice(start[t + 1], start[t + 1] + n)
+            after = backward[block] + score[block]
+            backward[start[t]:start[t] + n] = np.logaddexp(after[:, :1] + transition[:, 0], after[:, 1:] + transition[:, 1])
+        total = np.logaddexp(forward[last, 0], forward[last, 1])[owner][:, None]
+        chance = np.exp(forward + backward - total)
+        pairs = np.exp(forward[here][:, :, None] + transition + (score + backward)[ahead][:, None]
+                       - total[here][:, :, None]).sum(axis=0)
+        gradient = np.r_[(rows.T @ (chance - truth)).ravel(), (pairs - truth_pairs).ravel()] / len(rows) + decay * w
         moment = 0.9 * moment + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
         w = w - rate * (moment / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
