@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
 from flowsight.operators import (approx, cleaning, drift, evaluation, forecast, incidents, ingest, models, profiling,
-                                 publishing, rebalance, sampling, synthetic, timeseries)
+                                 publishing, rebalance, reports, sampling, synthetic, timeseries)
 from flowsight.operators import features as feats
 from flowsight.plans import detection, pipelines, training
 from flowsight.session import reliable, scratch_path
@@ -255,6 +255,11 @@ def csv_ingest_resume_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_incremental(spark, scratch_path(spark, "flows-incremental"), arrivals, lines, target)
 
 
+def refresh_flow_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of a table into which all landed files were loaded, one arrival after the other."""
+    return reports.refresh_reports(spark, scratch_path(spark, "reported-flows"), *_landing(spark, folder))
+
+
 # Sampling and splitting ------------------------------------------------------
 
 def stratified_fraction_job(spark: SparkSession, folder: str) -> DataFrame:
