@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
 from flowsight.operators import (approx, cleaning, drift, evaluation, forecast, incidents, ingest, models, profiling,
-                                 publishing, rebalance, reports, sampling, synthetic, timeseries)
+                                 publishing, rebalance, reports, sampling, synthetic, timeseries, uncertainty)
 from flowsight.operators import features as feats
 from flowsight.plans import detection, pipelines, training
 from flowsight.session import reliable, scratch_path
@@ -198,6 +198,10 @@ def best_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.best_model(evaluation.model_comparison(_scores(spark, folder)))
 
 
+def model_uncertainty_job(spark: SparkSession, folder: str) -> DataFrame:
+    return uncertainty.model_uncertainty(_scores(spark, folder))
+
+
 def write_metrics_json_job(spark: SparkSession, folder: str) -> DataFrame:
     records = evaluation.metrics_records(_scores(spark, folder))
     path = evaluation.write_metrics_json(records, scratch_path(spark, "metrics-json"))
