@@ -78,6 +78,18 @@ def column_positions(lines: DataFrame, target_columns: DataFrame | None,
                     F.col("position").cast("int").alias("position")))
 
 
+#: Files whose mappings are sent to every task: under 1 kB each.
+FEW_FILES = 20_000
+
+
+def _beside(arrivals: DataFrame):
+    """How to join lines with a table of one row for each arrival: its lines stay where they are unless there are many arrivals.
+
+    One file can hold most lines, so dealing them out by file would fill one task.
+    """
+    return F.broadcast if arrivals.count() <= FEW_FILES else lambda files: files
+
+
 def _mapping_arrays(positions: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per file: header width and an array of positions in schema order."""
     order = {name: i for i, name in enumerate(schema.fieldNames())}
@@ -120,7 +132,8 @@ def convert_lines(arrivals: DataFrame, lines: DataFrame, target_columns: DataFra
     The per-column conversions are one SQL projection that Spark compiles
     into the same code-generated stage as the line split.
     """
-    positions = column_positions(lines.join(arrivals.select("file_id"), "file_id", "left_semi"),
+    beside = _beside(arrivals)
+    positions = column_positions(lines.join(beside(arrivals.select("file_id")), "file_id", "left_semi"),
                                  target_columns, source_column, catalog)
     mapping = _mapping_arrays(positions, schema)
     width = (lines.where(F.col("line_no") == 1)
@@ -128,7 +141,7 @@ def convert_lines(arrivals: DataFrame, lines: DataFrame, target_columns: DataFra
     meta = (arrivals.select("file_id", F.col("file_name").alias("__name"))
             .join(mapping, "file_id").join(width, "file_id"))
     data = (lines.where(F.col("line_no") >= 2)
-            .join(meta, "file_id")
+            .join(beside(meta), "file_id")
             .select("file_id", "line_no", "__name", "pos", "width", split_line().alias("f")))
     texts = data.selectExpr("file_id", "line_no", "__name", "size(f) > width AS __wide", *[
         f"try_element_at(f, element_at(pos, {i + 1})) AS `__t{i}`" for i in range(len(schema.fields))])
@@ -167,7 +180,7 @@ def arrival_status(arrivals: DataFrame, lines: DataFrame, converted: DataFrame)
 def accepted_rows(converted: DataFrame, status: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows of loaded arrivals only, in the schema's columns."""
     loaded = status.where(F.col("status") == "loaded").select("file_id")
-    return converted.join(loaded, "file_id", "left_semi").select(*schema.fieldNames())
+    return converted.join(_beside(loaded)(loaded), "file_id", "left_semi").select(*schema.fieldNames())
 
 
 def timestamp_texts(arrivals: DataFrame, lines: DataFrame, column: str = "timestamp") -> DataFrame:

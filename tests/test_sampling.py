@@ -104,3 +104,10 @@ def test_a_row_repeated_for_a_third_of_the_table_samples_exactly(spark):
     key = ["label", "v", "s"]
     assert sorted(a.select(*key).collect()) == sorted(b.select(*key).collect())
     assert a.where("s = 'same'").count() <= 600
+
+
+def test_a_small_sample_leaves_the_table_where_it_is(spark, sf0001):
+    from flowsight.sources.tables import read_flows
+    sample, _ = sampling.read_sampled(read_flows(spark, sf0001, locate=True), rows=100, positive="ATTACK")
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
