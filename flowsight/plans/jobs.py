@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowsight.functions.labels import ATTACK, MALICIOUS, NEGATIVE
 from flowsight.functions.timestamps import parse_flow_timestamp
-from flowsight.operators import (approx, cleaning, drift, evaluation, forecast, incidents, ingest, models, profiling,
+from flowsight.operators import (approx, cleaning, context, drift, evaluation, forecast, incidents, ingest, models, profiling,
                                  publishing, rebalance, reports, sampling, synthetic, timeseries, uncertainty)
 from flowsight.operators import features as feats
 from flowsight.plans import detection, pipelines, training
@@ -131,6 +131,13 @@ def publish_daily_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.published_days(spark, root)
 
 
+def flow_context_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the flows of both sensors with what their source and target did in the hour before; return those counts."""
+    both = _flows(spark, folder).unionByName(read_flows(spark, folder, "branch_flows"))
+    return _delivered(context.flow_context(both), "flows-in-context").select(
+        "flow_id", "timestamp", "src_ip", "dst_ip", "dst_port", "src_flows", "src_targets", "src_ports", "dst_flows", "dst_sources")
+
+
 def numeric_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the feature table and describe each feature: rows and sum as stored, values that were filled."""
     flows = _flows(spark, folder)
