@@ -52,6 +52,7 @@ SALT_SPLIT = "random-split"
 SALT_STRATIFIED_SPLIT = "stratified-split"
 SALT_PER_CLASS = "per-class-sample"
 SALT_AUDIT = "audit-sample"
+SALT_FOLDS = "folds"
 
 
 def with_row_identity(df: DataFrame) -> DataFrame:
@@ -304,8 +305,13 @@ def stratified_split(flows: DataFrame, test_share: float = 0.2, label: str = "la
 
     Class sizes come from the priority histogram, so no separate count is needed.
     """
-    labelled = flows.withColumn(label, normalized_label(label, negative, positive))
+    return split_by_class(flows.withColumn(label, normalized_label(label, negative, positive)), test_share, label, seed,
+                          keep_row_id)
+
 
+def split_by_class(labelled: DataFrame, test_share: float = 0.2, label: str = "label", seed: int = 42,
+                   keep_row_id: bool = False) -> DataFrame:
+    """Every row once with ``split``, the share of each value of ``label`` kept."""
     def quotas(sizes: DataFrame) -> DataFrame:
         return stratified_quotas(sizes.select(label, "n"), label, test_share)
     marked = mark_by_quota(labelled, [label], quotas, SALT_STRATIFIED_SPLIT, "__test", seed)
@@ -313,6 +319,21 @@ def stratified_split(flows: DataFrame, test_share: float = 0.2, label: str = "la
                    .drop("__test"), keep_row_id)
 
 
+def deal_folds(rows: DataFrame, folds: int, label: str = "label", seed: int = 42, keep_row_id: bool = False) -> DataFrame:
+    """Every row once with ``fold``, from 0: a class's rows per fold differ by at most one.
+
+    Rows are numbered within slices of the priorities, after the rows of the slices
+    before, so no task orders a whole class.
+    """
+    keyed, sizes = priority_histogram(rows, [label], SALT_FOLDS, seed)
+    earlier = Window.partitionBy("__g").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__g", "__b", F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__start"))
+    number = F.row_number().over(Window.partitionBy("__g", "__b").orderBy(PRIO, ROW_ID))
+    dealt = (keyed.withColumn("__n", number).join(starts, ["__g", "__b"])
+             .withColumn("fold", ((F.col("__start") + F.col("__n") - 1) % folds).cast("int")))
+    return _finish(dealt.drop("__g", "__b", "__n", "__start", PRIO), keep_row_id)
+
+
 def audit_sample(sample: DataFrame, rows: int = 50_000, seed: int = 42) -> DataFrame:
     """Up to ``rows`` rows of a sample, drawn uniformly, so classes are mixed, not grouped."""
     def quota(sizes: DataFrame) -> DataFrame:

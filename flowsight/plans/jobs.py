@@ -423,6 +423,16 @@ def detect_landed_attacks_job(spark: SparkSession, folder: str) -> DataFrame:
     return detection.detect_in_landed_files(spark, model, *_landing(spark, folder), scratch_path(spark, "detection"))
 
 
+def classify_attack_types_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out results, by label, of a forest that tells benign traffic and all attack types apart."""
+    return detection.classify_attack_types(_flows(spark, folder), scratch_path(spark, "attack-types"))
+
+
+def tune_detectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated candidates for the attack detector, with the chosen one's result on untouched flows."""
+    return detection.tune_detectors(_flows(spark, folder), scratch_path(spark, "tuned-detector"))
+
+
 def detector_aging_job(spark: SparkSession, folder: str) -> DataFrame:
     """Detectors trained on the flows before 30 March 2026, evaluated week by week after that."""
     return detection.detector_aging(_flows(spark, folder), "2026-03-30 00:00:00", scratch_path(spark, "aging-detectors"))

@@ -71,3 +71,40 @@ def test_backtest_compares_forecasts_with_what_came(spark):
                ((*r, (r[1] - dt.datetime(2026, 3, 2)) // dt.timedelta(hours=1)) for r in rows)]
     again = {r["attack_type"]: r for r in forecast.backtest(spark.createDataFrame(shifted, schema)).collect()}
     assert again["ramp"]["naive_mae"] == pytest.approx(104) and again["exact"] == found["exact"]
+
+
+def test_attack_types_are_told_apart(spark, sf0001, tmp_path):
+    flows = read_flows(spark, sf0001)
+    lonely = flows.limit(1).withColumn("label", F.lit(" Lonely "))
+    unlabelled = flows.limit(5).withColumn("label", F.lit(" "))
+    rows = flows.unionByName(flows).unionByName(lonely).unionByName(unlabelled)
+    found = {r["label"]: r for r in detection.classify_attack_types(rows, str(tmp_path / "a"), trees=5).collect()}
+    kinds = flows.distinct().select(F.upper(F.trim(F.regexp_replace("label", r"\s+$", ""))).alias("k")).filter("k <> ''")
+    sizes = {r["k"]: r["count"] for r in kinds.groupBy("k").count().collect()}
+    benign = sum(sizes.pop(k, 0) for k in ("BENIGN", "NORMAL", "BENIGNO"))
+    sizes |= {"BENIGN": benign, "LONELY": 1}
+    assert found.keys() == sizes.keys()
+    n_test = sum(r["n_test"] for r in found.values())
+    assert n_test == sum(r["n_predicted"] for r in found.values()) == -(-sum(sizes.values()) // 5)
+    assert all(abs(r["n_test"] - sizes[k] / 5) <= 1 for k, r in found.items())
+    matrix = {(r["actual"], r["predicted"]): r["n"] for r in spark.read.parquet(str(tmp_path / "a" / "confusion")).collect()}
+    assert len(matrix) == len(sizes) ** 2
+    for k, r in found.items():
+        assert (r["n_test"], r["n_predicted"], r["n_hits"]) == (
+            sum(matrix[k, x] for x in sizes), sum(matrix[x, k] for x in sizes), matrix[k, k])
+        assert r["f1"] == pytest.approx(2 * r["precision"] * r["recall"] / ((r["precision"] + r["recall"]) or 1))
+    assert detection.classify_attack_types(flows.limit(0), str(tmp_path / "b")).count() == 0
+
+
+def test_detectors_are_chosen_on_training_rows(spark, sf0001, tmp_path):
+    flows = read_flows(spark, sf0001)
+    found = detection.tune_detectors(flows.unionByName(flows), str(tmp_path / "a"), trees=3, depths=(2, 4)).collect()
+    n = flows.distinct().count()
+    assert [r["candidate"] for r in found] == ["forest_02", "forest_04", "logistic"]
+    assert all(r["n_test"] == -(-n // 5) and r["n_train"] == n - r["n_test"] and 0 <= r["cv_auc"] <= 1 for r in found)
+    best = [r for r in found if r["chosen"]]
+    assert len(best) == 1 and best[0]["cv_auc"] == max(r["cv_auc"] for r in found)
+    assert [r["test_auc"] is not None for r in found] == [r["chosen"] for r in found]
+    assert len(detection.models.load(str(tmp_path / "a")).stages) == 1 + (best[0]["candidate"] == "logistic")
+    one_class = detection.tune_detectors(flows.withColumn("label", F.lit("x")), str(tmp_path / "b"))
+    assert one_class.count() == 0 and one_class.columns == found[0].__fields__

@@ -111,3 +111,14 @@ def test_a_small_sample_leaves_the_table_where_it_is(spark, sf0001):
     sample, _ = sampling.read_sampled(read_flows(spark, sf0001, locate=True), rows=100, positive="ATTACK")
     plan = sample._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_folds_are_even_within_each_class(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 7, "rare").otherwise("common").alias("label"))
+    dealt = sampling.deal_folds(rows, 3)
+    sizes = {(r["label"], r["fold"]): r["count"] for r in dealt.groupBy("label", "fold").count().collect()}
+    assert sorted(n for (k, _), n in sizes.items() if k == "rare") == [2, 2, 3]
+    assert sorted(n for (k, _), n in sizes.items() if k == "common") == [331, 331, 331]
+    assert dealt.select("id").distinct().count() == 1000
+    again = sampling.deal_folds(rows.repartition(5), 3)
+    assert again.exceptAll(dealt).isEmpty()
