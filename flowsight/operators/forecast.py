@@ -80,7 +80,7 @@ def _sarima_group(keys, order, seasonal, steps, z, min_buckets):
             status, mean, se = "too_short", np.full(steps, np.nan), np.full(steps, np.nan)
         else:
             try:
-                fitted = kernel.fit(y, order, seasonal)
+                fitted = kernel.fit_exact(y, order, seasonal)
                 mean, se = kernel.forecast(y, fitted, steps, order, seasonal)
                 status = "ok" if fitted.converged and np.all(np.isfinite(mean)) else "not_converged"
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
@@ -92,7 +92,7 @@ def _sarima_group(keys, order, seasonal, steps, z, min_buckets):
 
 def sarima(series: DataFrame, keys=("attack_type",), order=(1, 0, 1), seasonal=(1, 0, 1, 24),
            steps: int = 168, z: float = Z80, min_buckets: int = 48, every: str = "1 hour") -> DataFrame:
-    """Fit SARIMA per key in parallel and forecast ``steps`` buckets of length ``every`` ahead."""
+    """Fit SARIMA per key by exact maximum likelihood, in parallel, and forecast ``steps`` buckets of length ``every`` ahead."""
     keys = list(keys)
     ship_package(series.sparkSession)
     key_types = {f.name: f.dataType.simpleString() for f in series.schema.fields}
