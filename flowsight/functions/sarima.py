@@ -184,10 +184,11 @@ def _exact_residuals(w: np.ndarray, ar_poly: np.ndarray, ma_poly: np.ndarray):
     root = axes * np.sqrt(np.maximum(size, 0.0)) @ axes.T
     shocks = _undo_ma(np.convolve(w, ar_poly)[:n], ma_poly)
     response = _undo_ma(np.eye(1, n)[0], ma_poly)
-    effect = np.lib.stride_tricks.sliding_window_view(np.pad(response, (r - 1, 0)), r)[:, ::-1] @ root
-    gram = np.eye(r) + effect.T @ effect
-    start = np.linalg.solve(gram, effect.T @ shocks)
-    return shocks - effect @ start, start, np.exp(np.linalg.slogdet(gram)[1] / (2 * n)), root @ start
+    effect = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(np.pad(response, (r - 1, 0)), r)[:, ::-1])
+    gram = np.eye(r) + root @ (effect.T @ effect) @ root
+    start = np.linalg.solve(gram, root @ (effect.T @ shocks))
+    carried_over = root @ start
+    return shocks - effect @ carried_over, start, np.exp(np.linalg.slogdet(gram)[1] / (2 * n)), carried_over
 
 
 def _weighted(w: np.ndarray, ar_poly: np.ndarray, ma_poly: np.ndarray) -> np.ndarray:

@@ -69,7 +69,7 @@ def seasonal_naive(series: DataFrame, keys=("attack_type",), steps: int = 168, p
         (forecast + F.lit(z) * stderr).alias("upper_ci"), F.lit("ok").alias("status"))
 
 
-def _sarima_group(keys, order, seasonal, steps, z, min_buckets):
+def _sarima_group(keys, order, seasonal, steps, z, min_buckets, fit):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket")
         y = pdf["attacks"].to_numpy(dtype="float64")
@@ -80,7 +80,7 @@ def _sarima_group(keys, order, seasonal, steps, z, min_buckets):
             status, mean, se = "too_short", np.full(steps, np.nan), np.full(steps, np.nan)
         else:
             try:
-                fitted = kernel.fit_exact(y, order, seasonal)
+                fitted = fit(y, order, seasonal)
                 mean, se = kernel.forecast(y, fitted, steps, order, seasonal)
                 status = "ok" if fitted.converged and np.all(np.isfinite(mean)) else "not_converged"
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
@@ -91,8 +91,12 @@ def _sarima_group(keys, order, seasonal, steps, z, min_buckets):
 
 
 def sarima(series: DataFrame, keys=("attack_type",), order=(1, 0, 1), seasonal=(1, 0, 1, 24),
-           steps: int = 168, z: float = Z80, min_buckets: int = 48, every: str = "1 hour") -> DataFrame:
-    """Fit SARIMA per key by exact maximum likelihood, in parallel, and forecast ``steps`` buckets of length ``every`` ahead."""
+           steps: int = 168, z: float = Z80, min_buckets: int = 48, every: str = "1 hour", exact: bool = True) -> DataFrame:
+    """Fit SARIMA per key in parallel and forecast ``steps`` buckets of length ``every`` ahead.
+
+    The fit is by exact maximum likelihood or, where ``exact`` is false, by
+    conditional sum of squares, which takes about a quarter of the time.
+    """
     keys = list(keys)
     ship_package(series.sparkSession)
     key_types = {f.name: f.dataType.simpleString() for f in series.schema.fields}
@@ -100,7 +104,8 @@ def sarima(series: DataFrame, keys=("attack_type",), order=(1, 0, 1), seasonal=(
         "step int", "last timestamp_ntz", "forecast double", "lower_ci double",
         "upper_ci double", "status string"])
     return (series.select(*keys, "bucket", "attacks").groupBy(*keys)
-            .applyInPandas(_sarima_group(keys, order, seasonal, steps, z, min_buckets), schema)
+            .applyInPandas(_sarima_group(keys, order, seasonal, steps, z, min_buckets,
+                                         kernel.fit_exact if exact else kernel.fit), schema)
             .select(*keys, "step", _bucket_ahead(every), "forecast", "lower_ci", "upper_ci", "status"))
 
 
@@ -114,11 +119,12 @@ def whole_table_sarima(series: DataFrame, order=(1, 1, 1), seasonal=(0, 1, 1, 24
 def forecast_hosts(flows: DataFrame, host: str = "dst_ip", steps: int = 168, min_buckets: int = 48) -> DataFrame:
     """Forecast the hourly attacks on every host seen for at least ``min_buckets`` hours.
 
+    There can be very many hosts, so their models get the quicker, conditional fit.
     A host without a fitted model gets the status 'failed' and null forecasts.
     """
     series = attacks_by_host(flows, host)
     keep = forecastable_series(series, [host], min_buckets).select(host)
-    done = sarima(series.join(keep, host, "left_semi"), [host], steps=steps, min_buckets=min_buckets)
+    done = sarima(series.join(keep, host, "left_semi"), [host], steps=steps, min_buckets=min_buckets, exact=False)
     fitted = F.coalesce(F.abs("forecast") < float("inf"), F.lit(False)) & ~F.isnan("upper_ci")
     return done.select(host, "step", "bucket",
                        *[F.when(fitted, F.col(c)).alias(c) for c in ("forecast", "lower_ci", "upper_ci")],
