@@ -31,6 +31,15 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert got == want
 
 
+def test_neighbour_search_stores_every_row_once(spark, capsys):
+    pts = spark.range(60).selectExpr("id AS __idx", "array(double(id), double(id * id % 7)) AS features")
+    knn = rebalance.nearest_neighbours(pts, k=3, block_rows=4)
+    assert knn.count() == 180
+    knn.explain()
+    # A Generate step would copy each row for every block it is compared with.
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_smote_grows_minority_with_points_between_neighbours(spark):
     pts = _points(spark)
     out = rebalance.smote(pts, k=5, block_rows=8).cache()
