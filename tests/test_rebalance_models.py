@@ -95,3 +95,7 @@ def test_forest_and_logistic_learn_a_planted_signal(spark, tmp_path):
         again = models.score(models.load(path), test, "ATTACK", "BENIGN")
         a = sorted(r["score"] for r in models.score(model, test, "ATTACK", "BENIGN").collect())
         assert a == sorted(r["score"] for r in again.collect())
+
+
+def test_a_forest_task_holds_little_memory(spark):
+    assert models.random_forest().getMaxMemoryInMB() <= 256
