@@ -99,3 +99,10 @@ def test_forest_and_logistic_learn_a_planted_signal(spark, tmp_path):
 
 def test_a_forest_task_holds_little_memory(spark):
     assert models.random_forest().getMaxMemoryInMB() <= 256
+
+
+def test_training_parts_follow_the_rows(spark, monkeypatch):
+    rows = spark.range(90).selectExpr("array(double(id)) AS features", "'A' AS label")
+    assert models._dealt(rows).rdd.getNumPartitions() == 8
+    monkeypatch.setattr(models, "ROWS_PER_PART", 9)
+    assert models._dealt(rows).rdd.getNumPartitions() == 10
