@@ -45,7 +45,12 @@ ARRIVAL_SCHEMA = T.StructType([
 ])
 
 
-def arrival_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+#: Most arrival records in a micro-batch.  A batch takes seconds however small it is, so
+#: a backlog is worked off in few batches; their size doesn't change the results.
+FILES_PER_BATCH = 1000
+
+
+def arrival_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of arrival records from JSON files dropped into ``folder``."""
     return (spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .json(folder))

@@ -63,6 +63,20 @@ def test_late_rows_are_quarantined_and_restarts_count_once(spark, tmp_path):
     assert classes == {"ATTACK": 3, "BENIGN": 3}
 
 
+def test_a_backlog_is_worked_off_in_one_batch_with_the_same_results(spark, tmp_path):
+    lines = spark.createDataFrame([(fid, i + 1, t) for fid, _, _, ls in FILES for i, t in enumerate(ls)],
+                                  "file_id long, line_no int, line string")
+    target, drop = _target(spark), str(tmp_path / "drop")
+    _drop(drop, FILES)
+    one_by_one, together = str(tmp_path / "one"), str(tmp_path / "all")
+    _run(spark, drop, lines, target, one_by_one)
+    q = stream.start(spark, stream.arrival_stream(spark, drop), lines, target, together)
+    q.awaitTermination()
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [len(FILES)]
+    for read in (stream.arrival_status, stream.quarantined, stream.hourly_counts, stream.class_counts, stream.flow_rows):
+        assert sorted(map(str, read(spark, together).collect())) == sorted(map(str, read(spark, one_by_one).collect()))
+
+
 def test_a_folder_of_landed_files_streams_directly(spark, tmp_path):
     # Made-up sensor files dropped into a landing folder one after another.
     folder = tmp_path / "landing"
