@@ -142,8 +142,9 @@ class LandingBatchWriter:
         rows = rows.withColumn("__late", F.coalesce(is_late, F.lit(False)))
         b = F.lit(batch_id).cast("long").alias("batch_id")
 
-        _write_partition(rows.select(*schema.fieldNames(), F.col("file_id").alias("arrival_id")),
-                         self.paths["rows"], "arrival_id")
+        # Rows of an arrival come together, or each task would write a file for every arrival; large ones are split.
+        stored = rows.select(*schema.fieldNames(), F.col("file_id").alias("arrival_id"))
+        _write_partition(stored.hint("rebalance", F.col("arrival_id")), self.paths["rows"], "arrival_id")
         _write_partition(rows.where("__late").select(
             "file_id", F.col("line_no").cast("int").alias("line_no"), F.col("timestamp").alias("ts"),
             "watermark", b), self.paths["late"], "batch_id")
