@@ -106,3 +106,20 @@ def test_training_parts_follow_the_rows(spark, monkeypatch):
     assert models._dealt(rows).rdd.getNumPartitions() == 8
     monkeypatch.setattr(models, "ROWS_PER_PART", 9)
     assert models._dealt(rows).rdd.getNumPartitions() == 10
+
+
+def test_a_large_forest_grows_in_groups_of_trees(spark, tmp_path):
+    rows = spark.range(300).selectExpr("array(double(id % 17), double(id * 7 % 31), double(id % 5)) AS features",
+                                       "CASE WHEN id % 17 > 8 THEN 'A' WHEN id % 5 > 2 THEN 'B' ELSE 'C' END AS label")
+    estimator = models.random_forest(num_trees=20, max_depth=4)
+    assert models._dealt(rows, models._least_parts(estimator)).rdd.getNumPartitions() == 1
+    model = models.fit(estimator, rows, "A")
+    forest = model.stages[-1]
+    assert (forest.getNumTrees, forest.numFeatures, forest.numClasses, forest.getMaxDepth()) == (20, 3, 2, 4)
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) > 7  # more than one group has
+    assert sum(forest.featureImportances) == pytest.approx(1)
+    again = models.fit(estimator, rows.repartition(5), "A").stages[-1]
+    assert [t.toDebugString.split("\n", 1)[1] for t in again.trees] == [t.toDebugString.split("\n", 1)[1] for t in forest.trees]
+    types = models.load(models.save(models.fit_types(estimator, rows), str(tmp_path / "types")))
+    assert types.stages[0].getNumTrees == 20
+    assert models.predict_types(types, rows).where("label = predicted").count() > 270
