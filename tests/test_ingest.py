@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsight.operators import ingest
-from flowsight.schema import FLOW_SCHEMA
+from flowsight.schema import FLOW_SCHEMA, declared_schema
+from flowsight.sources.landing import convert_lines
 
 # Made-up sensor files for the test; the names and values are invented.
 FILES = [
@@ -147,3 +148,11 @@ def test_append_counts_the_table_itself(spark, landing, tmp_path):
     assert got == {("a.csv", 1, 1, 2), (None, 1, 0, 1), ("b day.csv", 0, 1, 1), ("c.csv", 0, 2, 2),
                    ("i.csv", 0, 1, 1)}
     assert spark.read.parquet(table).count() == 7
+
+
+def test_each_field_is_converted_once(spark, landing):
+    arrivals, lines, target = landing
+    one = target.where("column_name = 'protocol'")
+    converted = convert_lines(arrivals, lines, one, declared_schema(one))
+    plan = converted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast") == 1
