@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsight.functions.labels import ATTACK, NEGATIVE, attack_flag, normalized_label
-from flowsight.operators import ingest
 from flowsight.schema import declared_schema
 from flowsight.sources import landing
 from flowsight.sources.csv_dir import lines_from_text
@@ -123,11 +122,12 @@ class LandingBatchWriter:
             lines = reliable(lines_from_text(eligible.select("file_id", "content"), "content"))
         else:
             lines = self.lines.where(F.col("file_id").isin(ids))
-        schema, converted, status = ingest.prepare(arrivals, lines, self.target, self.schema, self.catalog)
-        status = reliable(status)
-        accepted = converted.join(status.where(F.col("status") == "loaded").select("file_id"),
-                                  "file_id", "left_semi")
-        accepted = reliable(accepted.select("file_id", "line_no", *schema.fieldNames()))
+        # Converting the lines is most of the work, so the result is stored before files are judged by it.
+        schema = self.schema
+        converted = reliable(landing.convert_lines(arrivals, lines, self.target, schema, catalog=self.catalog))
+        status = reliable(landing.arrival_status(arrivals, lines, converted))
+        loaded = status.where(F.col("status") == "loaded").select("file_id")
+        accepted = converted.join(F.broadcast(loaded), "file_id", "left_semi").drop("__bad")
         # Event-time watermark seen by each arrival of this batch.
         maxima = accepted.groupBy("file_id").agg(F.max("timestamp").alias("max_ts"))
         ordered = status.join(maxima, "file_id", "left")

@@ -95,3 +95,18 @@ def test_a_folder_of_landed_files_streams_directly(spark, tmp_path):
     assert status == {"f1.csv": ("loaded", 2), "f2.csv": ("skipped", 0)}
     hourly = {r["bucket"]: (r["flows"], r["attacks"]) for r in stream.hourly_counts(spark, state).collect()}
     assert hourly == {dt.datetime(2026, 4, 10, 0): (2, 1)}
+
+
+def test_files_are_judged_by_stored_rows(spark, tmp_path, monkeypatch):
+    plans, judge = [], stream.landing.arrival_status
+
+    def watched(arrivals, lines, converted):
+        plans.append(converted._jdf.queryExecution().optimizedPlan().toString())
+        return judge(arrivals, lines, converted)
+
+    monkeypatch.setattr(stream.landing, "arrival_status", watched)
+    lines = spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(FILES[0][3])], "file_id long, line_no int, line string")
+    _drop(str(tmp_path / "drop"), FILES[:1])
+    _run(spark, str(tmp_path / "drop"), lines, _target(spark), str(tmp_path / "state"))
+    assert len(plans) == 1 and "Project" not in plans[0]  # no conversion is left to do
+    assert {r["label"]: r["n"] for r in stream.class_counts(spark, str(tmp_path / "state")).collect()} == {"ATTACK": 1, "BENIGN": 1}
