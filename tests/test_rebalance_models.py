@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowsight.operators import evaluation, features, models, rebalance
+from flowsight.operators import evaluation, features, forests, models, rebalance
 
 
 def _points(spark, n_min=23, n_maj=60, dim=4, seed=3):
@@ -123,3 +123,29 @@ def test_a_large_forest_grows_in_groups_of_trees(spark, tmp_path):
     types = models.load(models.save(models.fit_types(estimator, rows), str(tmp_path / "types")))
     assert types.stages[0].getNumTrees == 20
     assert models.predict_types(types, rows).where("label = predicted").count() > 270
+
+
+def test_a_forest_is_the_same_however_its_nodes_are_shared_out(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("array(double(id % 17), double(id * 7 % 31), double(id * id % 53), double(id % 5)) AS features",
+                                       "IF(id * id % 53 + id % 17 > 30 OR id % 29 = 0, 'A', 'B') AS label")
+    monkeypatch.setattr(models, "ROWS_PER_PART", 150)
+    monkeypatch.setattr(models, "SMALL_TRAINING_ROWS", 100)
+    estimator = models.random_forest(num_trees=4, max_depth=9)
+    together = models.fit(estimator, rows, "A").stages[-1]
+    monkeypatch.setattr(forests, "NODE_ROWS", 60)
+    apart = models.fit(estimator, rows, "A").stages[-1]
+    trees = [[t.toDebugString.split("\n", 1)[1] for t in forest.trees] for forest in (together, apart)]
+    assert trees[0] == trees[1] and max(t.depth for t in apart.trees) > 5
+    assert list(together.featureImportances) == pytest.approx(list(apart.featureImportances))
+
+
+def test_large_training_sets_give_forests_that_learn_and_can_be_stored(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(models, "SMALL_TRAINING_ROWS", 100)
+    rows = spark.range(900).selectExpr("array(double(id % 17), double(id * 7 % 31), double(id % 5), 1D) AS features",
+                                       "CASE WHEN id % 17 > 8 THEN 'A' WHEN id % 5 > 2 THEN 'B' ELSE 'C' END AS label")
+    model = models.fit_types(models.random_forest(num_trees=15, max_depth=6), rows)
+    forest = model.stages[0]
+    assert (forest.getNumTrees, forest.numFeatures, forest.numClasses, forest.getMaxDepth()) == (15, 4, 3, 6)
+    assert sum(forest.featureImportances) == pytest.approx(1) and forest.featureImportances[3] == 0
+    stored = models.load(models.save(model, str(tmp_path / "types")))
+    assert models.predict_types(stored, rows).where("label = predicted").count() > 850
